@@ -183,3 +183,17 @@ def mean_aqi_after_load(spark: SparkSession, folder: str) -> DataFrame:
     """Clean, load into the existing star and report mean AQI per city, in one run."""
     wh = load_into(spark, folder, _existing_warehouse(spark, folder))
     return rp.mean_aqi_by_city(fx.star_join(wh.dim_city(), wh.dim_time(), wh.fact_aqi()))
+
+
+def hourly_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """One hourly run: land the call log's accepted answers, rebuild clean, load the star."""
+    from airstar.plans import refresh
+
+    prepare(spark)
+    out = work_dir(spark, "refresh")
+    wh = Warehouse(spark, f"{out}/warehouse").import_star(
+        tables.wh_city(spark, folder), tables.wh_hour(spark, folder), tables.wh_fact(spark, folder))
+    refresh.hourly_refresh(
+        spark, tables.raw_documents(spark, folder), tables.api_responses(spark, folder),
+        tables.city_registry(spark, folder), wh, f"{out}/raw", f"{out}/aqi_clean")
+    return load_plan.loaded_facts(wh)

@@ -29,6 +29,11 @@ def append_landed(docs: DataFrame, root: str) -> None:
      .write.mode("append").options(**_OPTIONS).partitionBy("slug").json(root))
 
 
+def ensure_root(spark: SparkSession, root: str) -> None:
+    """Create ``root`` as an empty landing folder if nothing has landed there yet."""
+    spark.createDataFrame([], LANDED).write.mode("append").options(**_OPTIONS).partitionBy("slug").json(root)
+
+
 def read_landed(spark: SparkSession, root: str) -> DataFrame:
     """Every document landed under ``root``."""
     return (spark.read.schema(LANDED).options(**_OPTIONS).json(root)
