@@ -71,3 +71,85 @@ def sort_clean(spark: SparkSession, folder: str) -> DataFrame:
 def rows_per_city(spark: SparkSession, folder: str) -> DataFrame:
     """Clean rows per city."""
     return dd.rows_per_city(dd.dedup_readings(readings(spark, folder)))
+
+
+# Reference SQL (DuckDB) over the same tables, used by the tests to check
+# the jobs above. Readings of known-folder documents, one per list entry:
+READINGS_SQL = r"""
+WITH docs AS (
+  SELECT doc_id, path, split_part(path, '/', 2) AS folder,
+         coalesce(fetched_at, to_timestamp(epoch(
+           try_strptime(regexp_extract(path, '(\d{8}T\d{6})\.json$', 1), '%Y%m%dT%H%M%S')))) AS doc_time,
+         body
+  FROM raw_documents),
+known AS (
+  SELECT d.*, r.ville, r.pays, r.latitude, r.longitude
+  FROM docs d JOIN city_registry r ON d.folder = r.slug),
+entries AS (
+  SELECT k.*, p.position, json_extract(k.body, '$.list[' || p.position || ']') AS entry
+  FROM known k,
+       LATERAL (SELECT unnest(range(coalesce(json_array_length(k.body, '$.list'), 0)::BIGINT)) AS position) p)
+SELECT doc_id, position::INTEGER AS position, folder, doc_time, ville, pays, latitude, longitude,
+       json_extract(entry, '$.dt')::BIGINT AS dt,
+       to_timestamp(json_extract(entry, '$.dt')::BIGINT) AS date_heure,
+       json_extract(entry, '$.main.aqi')::INTEGER AS aqi,
+       json_extract(entry, '$.components.co')::DOUBLE AS co,
+       json_extract(entry, '$.components.no')::DOUBLE AS no,
+       json_extract(entry, '$.components.no2')::DOUBLE AS no2,
+       json_extract(entry, '$.components.o3')::DOUBLE AS o3,
+       json_extract(entry, '$.components.so2')::DOUBLE AS so2,
+       json_extract(entry, '$.components.pm2_5')::DOUBLE AS pm2_5,
+       json_extract(entry, '$.components.pm10')::DOUBLE AS pm10,
+       json_extract(entry, '$.components.nh3')::DOUBLE AS nh3,
+       json_keys(entry, '$.components') AS component_keys
+FROM entries
+"""
+
+CLEAN_VALUE_COLUMNS = "ville, pays, latitude, longitude, date_heure, aqi, co, no, no2, o3, so2, pm2_5, pm10, nh3"
+
+FLATTEN_READINGS_SQL = f"""
+WITH readings AS ({READINGS_SQL})
+SELECT doc_id, position, folder AS slug, doc_time AS fetched_at, date_heure, aqi,
+       co, no, no2, o3, so2, pm2_5, pm10, nh3
+FROM readings
+"""
+
+ENRICH_CITY_SQL = f"""
+WITH readings AS ({READINGS_SQL})
+SELECT doc_id, position, doc_time AS fetched_at, {CLEAN_VALUE_COLUMNS}
+FROM readings
+"""
+
+UNKNOWN_CITIES_SQL = """
+SELECT doc_id, split_part(path, '/', 2) AS folder, path
+FROM raw_documents
+WHERE split_part(path, '/', 2) NOT IN (SELECT slug FROM city_registry)
+"""
+
+DEDUP_READINGS_SQL = f"""
+WITH readings AS ({READINGS_SQL})
+SELECT {CLEAN_VALUE_COLUMNS}, doc_id, position
+FROM readings
+QUALIFY row_number() OVER (PARTITION BY ville, date_heure
+                           ORDER BY doc_time DESC, doc_id DESC, position DESC) = 1
+"""
+
+LATEST_PER_HOUR_SQL = f"""
+WITH clean AS ({DEDUP_READINGS_SQL})
+SELECT ville, pays, CAST(to_timestamp(epoch(date_heure)::BIGINT // 86400 * 86400) AT TIME ZONE 'UTC' AS DATE) AS date,
+       ((epoch(date_heure)::BIGINT // 3600) % 24)::INTEGER AS hour,
+       date_heure, aqi, co, no, no2, o3, so2, pm2_5, pm10, nh3
+FROM clean
+QUALIFY row_number() OVER (PARTITION BY ville, pays, epoch(date_heure)::BIGINT // 3600
+                           ORDER BY date_heure DESC) = 1
+"""
+
+SORT_CLEAN_SQL = f"""
+WITH clean AS ({DEDUP_READINGS_SQL})
+SELECT {CLEAN_VALUE_COLUMNS} FROM clean ORDER BY ville, date_heure
+"""
+
+ROWS_PER_CITY_SQL = f"""
+WITH clean AS ({DEDUP_READINGS_SQL})
+SELECT ville, count(*) AS n_rows FROM clean GROUP BY ville
+"""

@@ -79,3 +79,104 @@ def read_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     prepare(spark)
     return register_warehouse(spark, tables.wh_city(spark, folder), tables.wh_hour(spark, folder),
                               tables.wh_fact(spark, folder))
+
+
+# Reference SQL (DuckDB) over the same tables, used by the tests to check
+# the jobs above. Means are exact: with S the sum in units of 0.0001 and n
+# the count of non-NULL values, a non-negative mean rounded half away from
+# zero to 2 decimals is ((2 S + 100 n) // (200 n)) / 100.
+STAR_JOIN_SQL = """
+SELECT f.id_fact, c.name, c.country, t.date, t.hour, t.day_of_week, t.is_weekend, t.month, t.year,
+       f.aqi, f.co, f.no, f.no2, f.o3, f.so2, f.pm2_5, f.pm10, f.nh3
+FROM wh_fact f JOIN wh_city c ON f.id_city = c.id_city JOIN wh_hour t ON f.id_time = t.id_time
+"""
+
+
+def _exact_mean_sql(col: str, scale_type: str) -> str:
+    s = f"(sum({col}::DECIMAL(18,4)) * 10000)::HUGEINT"
+    n = f"count({col})"
+    return (f"CASE WHEN {n} = 0 THEN NULL ELSE "
+            f"(((2 * {s} + 100 * {n}) // (200 * {n}))::DECIMAL(38,0) / 100)::{scale_type} END")
+
+
+CITY_OVERVIEW_SQL = f"""
+WITH star AS ({STAR_JOIN_SQL})
+SELECT name AS ville, country AS pays, count(*) AS nb_mesures, min(date) AS premiere_date,
+       max(date) AS derniere_date
+FROM star GROUP BY name, country
+ORDER BY nb_mesures DESC, ville, pays
+"""
+
+MEAN_AQI_BY_CITY_SQL = f"""
+WITH star AS ({STAR_JOIN_SQL})
+SELECT name AS ville, {_exact_mean_sql('aqi', 'DECIMAL(10,2)')} AS aqi_moyen
+FROM star GROUP BY name
+ORDER BY aqi_moyen DESC NULLS FIRST, ville
+"""
+
+DAILY_AQI_TREND_SQL = f"""
+WITH star AS ({STAR_JOIN_SQL})
+SELECT date, avg(aqi)::DOUBLE AS aqi_moyen
+FROM star WHERE name = 'Velmarra' GROUP BY date ORDER BY date
+"""
+
+POLLUTANT_MEANS_SQL = f"""
+WITH star AS ({STAR_JOIN_SQL})
+SELECT name AS ville, {_exact_mean_sql('pm2_5', 'DECIMAL(14,2)')} AS pm2_5,
+       {_exact_mean_sql('pm10', 'DECIMAL(14,2)')} AS pm10,
+       {_exact_mean_sql('no2', 'DECIMAL(14,2)')} AS no2
+FROM star GROUP BY name
+"""
+
+CITY_HOUR_COVERAGE_SQL = f"""
+WITH star AS ({STAR_JOIN_SQL}),
+span AS (SELECT count(*) AS span_hours FROM wh_hour)
+SELECT name AS ville, country AS pays, count(*) AS n_facts, any_value(span.span_hours) AS span_hours,
+       to_timestamp(min(epoch(date)::BIGINT + hour::BIGINT * 3600)) AS first_hour,
+       to_timestamp(max(epoch(date)::BIGINT + hour::BIGINT * 3600)) AS last_hour,
+       count(*) / any_value(span.span_hours)::DOUBLE AS coverage
+FROM star, span GROUP BY name, country
+"""
+
+COLLECTION_GAPS_SQL = f"""
+WITH star AS ({STAR_JOIN_SQL}),
+hours AS (SELECT DISTINCT name, country, epoch(date)::BIGINT // 3600 + hour AS h FROM star),
+runs AS (SELECT name, country, h, lag(h) OVER (PARTITION BY name, country ORDER BY h) AS prev FROM hours)
+SELECT name AS ville, country AS pays, to_timestamp((prev + 1) * 3600) AS gap_start,
+       to_timestamp((h - 1) * 3600) AS gap_end, h - prev - 1 AS n_hours
+FROM runs WHERE h - prev > 1
+"""
+
+WEEKDAY_AQI_SQL = f"""
+WITH star AS ({STAR_JOIN_SQL})
+SELECT name AS ville, day_of_week, bool_or(is_weekend) AS is_weekend, count(*) AS n_facts,
+       {_exact_mean_sql('aqi', 'DECIMAL(10,2)')} AS aqi_moyen
+FROM star GROUP BY name, day_of_week
+"""
+
+MONTHLY_AQI_SQL = f"""
+WITH star AS ({STAR_JOIN_SQL})
+SELECT name AS ville, year, month, count(*) AS n_facts,
+       {_exact_mean_sql('aqi', 'DECIMAL(10,2)')} AS aqi_moyen,
+       {_exact_mean_sql('pm2_5', 'DECIMAL(14,2)')} AS pm2_5
+FROM star GROUP BY name, year, month
+"""
+
+LATEST_AQI_PER_CITY_SQL = f"""
+WITH star AS ({STAR_JOIN_SQL})
+SELECT name AS ville, country AS pays, date, hour, aqi, pm2_5, pm10
+FROM star
+QUALIFY row_number() OVER (PARTITION BY name, country ORDER BY date DESC, hour DESC) = 1
+"""
+
+CHECK_FOREIGN_KEYS_SQL = """
+SELECT id_fact, 'city' AS missing, id_city AS dangling_id FROM wh_fact
+WHERE id_city NOT IN (SELECT id_city FROM wh_city)
+UNION ALL
+SELECT id_fact, 'time' AS missing, id_time AS dangling_id FROM wh_fact
+WHERE id_time NOT IN (SELECT id_time FROM wh_hour)
+"""
+
+READ_WAREHOUSE_SQL = """
+SELECT id_fact, id_time, id_city, aqi, co, no, no2, o3, so2, pm2_5, pm10, nh3 FROM wh_fact
+"""

@@ -1,0 +1,49 @@
+"""Every job with a reference SQL statement returns the same rows as DuckDB does."""
+
+from __future__ import annotations
+
+import pytest
+
+from airstar.jobs import clean, reports
+from tests.compare import assert_ordered, assert_same_rows, duckdb_rows
+
+CASES = [
+    ("flatten_readings", clean.flatten_readings, clean.FLATTEN_READINGS_SQL),
+    ("enrich_city", clean.enrich_city, clean.ENRICH_CITY_SQL),
+    ("unknown_cities", clean.unknown_cities, clean.UNKNOWN_CITIES_SQL),
+    ("dedup_readings", clean.dedup_readings, clean.DEDUP_READINGS_SQL),
+    ("latest_per_hour", clean.latest_per_hour, clean.LATEST_PER_HOUR_SQL),
+    ("sort_clean", clean.sort_clean, clean.SORT_CLEAN_SQL),
+    ("rows_per_city", clean.rows_per_city, clean.ROWS_PER_CITY_SQL),
+    ("star_join", reports.star_join, reports.STAR_JOIN_SQL),
+    ("city_overview", reports.city_overview, reports.CITY_OVERVIEW_SQL),
+    ("mean_aqi_by_city", reports.mean_aqi_by_city, reports.MEAN_AQI_BY_CITY_SQL),
+    ("daily_aqi_trend", reports.daily_aqi_trend, reports.DAILY_AQI_TREND_SQL),
+    ("pollutant_means", reports.pollutant_means, reports.POLLUTANT_MEANS_SQL),
+    ("city_hour_coverage", reports.city_hour_coverage, reports.CITY_HOUR_COVERAGE_SQL),
+    ("collection_gaps", reports.collection_gaps, reports.COLLECTION_GAPS_SQL),
+    ("weekday_aqi", reports.weekday_aqi, reports.WEEKDAY_AQI_SQL),
+    ("monthly_aqi", reports.monthly_aqi, reports.MONTHLY_AQI_SQL),
+    ("latest_aqi_per_city", reports.latest_aqi_per_city, reports.LATEST_AQI_PER_CITY_SQL),
+    ("check_foreign_keys", reports.check_foreign_keys, reports.CHECK_FOREIGN_KEYS_SQL),
+    ("read_warehouse", reports.read_warehouse, reports.READ_WAREHOUSE_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
+def test_job_matches_reference_sql(spark, small, name, job, sql):
+    df = job(spark, small)
+    cols, want = duckdb_rows(small, sql)
+    assert df.columns == cols, f"{name}: columns {df.columns} != {cols}"
+    assert_same_rows(df.collect(), want, name)
+
+
+def test_sorted_outputs_keep_their_order(spark, small):
+    rows = clean.sort_clean(spark, small).collect()
+    assert_ordered(rows, lambda r: (r["ville"], r["date_heure"]))
+    overview = reports.city_overview(spark, small).collect()
+    assert_ordered(overview, lambda r: (-r["nb_mesures"], r["ville"], r["pays"]))
+    trend = reports.daily_aqi_trend(spark, small).collect()
+    assert_ordered(trend, lambda r: r["date"])
+    means = reports.mean_aqi_by_city(spark, small).collect()
+    assert_ordered(means, lambda r: (r["aqi_moyen"] is not None, -(r["aqi_moyen"] or 0), r["ville"]))
