@@ -9,13 +9,13 @@ from airstar.operators import audits as au
 from airstar.operators import checks as ck
 from airstar.operators import readings as rd
 from airstar.plans import clean as clean_plan
-from airstar.session import prepare, work_dir
+from airstar.session import prepare, spread_small_scan, work_dir
 from airstar.sources import tables
 
 
 def _docs(spark: SparkSession, folder: str):
     prepare(spark)
-    return rd.documents(tables.raw_documents(spark, folder)), tables.city_registry(spark, folder)
+    return rd.documents(spread_small_scan(tables.raw_documents(spark, folder))), tables.city_registry(spark, folder)
 
 
 def _parsed_known(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,3 +84,82 @@ def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
     }
     rows = [(k, int(v)) for k, v in counts.items()]
     return spark.createDataFrame(rows, "metric string, value bigint")
+
+
+# Reference SQL (DuckDB) over the same tables, used by the tests.
+def _readings_sql() -> str:
+    from airstar.jobs.clean import READINGS_SQL
+
+    return READINGS_SQL
+
+
+COORD_DRIFT_SQL = """
+WITH known AS (
+  SELECT d.doc_id, r.slug, r.longitude, r.latitude,
+         CASE WHEN json_valid(d.body) THEN json_extract(d.body, '$.coord.lon')::DOUBLE END AS lon,
+         CASE WHEN json_valid(d.body) THEN json_extract(d.body, '$.coord.lat')::DOUBLE END AS lat
+  FROM raw_documents d JOIN city_registry r ON split_part(d.path, '/', 2) = r.slug),
+deltas AS (
+  SELECT *, abs(lon::DECIMAL(24,12) - longitude::DECIMAL(24,12)) AS d_lon,
+            abs(lat::DECIMAL(24,12) - latitude::DECIMAL(24,12)) AS d_lat
+  FROM known WHERE lon IS NOT NULL AND lat IS NOT NULL)
+SELECT doc_id, slug, lon, lat, longitude, latitude, greatest(d_lon, d_lat)::DOUBLE AS max_delta
+FROM deltas WHERE d_lon > 0.0001 OR d_lat > 0.0001
+"""
+
+READING_CONFLICTS_SQL = f"""
+WITH readings AS ({_readings_sql()}),
+keyed AS (
+  SELECT *, concat_ws('|', coalesce(aqi::VARCHAR, '-'), coalesce(co::VARCHAR, '-'), coalesce(no::VARCHAR, '-'),
+                      coalesce(no2::VARCHAR, '-'), coalesce(o3::VARCHAR, '-'), coalesce(so2::VARCHAR, '-'),
+                      coalesce(pm2_5::VARCHAR, '-'), coalesce(pm10::VARCHAR, '-'), coalesce(nh3::VARCHAR, '-')) AS v,
+         row_number() OVER (PARTITION BY ville, date_heure ORDER BY doc_time DESC, doc_id DESC, position DESC) AS rk
+  FROM readings)
+SELECT ville, date_heure, count(*) AS n_readings, count(DISTINCT v) AS n_versions,
+       max(CASE WHEN rk = 1 THEN doc_id END) AS winner_doc_id
+FROM keyed GROUP BY ville, date_heure HAVING count(DISTINCT v) >= 2
+"""
+
+DUPLICATE_DOCUMENTS_SQL = """
+SELECT split_part(path, '/', 2) AS folder, count(*) AS n_docs, min(doc_id) AS first_doc_id,
+       max(doc_id) AS last_doc_id, length(body)::INTEGER AS body_length
+FROM raw_documents GROUP BY split_part(path, '/', 2), body HAVING count(*) >= 2
+"""
+
+SAME_SECOND_NAMES_SQL = """
+SELECT path, count(*) AS n_docs, min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at
+FROM raw_documents GROUP BY path HAVING count(*) >= 2
+"""
+
+LATE_READINGS_SQL = f"""
+WITH readings AS ({_readings_sql()}),
+per_doc AS (
+  SELECT ville, epoch(date_heure)::BIGINT // 3600 AS h, doc_id, max(date_heure) AS m
+  FROM readings GROUP BY ALL),
+earlier AS (
+  SELECT ville, h, doc_id,
+         max(m) OVER (PARTITION BY ville, h ORDER BY doc_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newer
+  FROM per_doc)
+SELECT r.doc_id, r.position, r.ville, r.date_heure, e.newer AS newer_date_heure
+FROM readings r JOIN earlier e
+  ON r.ville = e.ville AND epoch(r.date_heure)::BIGINT // 3600 = e.h AND r.doc_id = e.doc_id
+WHERE e.newer > r.date_heure
+"""
+
+BACKFILL_WINDOW_COVERAGE_SQL = f"""
+WITH readings AS ({_readings_sql()})
+SELECT doc_id, any_value(folder) AS slug, to_timestamp(min(dt)) AS first_dt, to_timestamp(max(dt)) AS last_dt,
+       count(*)::INTEGER AS n_entries, count(DISTINCT dt)::INTEGER AS n_distinct,
+       max(dt) // 3600 - min(dt) // 3600 + 1 AS expected_hours,
+       max(dt) // 3600 - min(dt) // 3600 + 1 - count(DISTINCT dt // 3600) AS missing_hours
+FROM readings GROUP BY doc_id HAVING count(*) > 1
+"""
+
+EXTRA_COMPONENT_KEYS_SQL = f"""
+WITH readings AS ({_readings_sql()}),
+keys AS (SELECT folder, date_heure, unnest(component_keys) AS key_name FROM readings)
+SELECT key_name, count(*) AS n_entries, count(DISTINCT folder) AS n_cities,
+       min(date_heure) AS first_seen, max(date_heure) AS last_seen
+FROM keys WHERE key_name NOT IN ('co', 'no', 'no2', 'o3', 'so2', 'pm2_5', 'pm10', 'nh3')
+GROUP BY key_name
+"""

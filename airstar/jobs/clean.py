@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from airstar import schemas
 from airstar.operators import dedup as dd
 from airstar.operators import readings as rd
-from airstar.session import prepare
+from airstar.session import prepare, spread_small_scan
 from airstar.sources import tables
 
 
 def _inputs(spark: SparkSession, folder: str):
     prepare(spark)
-    return rd.documents(tables.raw_documents(spark, folder)), tables.city_registry(spark, folder)
+    return rd.documents(spread_small_scan(tables.raw_documents(spark, folder))), tables.city_registry(spark, folder)
 
 
 def readings(spark: SparkSession, folder: str) -> DataFrame:

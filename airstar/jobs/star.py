@@ -15,7 +15,7 @@ from airstar.operators import readings as rd
 from airstar.operators.keys import max_id
 from airstar.plans import clean as clean_plan
 from airstar.plans import load as load_plan
-from airstar.session import prepare, work_dir
+from airstar.session import prepare, spread_small_scan, work_dir
 from airstar.sources import csv as csv_io
 from airstar.sources import tables
 from airstar.sources.warehouse import Warehouse
@@ -23,7 +23,7 @@ from airstar.sources.warehouse import Warehouse
 
 def _docs(spark: SparkSession, folder: str):
     prepare(spark)
-    return rd.documents(tables.raw_documents(spark, folder)), tables.city_registry(spark, folder)
+    return rd.documents(spread_small_scan(tables.raw_documents(spark, folder))), tables.city_registry(spark, folder)
 
 
 def _clean(spark: SparkSession, folder: str) -> DataFrame:
@@ -194,6 +194,6 @@ def hourly_refresh(spark: SparkSession, folder: str) -> DataFrame:
     wh = Warehouse(spark, f"{out}/warehouse").import_star(
         tables.wh_city(spark, folder), tables.wh_hour(spark, folder), tables.wh_fact(spark, folder))
     refresh.hourly_refresh(
-        spark, tables.raw_documents(spark, folder), tables.api_responses(spark, folder),
+        spark, spread_small_scan(tables.raw_documents(spark, folder)), tables.api_responses(spark, folder),
         tables.city_registry(spark, folder), wh, f"{out}/raw", f"{out}/aqi_clean")
     return load_plan.loaded_facts(wh)

@@ -91,7 +91,7 @@ def _source_order(prefix: str) -> F.Column:
     return F.struct(*[F.col(f"{prefix}.{c}") for c in SOURCE_COLUMNS])
 
 
-def upsert_facts(stored: DataFrame, candidates: DataFrame, after_id: int,
+def upsert_facts(stored: DataFrame, candidates: DataFrame, after_id,
                  newest_wins: bool = False) -> DataFrame:
     """Stored facts merged with candidates, one row per ``(id_time, id_city)``.
 

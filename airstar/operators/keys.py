@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 ID_BUCKETS = 1024
 
 
-def max_id(df: DataFrame, id_col: str) -> int:
-    """Greatest stored id, 0 for an empty table."""
-    row = df.agg(F.max(id_col).alias("m")).first()
-    return int(row["m"]) if row is not None and row["m"] is not None else 0
+def max_id(df: DataFrame, id_col: str) -> Column:
+    """Greatest stored id (0 for an empty table), as a scalar subquery.
+
+    It is evaluated once inside the job that uses it, not on the driver.
+    """
+    return df.select(F.coalesce(F.max(id_col), F.lit(0)).cast("long")).scalar()
 
 
 def number_rows(df: DataFrame, key_cols: list[str], id_col: str, after: int | Column) -> DataFrame:

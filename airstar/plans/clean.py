@@ -1,8 +1,8 @@
 """The clean run: every landed document of a registry city to the clean table.
 
 One lazy plan from the documents to the deduplicated readings, materialized
-once with a reliable checkpoint (so the JSON is parsed once and the lineage
-is cut), then written as CSV sorted by city and time.
+once as Parquet under the checkpoint root (so the JSON is parsed once and
+the lineage is cut), then written as CSV sorted by city and time.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from airstar import schemas
 from airstar.operators import dedup as dd
 from airstar.operators import readings as rd
+from airstar.session import materialize
 from airstar.sources import csv as csv_io
 
 # Distinct extra component keys beyond which the run refuses to widen the
@@ -52,9 +53,11 @@ def build_clean(docs: DataFrame, registry: DataFrame, csv_path: str | None = Non
     without ``dt`` or ``components`` in a known folder fails the run. With
     no reading the earlier CSV output is left as it was.
     """
-    seen = Observation("clean_run")
+    seen = Observation("readings")
+    kept = Observation("clean_rows")
     observed = rd.readings(docs, registry).observe(seen, F.count(F.lit(1)).alias("entries"))
-    deduped = dd.dedup_readings(observed).checkpoint(eager=True)
+    deduped = dd.dedup_readings(observed)
+    deduped = materialize(deduped.observe(kept, F.count(F.lit(1)).alias("clean_rows")), "clean-rows")
     extra_rows = dd.extra_component_names(deduped).limit(MAX_EXTRA_KEYS + 1).collect()
     if len(extra_rows) > MAX_EXTRA_KEYS:
         raise ValueError(f"more than {MAX_EXTRA_KEYS} extra component keys")
@@ -65,7 +68,7 @@ def build_clean(docs: DataFrame, registry: DataFrame, csv_path: str | None = Non
         "components", "doc_time", "batch", "doc_id", "position",
     )
     entries = int(seen.get.get("entries", 0) or 0)
-    counts = {"entries": entries, "clean_rows": deduped.count()}
+    counts = {"entries": entries, "clean_rows": int(kept.get.get("clean_rows", 0) or 0)}
     run = CleanRun(clean=clean, extra_keys=extra_keys, counts=counts)
     if csv_path is not None and counts["clean_rows"] > 0:
         run.wrote_csv = csv_io.write_clean_csv(run.published(), csv_path, single_file=single_file)

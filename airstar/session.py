@@ -68,3 +68,29 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     """
     n = df.count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer splits than the session has cores.
+
+    A small table stored as a few Parquet row groups scans as one or two
+    tasks, which would leave the JSON parsing that follows on one core. A
+    large input already yields many splits and is returned untouched, so
+    this never shuffles big data.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet under the checkpoint root and read it back.
+
+    Cuts the lineage (a lost executor recomputes from these files, not from
+    the raw documents) and, unlike an RDD checkpoint, keeps column pruning
+    and filter pushdown for every later read.
+    """
+    path = work_dir(df.sparkSession, label)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from airstar.jobs import clean, reports
+from airstar.jobs import audits, clean, ingest, reports
 from tests.compare import assert_ordered, assert_same_rows, duckdb_rows
 
 CASES = [
@@ -27,6 +27,18 @@ CASES = [
     ("latest_aqi_per_city", reports.latest_aqi_per_city, reports.LATEST_AQI_PER_CITY_SQL),
     ("check_foreign_keys", reports.check_foreign_keys, reports.CHECK_FOREIGN_KEYS_SQL),
     ("read_warehouse", reports.read_warehouse, reports.READ_WAREHOUSE_SQL),
+    ("coord_drift", audits.coord_drift, audits.COORD_DRIFT_SQL),
+    ("reading_conflicts", audits.reading_conflicts, audits.READING_CONFLICTS_SQL),
+    ("duplicate_documents", audits.duplicate_documents, audits.DUPLICATE_DOCUMENTS_SQL),
+    ("same_second_names", audits.same_second_names, audits.SAME_SECOND_NAMES_SQL),
+    ("late_readings", audits.late_readings, audits.LATE_READINGS_SQL),
+    ("backfill_window_coverage", audits.backfill_window_coverage, audits.BACKFILL_WINDOW_COVERAGE_SQL),
+    ("extra_component_keys", audits.extra_component_keys, audits.EXTRA_COMPONENT_KEYS_SQL),
+    ("route_requests", ingest.route_requests, ingest.ROUTE_REQUESTS_SQL),
+    ("split_responses", ingest.split_responses, ingest.SPLIT_RESPONSES_SQL),
+    ("fetch_failures", ingest.fetch_failures, ingest.FETCH_FAILURES_SQL),
+    ("land_raw", ingest.land_raw, ingest.LAND_RAW_SQL),
+    ("plan_requests", ingest.plan_requests, ingest.PLAN_REQUESTS_SQL),
 ]
 
 
