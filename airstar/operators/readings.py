@@ -85,8 +85,8 @@ def is_parsed(payload) -> Column:
 def parse_documents(docs: DataFrame, strict: bool = True) -> DataFrame:
     """Add the parsed ``payload``; with ``strict`` a bad document fails the job.
 
-    Bad means: not a JSON object, or an entry without ``dt`` or
-    ``components``. The check is folded into the ``entries`` column that
+    Bad means: a body that is present but not a JSON object, or an entry
+    without ``dt`` or ``components``; a NULL body gives no readings. The check is folded into the ``entries`` column that
     every reading comes from, so the optimizer can never prune it away. It
     also names the registry's ``ville``, which only known documents carry,
     so no inferred filter can move it below the registry join and run it on
@@ -95,7 +95,9 @@ def parse_documents(docs: DataFrame, strict: bool = True) -> DataFrame:
     parsed = docs.withColumn("payload", parse_payload(F.col("body")))
     entries = F.col("payload.list")
     if strict:
-        known = F.col("ville").isNotNull()
+        # A NULL body (an accepted call that returned nothing) holds no
+        # readings; a body that is present must be a valid document.
+        known = F.col("ville").isNotNull() & F.col("body").isNotNull()
         broken_entry = F.exists(entries, lambda e: e["dt"].isNull() | e["components"].isNull())
         entries = (
             F.when(known & ~is_parsed("payload"),
