@@ -92,7 +92,10 @@ def parse_documents(docs: DataFrame, strict: bool = True) -> DataFrame:
     so no inferred filter can move it below the registry join and run it on
     documents of unknown folders.
     """
-    parsed = docs.withColumn("payload", parse_payload(F.col("body")))
+    # The parse sits behind a generator: filters that test the payload later
+    # cannot be pushed below it, so the optimizer never copies the parse
+    # into them and each body is parsed exactly once.
+    parsed = docs.select("*", F.explode_outer(F.array(parse_payload(F.col("body")))).alias("payload"))
     entries = F.col("payload.list")
     if strict:
         # A NULL body (an accepted call that returned nothing) holds no
