@@ -62,6 +62,14 @@ def latest_aqi_per_city(spark: SparkSession, folder: str) -> DataFrame:
     return rp.latest_aqi_per_city(_star(spark, folder))
 
 
+def aqi_level_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return rp.aqi_level_distribution(_star(spark, folder))
+
+
+def hourly_aqi_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return rp.hourly_aqi_profile(_star(spark, folder))
+
+
 def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     prepare(spark)
     return ck.check_foreign_keys(tables.wh_city(spark, folder), tables.wh_hour(spark, folder),
@@ -180,3 +188,19 @@ WHERE id_time NOT IN (SELECT id_time FROM wh_hour)
 READ_WAREHOUSE_SQL = """
 SELECT id_fact, id_time, id_city, aqi, co, no, no2, o3, so2, pm2_5, pm10, nh3 FROM wh_fact
 """
+
+AQI_LEVEL_DISTRIBUTION_SQL = f"""
+WITH star AS ({STAR_JOIN_SQL}),
+counts AS (SELECT name AS ville, aqi AS level, count(*) AS n_facts FROM star GROUP BY name, aqi)
+SELECT ville, level,
+       CASE level WHEN 1 THEN 'Good' WHEN 2 THEN 'Fair' WHEN 3 THEN 'Moderate' WHEN 4 THEN 'Poor'
+                  WHEN 5 THEN 'Very Poor' END AS label,
+       n_facts, n_facts / sum(n_facts) OVER (PARTITION BY ville) AS share
+FROM counts
+"""
+
+HOURLY_AQI_PROFILE_SQL = f"""
+WITH star AS ({STAR_JOIN_SQL})
+SELECT name AS ville, hour, count(*) AS n_facts, {_exact_mean_sql('aqi', 'DECIMAL(10,2)')} AS aqi_moyen
+FROM star GROUP BY name, hour
+"""

@@ -12,7 +12,6 @@ from airstar.operators import dimensions as dims
 from airstar.operators import facts as fx
 from airstar.operators import reports as rp
 from airstar.operators import readings as rd
-from airstar.operators.keys import max_id
 from airstar.plans import clean as clean_plan
 from airstar.plans import load as load_plan
 from airstar.session import prepare, spread_small_scan, work_dir
@@ -134,23 +133,22 @@ def resolve_time_key(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_facts(spark: SparkSession, folder: str) -> DataFrame:
-    """The fact table after upserting this run's candidates, with what happened to each fact."""
-    clean = clean_plan.build_clean(*_docs(spark, folder)).clean
-    dim_city, dim_time = _merged_dims(spark, folder, clean)
-    dim_city = dim_city.checkpoint(eager=True)
-    dim_time = dim_time.checkpoint(eager=True)
-    stored_hours = tables.wh_hour(spark, folder).select(
-        "id_time", fx.fact_month("date").alias(schemas.FACT_PARTITION))
-    stored = tables.wh_fact(spark, folder).join(stored_hours, "id_time", "left").select(
-        *schemas.FACT_COLUMNS,
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.FACT_SOURCE.fields],
-        schemas.FACT_PARTITION)
-    candidates = fx.fact_candidates(fx.project_facts(dd.latest_per_hour(clean)), dim_city, dim_time)
-    merged = fx.upsert_facts(stored, candidates, max_id(tables.wh_fact(spark, folder), "id_fact"))
-    keyed = fx.facts_with_keys(dim_city, dim_time, merged.select(*schemas.FACT_COLUMNS, "change"))
-    change = merged.select("id_fact", "change")
-    return keyed.join(change, "id_fact").select(
-        "id_fact", "name", "country", "date", "hour", "change", *schemas.MEASURES)
+    """The fact table after upserting this run's candidates, with what happened to each fact.
+
+    The existing star is copied, dimensions merged, and the candidate facts
+    upserted into it; only the months holding candidates are rewritten.
+    """
+    wh = _existing_warehouse(spark, folder)
+    run = clean_plan.build_clean(*_docs(spark, folder))
+    report = load_plan.load_warehouse(run.clean, wh)
+    facts = load_plan.loaded_facts(wh)
+    if report.touched is None:
+        return facts.select("id_fact", "name", "country", "date", "hour",
+                            F.lit("kept").alias("change"), *schemas.MEASURES)
+    change = report.touched.select("id_fact", "change")
+    return facts.join(change, "id_fact", "left").select(
+        "id_fact", "name", "country", "date", "hour",
+        F.coalesce(F.col("change"), F.lit("kept")).alias("change"), *schemas.MEASURES)
 
 
 def _existing_warehouse(spark: SparkSession, folder: str) -> Warehouse:

@@ -100,6 +100,35 @@ def monthly_aqi(star: DataFrame) -> DataFrame:
     )
 
 
+# Names of the air-quality index levels 1 to 5 the API reports.
+AQI_LEVELS = ["Good", "Fair", "Moderate", "Poor", "Very Poor"]
+
+
+def aqi_level_distribution(star: DataFrame) -> DataFrame:
+    """Facts per city and AQI level, with the level's name and share of the city's facts.
+
+    Levels outside 1 to 5 keep their number with no name; a NULL AQI counts
+    as its own level. One aggregation, then a window over the (at most a
+    few) levels of each city.
+    """
+    counts = star.groupBy(F.col("name").alias("ville"), F.col("aqi").alias("level")).agg(
+        F.count(F.lit(1)).alias("n_facts"))
+    names = F.array(*[F.lit(n) for n in AQI_LEVELS])
+    label = F.when(F.col("level").between(1, len(AQI_LEVELS)),
+                   F.element_at(names, F.col("level").cast("int")))
+    total = F.sum("n_facts").over(Window.partitionBy("ville"))
+    return counts.select("ville", "level", label.alias("label"), "n_facts",
+                         (F.col("n_facts") / total).alias("share"))
+
+
+def hourly_aqi_profile(star: DataFrame) -> DataFrame:
+    """Mean AQI per city and UTC hour of day (0 to 23): the daily cycle."""
+    return star.groupBy(F.col("name").alias("ville"), "hour").agg(
+        F.count(F.lit(1)).alias("n_facts"),
+        fc.exact_mean("aqi").cast("decimal(10,2)").alias("aqi_moyen"),
+    )
+
+
 def latest_aqi_per_city(star: DataFrame) -> DataFrame:
     """The most recent fact per city, measures as stored (an older value never fills a NULL).
 

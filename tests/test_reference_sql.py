@@ -27,6 +27,8 @@ CASES = [
     ("latest_aqi_per_city", reports.latest_aqi_per_city, reports.LATEST_AQI_PER_CITY_SQL),
     ("check_foreign_keys", reports.check_foreign_keys, reports.CHECK_FOREIGN_KEYS_SQL),
     ("read_warehouse", reports.read_warehouse, reports.READ_WAREHOUSE_SQL),
+    ("aqi_level_distribution", reports.aqi_level_distribution, reports.AQI_LEVEL_DISTRIBUTION_SQL),
+    ("hourly_aqi_profile", reports.hourly_aqi_profile, reports.HOURLY_AQI_PROFILE_SQL),
     ("coord_drift", audits.coord_drift, audits.COORD_DRIFT_SQL),
     ("reading_conflicts", audits.reading_conflicts, audits.READING_CONFLICTS_SQL),
     ("duplicate_documents", audits.duplicate_documents, audits.DUPLICATE_DOCUMENTS_SQL),
