@@ -21,7 +21,7 @@ from airstar.operators import readings as rd
 from airstar.operators import requests as rq
 from airstar.plans import clean as clean_plan
 from airstar.plans import load as load_plan
-from airstar.session import materialize
+from airstar.session import Scratch
 from airstar.sources import landing
 from airstar.sources.warehouse import Warehouse
 
@@ -36,18 +36,21 @@ class RefreshRun:
 def land_new_calls(spark: SparkSession, responses: DataFrame, landed_root: str) -> int:
     """Append accepted calls not landed yet; returns how many landed now."""
     landing.ensure_root(spark, landed_root)
-    offered = materialize(rq.land_documents(responses), "offered-calls")
-    # Only the folders of this batch's cities are read to find calls landed
-    # before: the slugs are few (cities), so the filter prunes partitions.
-    slugs = [r["slug"] for r in offered.select("slug").distinct().collect()]
-    if not slugs:
-        return 0
-    already = landing.read_landed(spark, landed_root).where(F.col("slug").isin(slugs)).select("slug", "call_id")
-    docs = materialize(offered.join(already, ["slug", "call_id"], "left_anti"), "new-calls")
-    n = docs.count()
-    if n:
-        landing.append_landed(docs, landed_root)
-    return n
+    with Scratch(spark, "landing") as scratch:
+        offered = scratch.put(rq.land_documents(responses), "offered-calls")
+        # Only the folders of this batch's cities are read to find calls
+        # landed before: the slugs are few (cities), so the filter prunes
+        # partitions.
+        slugs = [r["slug"] for r in offered.select("slug").distinct().collect()]
+        if not slugs:
+            return 0
+        already = landing.read_landed(spark, landed_root).where(F.col("slug").isin(slugs)).select(
+            "slug", "call_id")
+        docs = scratch.put(offered.join(already, ["slug", "call_id"], "left_anti"), "new-calls")
+        n = docs.count()
+        if n:
+            landing.append_landed(docs, landed_root)
+        return n
 
 
 def hourly_refresh(spark: SparkSession, stored_docs: DataFrame, responses: DataFrame,

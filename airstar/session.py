@@ -94,3 +94,38 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     path = work_dir(df.sparkSession, label)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+class Scratch:
+    """Intermediate tables of one run, removed when the run is done.
+
+    Only folders this object created are ever removed: each is a fresh,
+    uniquely named folder under the checkpoint root.
+    """
+
+    def __init__(self, spark: SparkSession, label: str = "scratch"):
+        self.spark = spark
+        self.label = label
+        self._paths: list[str] = []
+
+    def put(self, df: DataFrame, label: str) -> DataFrame:
+        """Materialize ``df`` as Parquet in a new folder of this run and read it back."""
+        path = work_dir(self.spark, f"{self.label}-{label}")
+        df.write.mode("overwrite").parquet(path)
+        self._paths.append(path)
+        return self.spark.read.parquet(path)
+
+    def release(self) -> None:
+        """Remove every folder this run created."""
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        for path in self._paths:
+            p = jvm.org.apache.hadoop.fs.Path(path)
+            p.getFileSystem(conf).delete(p, True)
+        self._paths.clear()
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *exc) -> None:
+        self.release()
