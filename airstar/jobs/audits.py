@@ -86,7 +86,7 @@ def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "metric string, value bigint")
 
 
-# Reference SQL (DuckDB) over the same tables, used by the tests.
+# Cross-check SQL (DuckDB) over the same tables, used by the tests.
 def _readings_sql() -> str:
     from airstar.jobs.clean import READINGS_SQL
 

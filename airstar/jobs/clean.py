@@ -73,7 +73,7 @@ def rows_per_city(spark: SparkSession, folder: str) -> DataFrame:
     return dd.rows_per_city(dd.dedup_readings(readings(spark, folder)))
 
 
-# Reference SQL (DuckDB) over the same tables, used by the tests to check
+# Cross-check SQL (DuckDB) over the same tables, used by the tests to check
 # the jobs above. Readings of known-folder documents, one per list entry:
 READINGS_SQL = r"""
 WITH docs AS (

@@ -89,7 +89,7 @@ def read_warehouse(spark: SparkSession, folder: str) -> DataFrame:
                               tables.wh_fact(spark, folder))
 
 
-# Reference SQL (DuckDB) over the same tables, used by the tests to check
+# Cross-check SQL (DuckDB) over the same tables, used by the tests to check
 # the jobs above. Means are exact: with S the sum in units of 0.0001 and n
 # the count of non-NULL values, a non-negative mean rounded half away from
 # zero to 2 decimals is ((2 S + 100 n) // (200 n)) / 100.

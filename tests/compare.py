@@ -1,4 +1,4 @@
-"""Compare Spark results with reference rows, as multisets of normalized values."""
+"""Compare Spark results with expected rows, as multisets of normalized values."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every job with a reference SQL statement returns the same rows as DuckDB does."""
+"""Every job with a cross-check SQL statement returns the same rows as DuckDB does."""
 
 from __future__ import annotations
 
@@ -45,7 +45,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, small, name, job, sql):
+def test_job_matches_cross_check_sql(spark, small, name, job, sql):
     df = job(spark, small)
     cols, want = duckdb_rows(small, sql)
     assert df.columns == cols, f"{name}: columns {df.columns} != {cols}"
