@@ -124,9 +124,7 @@ def upsert_facts(stored: DataFrame, candidates: DataFrame, after_id,
         F.coalesce(F.col("c.fact_month"), F.col("s.fact_month")).alias(schemas.FACT_PARTITION),
         change.alias("change"),
     )
-    existing = merged.where(F.col("id_fact").isNotNull())
-    fresh = number_rows(merged.where(F.col("id_fact").isNull()).drop("id_fact"), FACT_KEYS, "id_fact", after_id)
-    return existing.unionByName(fresh)
+    return number_rows(merged, FACT_KEYS, "id_fact", after_id, only=F.col("id_fact").isNull())
 
 
 def star_join(dim_city: DataFrame, dim_time: DataFrame, fact: DataFrame) -> DataFrame:
