@@ -22,6 +22,12 @@ def readings(spark: SparkSession, folder: str) -> DataFrame:
     return rd.readings(docs, registry)
 
 
+def scan_raw(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed document with folder, name, call time and what its payload holds."""
+    docs, _ = _inputs(spark, folder)
+    return rd.scan_documents(docs)
+
+
 def explode_entries(spark: SparkSession, folder: str) -> DataFrame:
     """One row per list entry of every known-folder document, with its position."""
     docs, registry = _inputs(spark, folder)
@@ -120,6 +126,20 @@ SELECT doc_id, position, doc_time AS fetched_at, {CLEAN_VALUE_COLUMNS}
 FROM readings
 """
 
+SCAN_RAW_SQL = r"""
+WITH docs AS (
+  SELECT doc_id, split_part(path, '/', 2) AS slug, regexp_extract(path, '[^/]*$') AS doc_name,
+         coalesce(fetched_at, to_timestamp(epoch(
+           try_strptime(regexp_extract(path, '(\d{8}T\d{6})\.json$', 1), '%Y%m%dT%H%M%S')))) AS fetched_at,
+         body, CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END AS parsed
+  FROM raw_documents)
+SELECT doc_id, slug, doc_name, fetched_at, parsed,
+       CASE WHEN parsed THEN coalesce(json_array_length(json_body, '$.list'), 0)::INTEGER END AS n_entries,
+       json_extract(json_body, '$.coord.lon')::DOUBLE AS lon,
+       json_extract(json_body, '$.coord.lat')::DOUBLE AS lat
+FROM (SELECT *, CASE WHEN parsed THEN body END AS json_body FROM docs)
+"""
+
 UNKNOWN_CITIES_SQL = """
 SELECT doc_id, split_part(path, '/', 2) AS folder, path
 FROM raw_documents

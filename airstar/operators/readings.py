@@ -112,6 +112,35 @@ def parse_documents(docs: DataFrame, strict: bool = True) -> DataFrame:
     return parsed.withColumn("entries", entries)
 
 
+def scan_documents(docs: DataFrame) -> DataFrame:
+    """Every document with its folder, name and time, and what its payload holds.
+
+    ``parsed`` tells whether the body is a JSON object. Bodies that do not
+    match the payload schema are checked again as plain JSON (only those,
+    so the common case parses once). ``n_entries`` is 0 for an absent, null
+    or empty list and NULL when the body is not an object; ``lon`` and
+    ``lat`` come from the payload's ``coord``.
+    """
+    payload = F.col("payload")
+    matched = is_parsed(payload)
+    is_object = F.when(matched, F.lit(True)).otherwise(F.json_object_keys("body").isNotNull())
+    raw_list = F.get_json_object("body", "$.list")
+    n_entries = (F.when(matched, F.coalesce(F.size(payload["list"]), F.lit(0)))
+                 .when(is_object, F.coalesce(F.json_array_length(raw_list), F.lit(0))))
+    n_entries = F.when(n_entries < 0, F.lit(0)).otherwise(n_entries)
+
+    def coord(name):
+        fallback = F.get_json_object("body", f"$.coord.{name}").cast("double")
+        return F.when(matched, payload["coord"][name]).when(is_object, fallback)
+
+    parsed = docs.select("*", F.explode_outer(F.array(parse_payload(F.col("body")))).alias("payload"))
+    return parsed.select(
+        "doc_id", F.col("folder").alias("slug"), "doc_name", F.col("doc_time").alias("fetched_at"),
+        is_object.alias("parsed"), n_entries.cast("int").alias("n_entries"),
+        coord("lon").alias("lon"), coord("lat").alias("lat"),
+    )
+
+
 def explode_entries(parsed: DataFrame) -> DataFrame:
     """One row per list entry, with its 0-based position; absent, null or empty lists give none."""
     keep = [c for c in parsed.columns if c not in ("payload", "entries", "body")]

@@ -10,6 +10,7 @@ both stay, and a document once landed is never overwritten. JSON Lines
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LANDED = T.StructType([
@@ -38,3 +39,24 @@ def read_landed(spark: SparkSession, root: str) -> DataFrame:
     """Every document landed under ``root``."""
     return (spark.read.schema(LANDED).options(**_OPTIONS).json(root)
             .select("call_id", "slug", "doc_name", "fetched_at", "body"))
+
+
+def read_document_files(spark: SparkSession, root: str) -> DataFrame:
+    """Documents stored one file per call as ``<root>/<folder>/<name>.json``.
+
+    Each file is read whole (pretty-printed JSON spans many lines) with its
+    path; the layout has no landing id, so a hash of the path stands in as
+    a deterministic tie-break. Returns ``raw_documents`` rows: ``doc_id``,
+    ``path`` (``raw/<folder>/<name>``), ``fetched_at`` (NULL: the time is in
+    the name) and ``body``.
+    """
+    files = spark.read.option("wholetext", "true").text(f"{root.rstrip('/')}/*/*.json")
+    full = F.col("_metadata.file_path")
+    parts = F.split(full, "/")
+    rel = F.concat(F.lit("raw/"), F.element_at(parts, -2), F.lit("/"), F.element_at(parts, -1))
+    return files.select(
+        F.xxhash64(full).alias("doc_id"),
+        rel.alias("path"),
+        F.lit(None).cast("timestamp").alias("fetched_at"),
+        F.col("value").alias("body"),
+    )

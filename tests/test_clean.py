@@ -144,3 +144,21 @@ def test_utc_date_of_naive_input_stays_fixed(spark):
     row = df.select(fc.utc_date("t").alias("d"), fc.utc_hour("t").alias("h"),
                     F.date_format(fc.utc_date("t"), "yyyy-MM-dd").alias("s")).collect()[0]
     assert (str(row["d"]), row["h"]) == ("2026-07-31", 23)
+
+
+def test_one_file_per_call_layout_reads_whole_pretty_files(spark, scratch):
+    from airstar.sources import landing
+
+    t = epoch(2026, 7, 29, 14, 59)
+    for folder, stamp, aqi in [("aubeville", "20260729T150006", 2), ("aubeville", "20260729T160001", 3),
+                               ("tmp", "20260729T150000", 1)]:
+        os.makedirs(os.path.join(scratch, folder), exist_ok=True)
+        with open(os.path.join(scratch, folder, f"{folder}_{stamp}.json"), "w") as fh:
+            fh.write(body(entry(t, aqi=aqi), indent=2))
+    docs = landing.read_document_files(spark, scratch)
+    assert docs.count() == 3
+    clean = dd.dedup_readings(rd.readings(rd.documents(docs), registry(spark))).collect()
+    assert [(r["ville"], r["aqi"]) for r in clean] == [("Aubeville", 3)]
+    scanned = {r["slug"]: r for r in rd.scan_documents(rd.documents(docs)).collect()}
+    assert scanned["tmp"]["parsed"] and scanned["tmp"]["n_entries"] == 1
+    assert scanned["aubeville"]["fetched_at"].year == 2026

@@ -8,6 +8,7 @@ from airstar.jobs import audits, clean, ingest, reports
 from tests.compare import assert_ordered, assert_same_rows, duckdb_rows
 
 CASES = [
+    ("scan_raw", clean.scan_raw, clean.SCAN_RAW_SQL),
     ("flatten_readings", clean.flatten_readings, clean.FLATTEN_READINGS_SQL),
     ("enrich_city", clean.enrich_city, clean.ENRICH_CITY_SQL),
     ("unknown_cities", clean.unknown_cities, clean.UNKNOWN_CITIES_SQL),
