@@ -50,7 +50,7 @@ def read_document_files(spark: SparkSession, root: str) -> DataFrame:
     ``path`` (``raw/<folder>/<name>``), ``fetched_at`` (NULL: the time is in
     the name) and ``body``.
     """
-    files = spark.read.option("wholetext", "true").text(f"{root.rstrip('/')}/*/*.json")
+    files = spark.read.text(f"{root.rstrip('/')}/*/*.json", wholetext=True)
     full = F.col("_metadata.file_path")
     parts = F.split(full, "/")
     rel = F.concat(F.lit("raw/"), F.element_at(parts, -2), F.lit("/"), F.element_at(parts, -1))
