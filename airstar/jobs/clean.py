@@ -173,3 +173,21 @@ ROWS_PER_CITY_SQL = f"""
 WITH clean AS ({DEDUP_READINGS_SQL})
 SELECT ville, count(*) AS n_rows FROM clean GROUP BY ville
 """
+
+CITY_DIMENSION_SQL = f"""
+WITH clean AS ({DEDUP_READINGS_SQL})
+SELECT DISTINCT ville AS name, pays AS country, latitude::DECIMAL(9,6) AS latitude,
+       longitude::DECIMAL(9,6) AS longitude
+FROM clean
+"""
+
+TIME_DIMENSION_SQL = f"""
+WITH clean AS ({DEDUP_READINGS_SQL}),
+hours AS (
+  SELECT DISTINCT CAST(to_timestamp(epoch(date_heure)::BIGINT // 86400 * 86400) AT TIME ZONE 'UTC' AS DATE) AS date,
+         ((epoch(date_heure)::BIGINT // 3600) % 24)::SMALLINT AS hour
+  FROM clean)
+SELECT date, hour, dayname(date) AS day_of_week, isodow(date) >= 6 AS is_weekend,
+       month(date)::SMALLINT AS month, year(date)::SMALLINT AS year
+FROM hours
+"""

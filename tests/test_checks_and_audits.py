@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from airstar import schemas
 from airstar.operators import audits as au
 from airstar.operators import checks as ck
@@ -135,4 +133,3 @@ def test_coordinate_drift_uses_a_strict_decimal_bound(spark):
     parsed = rd.parse_documents(rd.known_documents(rd.documents(documents(spark, rows)), registry(spark)), strict=False)
     got = [(r["doc_id"], round(r["max_delta"], 6)) for r in au.coord_drift(parsed).collect()]
     assert got == [(2, 0.0002)]
-    assert F is not None

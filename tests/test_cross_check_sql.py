@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from airstar.jobs import audits, clean, ingest, reports
+from airstar.jobs import audits, clean, ingest, reports, star
 from tests.compare import assert_ordered, assert_same_rows, duckdb_rows
 
 CASES = [
@@ -16,6 +16,8 @@ CASES = [
     ("latest_per_hour", clean.latest_per_hour, clean.LATEST_PER_HOUR_SQL),
     ("sort_clean", clean.sort_clean, clean.SORT_CLEAN_SQL),
     ("rows_per_city", clean.rows_per_city, clean.ROWS_PER_CITY_SQL),
+    ("city_dimension", star.city_dimension, clean.CITY_DIMENSION_SQL),
+    ("time_dimension", star.time_dimension, clean.TIME_DIMENSION_SQL),
     ("star_join", reports.star_join, reports.STAR_JOIN_SQL),
     ("city_overview", reports.city_overview, reports.CITY_OVERVIEW_SQL),
     ("mean_aqi_by_city", reports.mean_aqi_by_city, reports.MEAN_AQI_BY_CITY_SQL),

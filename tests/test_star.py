@@ -159,3 +159,33 @@ def test_fact_months_are_partitions(spark, scratch):
     parts = sorted(p for p in os.listdir(os.path.join(scratch, "wh", "fact_aqi")) if p.startswith("fact_month="))
     assert parts == ["fact_month=202607", "fact_month=202608"]
     assert [f.name for f in wh.fact_aqi().schema.fields] == schemas.FACT_COLUMNS
+
+
+def _four_places(x):
+    if x is None:
+        return None
+    return decimal.Decimal(repr(float(x))).quantize(decimal.Decimal("0.0001"), rounding=decimal.ROUND_HALF_UP)
+
+
+def test_load_matches_a_brute_force_upsert(spark, tiny):
+    """Stored facts, overwritten by the latest reading of each city-hour, computed independently."""
+    from airstar.jobs import clean as clean_jobs
+    from airstar.jobs import reports as report_jobs
+    from airstar.jobs import star as star_jobs
+    from tests.compare import duckdb_rows
+
+    cols, stored = duckdb_rows(tiny, report_jobs.STAR_JOIN_SQL)
+    expected = {}
+    for r in stored:
+        row = dict(zip(cols, r))
+        expected[(row["name"], row["country"], row["date"], row["hour"])] = tuple(
+            row[m] for m in schemas.MEASURES)
+    cols, latest = duckdb_rows(tiny, clean_jobs.LATEST_PER_HOUR_SQL)
+    for r in latest:
+        row = dict(zip(cols, r))
+        key = (row["ville"], row["pays"], row["date"], row["hour"])
+        expected[key] = (row["aqi"],) + tuple(_four_places(row[p]) for p in schemas.POLLUTANTS)
+    got = star_jobs.load_warehouse(spark, tiny).collect()
+    actual = {(r["name"], r["country"], r["date"], r["hour"]): tuple(r[m] for m in schemas.MEASURES) for r in got}
+    assert actual == expected
+    assert len({r["id_fact"] for r in got}) == len(got)
