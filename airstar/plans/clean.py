@@ -27,14 +27,25 @@ MAX_EXTRA_KEYS = 1000
 class CleanRun:
     """What a clean run produced and saw."""
 
-    clean: DataFrame  # materialized; published columns, extras, then provenance
-    extra_keys: list[str]
+    clean: DataFrame  # materialized deduplicated readings, with provenance and components
     counts: dict[str, int] = field(default_factory=dict)
     wrote_csv: bool = False
+    _extra_keys: list[str] | None = None
+
+    @property
+    def extra_keys(self) -> list[str]:
+        """Component keys beyond the eight known ones, in name order (found on first use)."""
+        if self._extra_keys is None:
+            rows = dd.extra_component_names(self.clean).limit(MAX_EXTRA_KEYS + 1).collect()
+            if len(rows) > MAX_EXTRA_KEYS:
+                raise ValueError(f"more than {MAX_EXTRA_KEYS} extra component keys")
+            self._extra_keys = sorted(r["key_name"] for r in rows)
+        return self._extra_keys
 
     def published(self) -> DataFrame:
-        """The clean table as published: fourteen columns, then the extra keys."""
-        return self.clean.select(*schemas.CLEAN_COLUMNS, *self.extra_keys)
+        """The clean table as published: fourteen columns, then one column per extra key."""
+        extras = [F.try_element_at(F.col("components"), F.lit(k)).alias(k) for k in self.extra_keys]
+        return self.clean.select(*schemas.CLEAN_COLUMNS, *extras)
 
     def rows_per_city(self) -> DataFrame:
         return dd.rows_per_city(self.clean)
@@ -58,18 +69,9 @@ def build_clean(docs: DataFrame, registry: DataFrame, csv_path: str | None = Non
     observed = rd.readings(docs, registry).observe(seen, F.count(F.lit(1)).alias("entries"))
     deduped = dd.dedup_readings(observed)
     deduped = materialize(deduped.observe(kept, F.count(F.lit(1)).alias("clean_rows")), "clean-rows")
-    extra_rows = dd.extra_component_names(deduped).limit(MAX_EXTRA_KEYS + 1).collect()
-    if len(extra_rows) > MAX_EXTRA_KEYS:
-        raise ValueError(f"more than {MAX_EXTRA_KEYS} extra component keys")
-    extra_keys = sorted(r["key_name"] for r in extra_rows)
-    clean = deduped.select(
-        *schemas.CLEAN_COLUMNS,
-        *[F.try_element_at(F.col("components"), F.lit(k)).alias(k) for k in extra_keys],
-        "components", "doc_time", "batch", "doc_id", "position",
-    )
     entries = int(seen.get.get("entries", 0) or 0)
     counts = {"entries": entries, "clean_rows": int(kept.get.get("clean_rows", 0) or 0)}
-    run = CleanRun(clean=clean, extra_keys=extra_keys, counts=counts)
+    run = CleanRun(clean=deduped, counts=counts)
     if csv_path is not None and counts["clean_rows"] > 0:
         run.wrote_csv = csv_io.write_clean_csv(run.published(), csv_path, single_file=single_file)
     return run
