@@ -162,3 +162,27 @@ SELECT key_name, count(*) AS n_entries, count(DISTINCT folder) AS n_cities,
 FROM keys WHERE key_name NOT IN ('co', 'no', 'no2', 'o3', 'so2', 'pm2_5', 'pm10', 'nh3')
 GROUP BY key_name
 """
+
+
+def _stage_sql() -> tuple[str, str]:
+    from airstar.jobs.clean import DEDUP_READINGS_SQL, LATEST_PER_HOUR_SQL
+
+    return DEDUP_READINGS_SQL, LATEST_PER_HOUR_SQL
+
+
+_DEDUP_SQL, _LATEST_SQL = _stage_sql()
+
+STAGE_COUNTS_SQL = f"""
+WITH readings AS ({_readings_sql()}),
+clean AS ({_DEDUP_SQL}),
+latest AS ({_LATEST_SQL}),
+folders AS (SELECT split_part(path, '/', 2) AS folder FROM raw_documents)
+SELECT 'files' AS metric, count(*)::BIGINT AS value FROM folders
+UNION ALL SELECT 'unknown_files', count(*) FROM folders WHERE folder NOT IN (SELECT slug FROM city_registry)
+UNION ALL SELECT 'known_files', count(*) FROM folders WHERE folder IN (SELECT slug FROM city_registry)
+UNION ALL SELECT 'entries', count(*) FROM readings
+UNION ALL SELECT 'clean_rows', count(*) FROM clean
+UNION ALL SELECT 'facts', count(*) FROM latest
+UNION ALL SELECT 'dim_city_rows', count(*) FROM (SELECT DISTINCT ville, pays, latitude, longitude FROM clean)
+UNION ALL SELECT 'dim_time_rows', count(*) FROM (SELECT DISTINCT date, hour FROM latest)
+"""

@@ -204,3 +204,25 @@ WITH star AS ({STAR_JOIN_SQL})
 SELECT name AS ville, hour, count(*) AS n_facts, {_exact_mean_sql('aqi', 'DECIMAL(10,2)')} AS aqi_moyen
 FROM star GROUP BY name, hour
 """
+
+CHECK_UNIQUE_KEYS_SQL = """
+SELECT 'wh_city' AS table_name, 'id_city' AS key_name, id_city::VARCHAR AS key_value, count(*) AS n
+FROM wh_city GROUP BY id_city HAVING count(*) > 1
+UNION ALL
+SELECT 'wh_city', 'name,country', concat_ws('|', name, country), count(*)
+FROM wh_city GROUP BY name, country HAVING count(*) > 1
+UNION ALL
+SELECT 'wh_hour', 'id_time', id_time::VARCHAR, count(*) FROM wh_hour GROUP BY id_time HAVING count(*) > 1
+UNION ALL
+SELECT 'wh_hour', 'date,hour', strftime(date, '%Y-%m-%d') || '|' || hour::VARCHAR, count(*)
+FROM wh_hour GROUP BY date, hour HAVING count(*) > 1
+UNION ALL
+SELECT 'wh_fact', 'id_fact', id_fact::VARCHAR, count(*) FROM wh_fact GROUP BY id_fact HAVING count(*) > 1
+UNION ALL
+SELECT 'wh_fact', 'id_time,id_city', id_time::VARCHAR || '|' || id_city::VARCHAR, count(*)
+FROM wh_fact GROUP BY id_time, id_city HAVING count(*) > 1
+UNION ALL
+SELECT 'names', 'name', name, count(DISTINCT country)
+FROM (SELECT name, country FROM wh_city UNION ALL SELECT ville, pays FROM city_registry)
+GROUP BY name HAVING count(DISTINCT country) > 1
+"""

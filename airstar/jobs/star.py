@@ -195,3 +195,53 @@ def hourly_refresh(spark: SparkSession, folder: str) -> DataFrame:
         spark, spread_small_scan(tables.raw_documents(spark, folder)), tables.api_responses(spark, folder),
         tables.city_registry(spark, folder), wh, f"{out}/raw", f"{out}/aqi_clean")
     return load_plan.loaded_facts(wh)
+
+
+# Cross-check SQL (DuckDB) over the same tables, used by the tests.
+def _clean_sql():
+    from airstar.jobs.clean import DEDUP_READINGS_SQL, LATEST_PER_HOUR_SQL, TIME_DIMENSION_SQL
+
+    return DEDUP_READINGS_SQL, LATEST_PER_HOUR_SQL, TIME_DIMENSION_SQL
+
+
+_DEDUP_SQL, _LATEST_SQL, _TIME_SQL = _clean_sql()
+_POLLUTANT_COLUMNS = ("co", "no", "no2", "o3", "so2", "pm2_5", "pm10", "nh3")
+
+PROJECT_FACTS_SQL = f"""
+WITH latest AS ({_LATEST_SQL})
+SELECT ville AS name, pays AS country, date, hour::SMALLINT AS hour, aqi::SMALLINT AS aqi,
+       {", ".join(f"round({p}, 4)::DECIMAL(10,4) AS {p}" for p in _POLLUTANT_COLUMNS)}
+FROM latest
+"""
+
+
+def _rule(table: str, column: str, rule: str, bad: str, source: str) -> str:
+    return (f"SELECT '{table}' AS table_name, '{column}' AS column_name, '{rule}' AS rule, "
+            f"count_if(coalesce({bad}, false))::BIGINT AS n_bad FROM {source}")
+
+
+CHECK_COLUMNS_SQL = f"""
+WITH clean AS ({_DEDUP_SQL}),
+latest AS ({_LATEST_SQL}),
+cities AS (SELECT DISTINCT ville AS name, pays AS country, latitude, longitude FROM clean),
+hours AS ({_TIME_SQL})
+""" + "\nUNION ALL\n".join([
+    _rule("dim_city", "name", "not_null", "name IS NULL", "cities"),
+    _rule("dim_city", "name", "max_length", "length(name) > 100", "cities"),
+    _rule("dim_city", "country", "not_null", "country IS NULL", "cities"),
+    _rule("dim_city", "country", "max_length", "length(country) > 100", "cities"),
+    _rule("dim_city", "latitude", "not_null", "latitude IS NULL", "cities"),
+    _rule("dim_city", "latitude", "fits_type", "abs(round(latitude, 6)) >= 1000", "cities"),
+    _rule("dim_city", "longitude", "not_null", "longitude IS NULL", "cities"),
+    _rule("dim_city", "longitude", "fits_type", "abs(round(longitude, 6)) >= 1000", "cities"),
+    _rule("dim_time", "date", "not_null", "date IS NULL", "hours"),
+    _rule("dim_time", "hour", "not_null", "hour IS NULL", "hours"),
+    _rule("dim_time", "hour", "range", "hour NOT BETWEEN 0 AND 23", "hours"),
+    _rule("dim_time", "day_of_week", "not_null", "day_of_week IS NULL", "hours"),
+    _rule("dim_time", "day_of_week", "max_length", "length(day_of_week) > 10", "hours"),
+    _rule("dim_time", "is_weekend", "not_null", "is_weekend IS NULL", "hours"),
+    _rule("dim_time", "month", "not_null", "month IS NULL", "hours"),
+    _rule("dim_time", "month", "range", "month NOT BETWEEN 1 AND 12", "hours"),
+    _rule("dim_time", "year", "not_null", "year IS NULL", "hours"),
+    _rule("fact_aqi", "aqi", "fits_type", "aqi NOT BETWEEN -32768 AND 32767", "latest"),
+] + [_rule("fact_aqi", p, "fits_type", f"abs(round({p}, 4)) >= 1000000", "latest") for p in _POLLUTANT_COLUMNS])

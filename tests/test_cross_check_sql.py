@@ -18,6 +18,11 @@ CASES = [
     ("rows_per_city", clean.rows_per_city, clean.ROWS_PER_CITY_SQL),
     ("city_dimension", star.city_dimension, clean.CITY_DIMENSION_SQL),
     ("time_dimension", star.time_dimension, clean.TIME_DIMENSION_SQL),
+    ("project_facts", star.project_facts, star.PROJECT_FACTS_SQL),
+    ("check_columns", star.check_columns, star.CHECK_COLUMNS_SQL),
+    ("check_unique_keys", reports.check_unique_keys, reports.CHECK_UNIQUE_KEYS_SQL),
+    ("stage_counts", audits.stage_counts, audits.STAGE_COUNTS_SQL),
+    ("union_batches", ingest.union_batches, ingest.UNION_BATCHES_SQL),
     ("star_join", reports.star_join, reports.STAR_JOIN_SQL),
     ("city_overview", reports.city_overview, reports.CITY_OVERVIEW_SQL),
     ("mean_aqi_by_city", reports.mean_aqi_by_city, reports.MEAN_AQI_BY_CITY_SQL),
