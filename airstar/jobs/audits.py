@@ -186,3 +186,46 @@ UNION ALL SELECT 'facts', count(*) FROM latest
 UNION ALL SELECT 'dim_city_rows', count(*) FROM (SELECT DISTINCT ville, pays, latitude, longitude FROM clean)
 UNION ALL SELECT 'dim_time_rows', count(*) FROM (SELECT DISTINCT date, hour FROM latest)
 """
+
+_KNOWN_POLLUTANTS = "['co', 'no', 'no2', 'o3', 'so2', 'pm2_5', 'pm10', 'nh3']"
+
+VALIDATE_RAW_DOCUMENTS_SQL = f"""
+WITH docs AS (
+  SELECT doc_id, path, split_part(path, '/', 2) AS folder, body,
+         CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END AS is_object
+  FROM raw_documents),
+known AS (
+  SELECT d.*, CASE WHEN d.is_object THEN d.body END AS doc FROM docs d
+  WHERE d.folder IN (SELECT slug FROM city_registry)),
+entries AS (
+  SELECT k.doc_id, json_extract(k.doc, '$.list[' || p.position || ']') AS e
+  FROM known k,
+       LATERAL (SELECT unnest(range(coalesce(json_array_length(k.doc, '$.list'), 0)::BIGINT)) AS position) p),
+flags AS (
+  SELECT doc_id,
+         bool_or(coalesce(json_type(e, '$.dt'), 'NULL') = 'NULL') AS no_dt,
+         bool_or(coalesce(json_type(e, '$.components'), 'NULL') = 'NULL') AS no_components,
+         bool_or(coalesce(json_type(e, '$.main.aqi'), 'NULL') = 'NULL') AS no_aqi,
+         bool_or(NOT list_has_all(coalesce(json_keys(e, '$.components'), []), {_KNOWN_POLLUTANTS})) AS missing,
+         bool_or(len(list_filter(coalesce(json_keys(e, '$.components'), []),
+                                 lambda k: NOT list_contains({_KNOWN_POLLUTANTS}, k))) > 0) AS extra
+  FROM entries GROUP BY doc_id),
+classified AS (
+  SELECT k.doc_id, k.path,
+         CASE WHEN NOT k.is_object THEN 'not_json'
+              WHEN f.no_dt THEN 'entry_without_dt'
+              WHEN f.no_components THEN 'entry_without_components'
+              WHEN coalesce(json_type(k.doc, '$.list'), 'NULL') = 'NULL' THEN 'no_list'
+              WHEN json_array_length(k.doc, '$.list') = 0 THEN 'empty_list'
+              WHEN f.no_aqi THEN 'aqi_missing'
+              WHEN f.missing THEN 'missing_pollutant'
+              WHEN f.extra THEN 'extra_key' END AS problem
+  FROM known k LEFT JOIN flags f ON k.doc_id = f.doc_id)
+SELECT doc_id, path, 'unknown_folder' AS problem, 'skip' AS severity FROM docs
+WHERE folder NOT IN (SELECT slug FROM city_registry)
+UNION ALL
+SELECT doc_id, path, problem,
+       CASE WHEN problem IN ('not_json', 'entry_without_dt', 'entry_without_components') THEN 'error'
+            ELSE 'warning' END
+FROM classified WHERE problem IS NOT NULL
+"""

@@ -23,6 +23,7 @@ CASES = [
     ("check_unique_keys", reports.check_unique_keys, reports.CHECK_UNIQUE_KEYS_SQL),
     ("stage_counts", audits.stage_counts, audits.STAGE_COUNTS_SQL),
     ("union_batches", ingest.union_batches, ingest.UNION_BATCHES_SQL),
+    ("validate_raw_documents", audits.validate_raw_documents, audits.VALIDATE_RAW_DOCUMENTS_SQL),
     ("star_join", reports.star_join, reports.STAR_JOIN_SQL),
     ("city_overview", reports.city_overview, reports.CITY_OVERVIEW_SQL),
     ("mean_aqi_by_city", reports.mean_aqi_by_city, reports.MEAN_AQI_BY_CITY_SQL),
