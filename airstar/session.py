@@ -129,3 +129,16 @@ class Scratch:
 
     def __exit__(self, *exc) -> None:
         self.release()
+
+
+def run_together(*actions):
+    """Run independent Spark actions (writes to different tables) as concurrent jobs.
+
+    Each action is a no-argument callable; the scheduler interleaves their
+    tasks, so small jobs do not wait on one another. Errors are re-raised.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+        futures = [pool.submit(a) for a in actions]
+        return [f.result() for f in futures]
