@@ -95,3 +95,27 @@ def test_backfill_calls_every_city_and_window_through_a_transport(spark, scratch
     landed = backfill.landed_documents(spark, root)
     assert {r["slug"] for r in landed.collect()} == {"aubeville", "port_brume"}
     assert landed.select("call_id").distinct().count() == 24
+
+
+def test_hourly_refresh_twice_changes_nothing(spark, tiny, scratch):
+    from airstar.operators import requests as requests_ops
+    from airstar.plans import load as load_plan
+    from airstar.plans import refresh
+    from airstar.sources import tables
+    from airstar.sources.warehouse import Warehouse
+
+    wh = Warehouse(spark, os.path.join(scratch, "wh")).import_star(
+        tables.wh_city(spark, tiny), tables.wh_hour(spark, tiny), tables.wh_fact(spark, tiny))
+    log = tables.api_responses(spark, tiny)
+    args = (spark, tables.raw_documents(spark, tiny), log, tables.city_registry(spark, tiny), wh,
+            os.path.join(scratch, "raw"), os.path.join(scratch, "clean"))
+    first = refresh.hourly_refresh(*args)
+    facts = sorted(load_plan.loaded_facts(wh).collect())
+    landed = sorted(r["call_id"] for r in landing.read_landed(spark, os.path.join(scratch, "raw")).collect())
+    second = refresh.hourly_refresh(*args)
+    assert sorted(load_plan.loaded_facts(wh).collect()) == facts
+    assert sorted(r["call_id"] for r in landing.read_landed(spark, os.path.join(scratch, "raw")).collect()) == landed
+    assert second.load.inserted == {"dim_city": 0, "dim_time": 0, "fact_aqi": 0}
+    accepted = {r["call_id"] for r in requests_ops.split_responses(log).where("accepted").collect()}
+    assert set(landed) == accepted
+    assert first.failures.count() == requests_ops.fetch_failures(log).count()
