@@ -189,3 +189,24 @@ def test_load_matches_a_brute_force_upsert(spark, tiny):
     actual = {(r["name"], r["country"], r["date"], r["hour"]): tuple(r[m] for m in schemas.MEASURES) for r in got}
     assert actual == expected
     assert len({r["id_fact"] for r in got}) == len(got)
+
+
+def test_new_keys_are_the_same_on_every_rerun(spark, tiny):
+    from airstar.jobs import star as star_jobs
+
+    first = sorted(tuple(r) for r in star_jobs.assign_keys(spark, tiny).collect())
+    second = sorted(tuple(r) for r in star_jobs.assign_keys(spark, tiny).collect())
+    assert first == second
+    stored = {r["id_city"] for r in tables.wh_city(spark, tiny).collect()}
+    new_city_ids = [r[2] for r in first if r[0] == "city" and r[3]]
+    assert new_city_ids and not stored & set(new_city_ids)
+    assert len({(r[0], r[2]) for r in first}) == len(first)
+
+
+def test_rebuilt_star_holds_exactly_the_projected_hourly_facts(spark, tiny):
+    from airstar.jobs import star as star_jobs
+    from tests.compare import assert_same_rows, duckdb_rows
+
+    cols, want = duckdb_rows(tiny, star_jobs.PROJECT_FACTS_SQL)
+    got = star_jobs.rebuild_star(spark, tiny).select(*cols).collect()
+    assert_same_rows(got, want, "rebuild_star")
