@@ -191,3 +191,12 @@ SELECT date, hour, dayname(date) AS day_of_week, isodow(date) >= 6 AS is_weekend
        month(date)::SMALLINT AS month, year(date)::SMALLINT AS year
 FROM hours
 """
+
+EXPLODE_ENTRIES_SQL = f"""
+WITH readings AS ({READINGS_SQL.replace("json_keys(entry, '$.components') AS component_keys",
+                                        "CAST(json_extract(entry, '$.components') AS MAP(VARCHAR, DOUBLE))"
+                                        " AS components")})
+SELECT doc_id, position, dt, aqi, components FROM readings
+"""
+
+READ_CLEAN_CSV_SQL = SORT_CLEAN_SQL

@@ -245,3 +245,22 @@ hours AS ({_TIME_SQL})
     _rule("dim_time", "year", "not_null", "year IS NULL", "hours"),
     _rule("fact_aqi", "aqi", "fits_type", "aqi NOT BETWEEN -32768 AND 32767", "latest"),
 ] + [_rule("fact_aqi", p, "fits_type", f"abs(round({p}, 4)) >= 1000000", "latest") for p in _POLLUTANT_COLUMNS])
+
+MEAN_AQI_AFTER_LOAD_SQL = f"""
+WITH stored AS (
+  SELECT c.name, c.country, t.date, t.hour, f.aqi
+  FROM wh_fact f JOIN wh_city c ON f.id_city = c.id_city JOIN wh_hour t ON f.id_time = t.id_time),
+latest AS ({PROJECT_FACTS_SQL}),
+loaded AS (
+  SELECT name, aqi FROM latest
+  UNION ALL
+  SELECT s.name, s.aqi FROM stored s
+  WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.name = s.name AND l.country = s.country
+                                             AND l.date = s.date AND l.hour = s.hour))
+SELECT name AS ville,
+       CASE WHEN count(aqi) = 0 THEN NULL ELSE
+         (((2 * (sum(aqi::DECIMAL(18,4)) * 10000)::HUGEINT + 100 * count(aqi)) // (200 * count(aqi)))::DECIMAL(38,0)
+          / 100)::DECIMAL(10,2) END AS aqi_moyen
+FROM loaded GROUP BY name
+ORDER BY aqi_moyen DESC NULLS FIRST, ville
+"""

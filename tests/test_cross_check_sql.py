@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import pytest
 
-from airstar.jobs import audits, clean, ingest, reports, star
+from airstar.jobs import audits, clean, ingest, reports, star, streams
 from tests.compare import assert_ordered, assert_same_rows, duckdb_rows
 
 CASES = [
     ("scan_raw", clean.scan_raw, clean.SCAN_RAW_SQL),
+    ("explode_entries", clean.explode_entries, clean.EXPLODE_ENTRIES_SQL),
+    ("read_clean_csv", star.read_clean_csv, clean.READ_CLEAN_CSV_SQL),
+    ("mean_aqi_after_load", star.mean_aqi_after_load, star.MEAN_AQI_AFTER_LOAD_SQL),
+    ("stream_readings", streams.stream_readings, streams.STREAM_READINGS_SQL),
+    ("stream_land_responses", streams.stream_land_responses, streams.STREAM_LAND_RESPONSES_SQL),
     ("flatten_readings", clean.flatten_readings, clean.FLATTEN_READINGS_SQL),
     ("enrich_city", clean.enrich_city, clean.ENRICH_CITY_SQL),
     ("unknown_cities", clean.unknown_cities, clean.UNKNOWN_CITIES_SQL),
