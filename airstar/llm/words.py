@@ -159,3 +159,8 @@ def slices(batch: pa.RecordBatch, column: str = "text", limit: int = 4 << 20):
         end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + limit, side="right")) - 1)
         yield batch.slice(at, end - at)
         at = end
+
+
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first n powers of an odd hash base and of its inverse, both modulo 2**64."""
+    return _POWERS.of(n)
