@@ -87,8 +87,13 @@ def _cut(data: np.ndarray, offsets: np.ndarray, at: int) -> int:
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The 64-bit hash of every word in order, and the number of words of each text."""
+    return hashed_words(texts)[:2]
+
+
+def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """As ``word_hashes``, and each word's last two bytes as one number (0 stands before a single byte)."""
     data, offsets = text_buffer(texts)
-    hashes, owners, at = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], 0
+    hashes, owners, endings, at = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0
     while at < len(data):
         end = _cut(data, offsets, at + BLOCK_BYTES) if at + BLOCK_BYTES < len(data) else len(data)
         block = data[at:end]
@@ -106,9 +111,11 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         start, stop = np.flatnonzero(begins), np.flatnonzero(ends) + 1
         hashes.append(mix((sums[stop] - sums[start]) * down[start]))
         owners.append(np.searchsorted(offsets, start + at, side="right") - 1)
+        endings.append(_LOWER[block[stop - 1]] + 256 * np.where(stop - start > 1, _LOWER[block[stop - 2]], 0))
         at = end
     owner = np.concatenate(owners)
-    return np.concatenate(hashes), np.bincount(owner, minlength=len(offsets) - 1).astype(np.int64)
+    return (np.concatenate(hashes), np.bincount(owner, minlength=len(offsets) - 1).astype(np.int64),
+            np.concatenate(endings))
 
 
 def shingle_hashes(words: np.ndarray, counts: np.ndarray, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
