@@ -235,7 +235,10 @@ def near_duplicate_groups(docs: DataFrame, scratch: Scratch, percent: int = 85)
               .dropDuplicates(["doc_id", "digest"]))
     keys = scratch.put(firsts.select("doc_id", "registers").mapInArrow(_key_batches, "doc_id long, key long"), "keys")
     shared = keys.groupBy("key").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).where("b < last")
-    edges = keys.join(shared.select("key", "b"), "key").select(F.col("doc_id").alias("a"), "b").where("a != b").distinct()
+    # A set has 36 hubs at most. It and they all link to the least of them, which is fewer links than hubs.
+    hubs = keys.join(shared.select("key", "b"), "key").groupBy("doc_id").agg(F.collect_set("b").alias("hubs"))
+    edges = hubs.select(F.explode(F.array_union("hubs", F.array("doc_id"))).alias("a"), F.array_min("hubs").alias("b")
+                        ).where("a != b").distinct()
     families = connected_components(edges, scratch)
 
     members = firsts.select("doc_id", "digest", "n_shingles", "registers").join(
