@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from airstar.llm import words
 from airstar.llm.sampling import sample_rows
+from airstar.llm.sequences import row_order
 from airstar.session import Scratch
 
 STATES = 8
@@ -34,21 +35,6 @@ SLICE_BYTES = 8 << 20
 PRIOR = 0.1
 
 
-def _row_order(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Lay sequences side by side, longest first: all first symbols, then all second ones, and so on.
-
-    Returns each symbol's row, the first row and the number of sequences of each step,
-    and the order of the sequences.
-    """
-    order = np.argsort(-lengths, kind="stable")
-    rank = np.empty(len(lengths), np.int64)
-    rank[order] = np.arange(len(lengths))
-    active = np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)), side="left")
-    first = np.cumsum(active) - active
-    step = np.arange(int(lengths.sum())) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    return first[step] + np.repeat(rank, lengths), first, active, order
-
-
 class Model:
     """Start, transition and emission probabilities; symbols are words, word classes and the end."""
 
@@ -65,7 +51,7 @@ class Model:
 
     def forward(self, symbols: np.ndarray, lengths: np.ndarray):
         """Each sequence's natural log-likelihood, and what the backward pass needs."""
-        row, first, active, order = _row_order(lengths)
+        row, first, active, order = row_order(lengths)
         by_row = np.empty(len(symbols), np.int64)
         by_row[row] = symbols
         emitted = self.emit[by_row]

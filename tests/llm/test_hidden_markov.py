@@ -68,6 +68,6 @@ def test_empty_table(spark):
 
 @pytest.mark.parametrize("lengths", [[3], [1, 1, 1], [2, 9, 4]])
 def test_rows_are_laid_out_by_step(lengths):
-    row, first, active, _ = hm._row_order(np.array(lengths))
+    row, first, active, _ = hm.row_order(np.array(lengths))
     assert sorted(row.tolist()) == list(range(sum(lengths)))
     assert active.sum() == sum(lengths) and first[0] == 0
