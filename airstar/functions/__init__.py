@@ -1,23 +0,0 @@
-"""Column expressions used inside the operators."""
-
-from airstar.functions.columns import (
-    doc_name_of,
-    doc_time,
-    epoch_hour,
-    exact_mean,
-    folder_of,
-    hour_start,
-    is_weekend,
-    name_time,
-    slug_of,
-    timestamp_of_hour,
-    utc_date,
-    utc_hour,
-    weekday_name,
-)
-
-__all__ = [
-    "doc_name_of", "doc_time", "epoch_hour", "exact_mean", "folder_of", "hour_start",
-    "is_weekend", "name_time", "slug_of", "timestamp_of_hour", "utc_date", "utc_hour",
-    "weekday_name",
-]

@@ -8,13 +8,13 @@ from airstar.operators import audits as au
 from airstar.operators import checks as ck
 from airstar.operators import readings as rd
 from airstar.plans import clean as clean_plan
-from airstar.session import prepare, spread_small_scan, work_dir
+from airstar.session import Scratch, prepare, work_dir
 from airstar.sources import tables
 
 
 def _docs(spark: SparkSession, folder: str):
     prepare(spark)
-    return rd.documents(spread_small_scan(tables.raw_documents(spark, folder))), tables.city_registry(spark, folder)
+    return rd.documents(tables.raw_documents(spark, folder)), tables.city_registry(spark, folder)
 
 
 def _parsed_known(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,7 +70,7 @@ def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
     docs, registry = _docs(spark, folder)
     files = docs.count()
     unknown = rd.unknown_documents(docs, registry).count()
-    run = clean_plan.build_clean(docs, registry)
+    run = clean_plan.build_clean(docs, registry, Scratch(spark, "stage-counts"))
     counts = {
         "files": files,
         "unknown_files": unknown,

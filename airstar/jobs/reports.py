@@ -30,6 +30,16 @@ def city_overview(spark: SparkSession, folder: str) -> DataFrame:
     return rp.city_overview(_star(spark, folder))
 
 
+def pollution_episodes(spark: SparkSession, folder: str, min_aqi: int = 4) -> DataFrame:
+    """Each city's episodes of poor air, with their length and worst values."""
+    return rp.pollution_episodes(_star(spark, folder), min_aqi)
+
+
+def pollutant_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """The correlation of each pollutant with the air-quality index, by city."""
+    return rp.pollutant_drivers(_star(spark, folder))
+
+
 def mean_aqi_by_city(spark: SparkSession, folder: str) -> DataFrame:
     return rp.mean_aqi_by_city(_star(spark, folder))
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airstar import schemas
+from airstar.functions import columns as fc
 from airstar.operators import checks as ck
 from airstar.operators import dedup as dd
 from airstar.operators import dimensions as dims
@@ -14,7 +15,7 @@ from airstar.operators import reports as rp
 from airstar.operators import readings as rd
 from airstar.plans import clean as clean_plan
 from airstar.plans import load as load_plan
-from airstar.session import prepare, spread_small_scan, work_dir
+from airstar.session import Scratch, prepare, work_dir
 from airstar.sources import csv as csv_io
 from airstar.sources import tables
 from airstar.sources.warehouse import Warehouse
@@ -22,7 +23,7 @@ from airstar.sources.warehouse import Warehouse
 
 def _docs(spark: SparkSession, folder: str):
     prepare(spark)
-    return rd.documents(spread_small_scan(tables.raw_documents(spark, folder))), tables.city_registry(spark, folder)
+    return rd.documents(tables.raw_documents(spark, folder)), tables.city_registry(spark, folder)
 
 
 def _clean(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,29 +39,36 @@ def build_clean(spark: SparkSession, folder: str) -> DataFrame:
     in city and time order.
     """
     docs, registry = _docs(spark, folder)
-    out = work_dir(spark, "clean")
-    run = clean_plan.build_clean(docs, registry, csv_path=f"{out}/aqi_clean")
+    run = clean_plan.build_clean(docs, registry, Scratch(spark, "clean"), csv_path=f"{work_dir(spark, 'clean')}/aqi_clean")
     return dd.sort_clean(run.published())
 
 
+def clean_run_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Files, entries, rows before and after deduplication, and rows per city of one clean run."""
+    docs, registry = _docs(spark, folder)
+    files = docs.count()
+    with Scratch(spark, "clean-report") as scratch:
+        run = clean_plan.build_clean(docs, registry, scratch, csv_path=f"{work_dir(spark, 'clean')}/aqi_clean")
+        return run.report(files)
+
+
 def write_clean_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Write the clean table as CSV and return the rows read back from the files."""
-    docs, registry = _docs(spark, folder)
-    path = f"{work_dir(spark, 'clean-csv')}/aqi_clean"
-    run = clean_plan.build_clean(docs, registry, csv_path=path)
-    if not run.wrote_csv:
-        return run.published().limit(0)
-    return csv_io.read_clean_csv(spark, path, extra_columns=True)
+    return _clean_csv(spark, folder, extra_columns=True)
 
 
 def read_clean_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Read the clean CSV back: fourteen typed columns, extras dropped."""
+    return _clean_csv(spark, folder, extra_columns=False)
+
+
+def _clean_csv(spark: SparkSession, folder: str, extra_columns: bool) -> DataFrame:
     docs, registry = _docs(spark, folder)
     path = f"{work_dir(spark, 'clean-csv')}/aqi_clean"
-    run = clean_plan.build_clean(docs, registry, csv_path=path)
-    if not run.wrote_csv:
-        return run.published().select(*schemas.CLEAN_COLUMNS).limit(0)
-    return csv_io.read_clean_csv(spark, path)
+    with Scratch(spark, "clean-csv") as scratch:
+        if clean_plan.build_clean(docs, registry, scratch, csv_path=path).wrote_csv:
+            return csv_io.read_clean_csv(spark, path, extra_columns)
+    return spark.createDataFrame([], schemas.CLEAN)
 
 
 def city_dimension(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,56 +86,59 @@ def project_facts(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Rule violations among the rows a load would write."""
-    clean = clean_plan.build_clean(*_docs(spark, folder)).clean
+    clean = clean_plan.build_clean(*_docs(spark, folder), Scratch(spark, "check-columns")).clean
     return ck.check_columns(dims.city_candidates(clean), dims.time_dimension(clean),
                             dd.latest_per_hour(clean))
 
 
-def _merged_dims(spark: SparkSession, folder: str, clean: DataFrame):
-    cities = dims.city_dimension(clean)
-    stored_cities = tables.wh_city(spark, folder)
-    conflicts = dims.name_conflicts(stored_cities, cities).limit(20).collect()
-    if conflicts:
-        raise load_plan.LoadRefused(
-            "city names mapped to more than one country: " + ", ".join(r["name"] for r in conflicts))
-    dim_city = dims.merge_dim_city(stored_cities, cities)
-    dim_time = dims.merge_dim_time(tables.wh_hour(spark, folder), dims.time_dimension(clean))
-    return dim_city, dim_time
+def _city_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """The distinct cities and hours of the clean rows, written once: bodies are parsed a single time."""
+    hours = rd.readings(*_docs(spark, folder)).select(
+        "ville", "pays", "latitude", "longitude", fc.hour_start("date_heure").alias("date_heure")).distinct()
+    return Scratch(spark, "city-hours").put(hours, "distinct")
+
+
+def _merged_cities(spark: SparkSession, folder: str, clean: DataFrame) -> DataFrame:
+    """dim_city with the clean rows' cities; refused if a name would map to more than one country."""
+    cities, stored = dims.city_dimension(clean), tables.wh_city(spark, folder)
+    conflicts = dims.name_conflicts(stored, cities).select(
+        F.concat(F.lit("city name mapped to more than one country: "), F.col("name")).alias("reason"))
+    if not conflicts.isEmpty():
+        raise load_plan.LoadRefused(conflicts)
+    return dims.merge_dim_city(stored, cities)
 
 
 def assign_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Merged dimension keys: stored ids kept, new rows numbered after them."""
-    clean = _clean(spark, folder)
-    return dims.assign_keys(tables.wh_city(spark, folder), dims.city_dimension(clean),
-                            tables.wh_hour(spark, folder), dims.time_dimension(clean))
+    hours = _city_hours(spark, folder)
+    return dims.assign_keys(tables.wh_city(spark, folder), dims.city_dimension(hours),
+                            tables.wh_hour(spark, folder), dims.time_dimension(hours))
 
 
 def merge_dim_city(spark: SparkSession, folder: str) -> DataFrame:
     """dim_city after inserting unseen cities, written and read back."""
-    clean = clean_plan.build_clean(*_docs(spark, folder)).clean
-    dim_city, _ = _merged_dims(spark, folder, clean)
     path = f"{work_dir(spark, 'dim-city')}/dim_city"
-    dim_city.write.mode("overwrite").parquet(path)
+    _merged_cities(spark, folder, _city_hours(spark, folder)).write.mode("overwrite").parquet(path)
     return spark.read.schema(schemas.DIM_CITY).parquet(path)
 
 
 def merge_dim_time(spark: SparkSession, folder: str) -> DataFrame:
     """dim_time after inserting unseen hours, written and read back."""
-    clean = clean_plan.build_clean(*_docs(spark, folder)).clean
-    dim_time = dims.merge_dim_time(tables.wh_hour(spark, folder), dims.time_dimension(clean))
     path = f"{work_dir(spark, 'dim-time')}/dim_time"
-    dim_time.write.mode("overwrite").parquet(path)
+    dims.merge_dim_time(tables.wh_hour(spark, folder), dims.time_dimension(_city_hours(spark, folder))
+                        ).write.mode("overwrite").parquet(path)
     return spark.read.schema(schemas.DIM_TIME).parquet(path)
 
 
 def resolve_city_key(spark: SparkSession, folder: str) -> DataFrame:
-    clean = clean_plan.build_clean(*_docs(spark, folder)).clean
-    dim_city, _ = _merged_dims(spark, folder, clean)
-    return fx.resolve_city_key(clean, dim_city).select("ville", "pays", "date_heure", "id_city")
+    """The clean rows' cities with the ids that they have in the merged dim_city."""
+    clean = clean_plan.build_clean(*_docs(spark, folder), Scratch(spark, "city-keys")).clean
+    return fx.resolve_city_key(clean, _merged_cities(spark, folder, clean)).select("ville", "pays", "date_heure", "id_city")
 
 
 def resolve_time_key(spark: SparkSession, folder: str) -> DataFrame:
-    clean = clean_plan.build_clean(*_docs(spark, folder)).clean
+    """The clean rows' hours with the ids that they have in the merged dim_time."""
+    clean = clean_plan.build_clean(*_docs(spark, folder), Scratch(spark, "time-keys")).clean
     dim_time = dims.merge_dim_time(tables.wh_hour(spark, folder), dims.time_dimension(clean))
     return fx.resolve_time_key(clean, dim_time).select("ville", "date_heure", "date", "hour", "id_time")
 
@@ -139,16 +150,16 @@ def upsert_facts(spark: SparkSession, folder: str) -> DataFrame:
     upserted into it; only the months holding candidates are rewritten.
     """
     wh = _existing_warehouse(spark, folder)
-    run = clean_plan.build_clean(*_docs(spark, folder))
-    report = load_plan.load_warehouse(run.clean, wh)
-    facts = load_plan.loaded_facts(wh)
-    if report.touched is None:
-        return facts.select("id_fact", "name", "country", "date", "hour",
-                            F.lit("kept").alias("change"), *schemas.MEASURES)
-    change = report.touched.select("id_fact", "change")
-    return facts.join(change, "id_fact", "left").select(
-        "id_fact", "name", "country", "date", "hour",
-        F.coalesce(F.col("change"), F.lit("kept")).alias("change"), *schemas.MEASURES)
+    scratch = Scratch(spark, "upsert")  # the result reads the rewritten months in it
+    run = clean_plan.build_clean(*_docs(spark, folder), scratch)
+    changed = load_plan.load_warehouse(run.clean, wh, scratch=scratch).touched
+    facts = wh.stored_facts().withColumn("change", F.lit("kept"))
+    if changed is not None:
+        months = [r[0] for r in changed.select(schemas.FACT_PARTITION).distinct().collect()]
+        month = F.col(schemas.FACT_PARTITION)
+        facts = facts.where(month.isNull() | ~month.isin(months)).unionByName(changed)
+    keys = fx.facts_with_keys(wh.dim_city(), wh.dim_time(), facts, "change")
+    return keys.select("id_fact", "name", "country", "date", "hour", "change", *schemas.MEASURES)
 
 
 def _existing_warehouse(spark: SparkSession, folder: str) -> Warehouse:
@@ -157,29 +168,51 @@ def _existing_warehouse(spark: SparkSession, folder: str) -> Warehouse:
                           tables.wh_fact(spark, folder))
 
 
-def load_into(spark: SparkSession, folder: str, wh: Warehouse) -> Warehouse:
-    run = clean_plan.build_clean(*_docs(spark, folder))
-    load_plan.load_warehouse(run.clean, wh)
-    return wh
+def load_into(spark: SparkSession, folder: str, wh: Warehouse) -> load_plan.LoadReport:
+    """Clean every landed document and load it into ``wh``; only counts are left of the run's own tables."""
+    with Scratch(spark, "load") as scratch:
+        run = clean_plan.build_clean(*_docs(spark, folder), scratch)
+        return load_plan.load_warehouse(run.clean, wh, scratch=scratch)
+
+
+def fact_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Load into the existing star and keep the stored measures that the load overwrites with another value."""
+    wh = _existing_warehouse(spark, folder)
+    with Scratch(spark, "revisions") as scratch:
+        run = clean_plan.build_clean(*_docs(spark, folder), scratch)
+        changed = load_plan.load_warehouse(run.clean, wh, scratch=scratch).touched
+        if changed is None:
+            changed = wh.stored_facts().limit(0).withColumn("change", F.lit("kept"))
+        fx.revisions(tables.wh_fact(spark, folder), changed).write.mode("append").parquet(wh.path("fact_revisions"))
+    kept = spark.read.parquet(wh.path("fact_revisions"))
+    return kept.join(wh.dim_city(), "id_city").join(wh.dim_time(), "id_time").select(
+        "id_fact", "name", "country", "date", "hour", "measure", "old_value", "new_value")
+
+
+def load_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows offered to, inserted into and updated in each star table by one load into the existing star."""
+    return load_plan.report_rows(spark, load_into(spark, folder, _existing_warehouse(spark, folder)))
 
 
 def load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Load every landed document into a copy of the existing star; return its facts."""
-    wh = load_into(spark, folder, _existing_warehouse(spark, folder))
+    wh = _existing_warehouse(spark, folder)
+    load_into(spark, folder, wh)
     return load_plan.loaded_facts(wh)
 
 
 def rebuild_star(spark: SparkSession, folder: str) -> DataFrame:
     """Recreate the star empty and load every clean row into it; return its facts."""
     wh = Warehouse(spark, f"{work_dir(spark, 'star')}/warehouse")
-    run = clean_plan.build_clean(*_docs(spark, folder))
-    load_plan.rebuild_star(run.clean, wh)
+    with Scratch(spark, "rebuild") as scratch:
+        load_plan.rebuild_star(clean_plan.build_clean(*_docs(spark, folder), scratch).clean, wh, scratch)
     return load_plan.loaded_facts(wh)
 
 
 def mean_aqi_after_load(spark: SparkSession, folder: str) -> DataFrame:
     """Clean, load into the existing star and report mean AQI per city, in one run."""
-    wh = load_into(spark, folder, _existing_warehouse(spark, folder))
+    wh = _existing_warehouse(spark, folder)
+    load_into(spark, folder, wh)
     return rp.mean_aqi_by_city(fx.star_join(wh.dim_city(), wh.dim_time(), wh.fact_aqi()))
 
 
@@ -191,9 +224,10 @@ def hourly_refresh(spark: SparkSession, folder: str) -> DataFrame:
     out = work_dir(spark, "refresh")
     wh = Warehouse(spark, f"{out}/warehouse").import_star(
         tables.wh_city(spark, folder), tables.wh_hour(spark, folder), tables.wh_fact(spark, folder))
-    refresh.hourly_refresh(
-        spark, spread_small_scan(tables.raw_documents(spark, folder)), tables.api_responses(spark, folder),
-        tables.city_registry(spark, folder), wh, f"{out}/raw", f"{out}/aqi_clean")
+    with Scratch(spark, "refresh") as scratch:
+        refresh.hourly_refresh(
+            spark, tables.raw_documents(spark, folder), tables.api_responses(spark, folder),
+            tables.city_registry(spark, folder), wh, f"{out}/raw", f"{out}/aqi_clean", scratch)
     return load_plan.loaded_facts(wh)
 
 

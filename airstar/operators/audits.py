@@ -69,19 +69,12 @@ def reading_conflicts(readings: DataFrame) -> DataFrame:
 
 
 def duplicate_documents(docs: DataFrame) -> DataFrame:
-    """Documents landed more than once with byte-identical bodies in one folder.
+    """Documents landed more than once with identical bodies in one folder.
 
-    Bodies are first grouped by a 64-bit hash and their length, so only
-    small rows move; only documents whose hash group holds two or more are
-    then grouped by their exact text, which settles any hash collision.
+    Bodies are compared by their SHA-256 digest and length, so they never move.
     """
-    keyed = docs.select("doc_id", "folder", "body",
-                        F.xxhash64("body").alias("h"), F.length("body").alias("body_length"))
-    candidates = (keyed.groupBy("folder", "h", "body_length").agg(F.count(F.lit(1)).alias("n"))
-                  .where(F.col("n") >= 2).drop("n"))
-    exact = keyed.join(candidates, ["folder", "h", "body_length"], "left_semi")
     return (
-        exact.groupBy("folder", "h", "body_length", "body").agg(
+        docs.groupBy("folder", F.sha2("body", 256).alias("digest"), F.length("body").alias("body_length")).agg(
             F.count(F.lit(1)).alias("n_docs"),
             F.min("doc_id").alias("first_doc_id"),
             F.max("doc_id").alias("last_doc_id"),
@@ -106,18 +99,14 @@ def same_second_names(docs: DataFrame) -> DataFrame:
 def late_readings(readings: DataFrame) -> DataFrame:
     """Readings that landed after a newer reading of the same city and UTC hour.
 
-    Landing order is doc_id order. Readings are first reduced to the newest
-    timestamp per city, hour and document; a running maximum over earlier
-    documents then gives, for each document, the newest reading landed
-    before it in that hour.
+    Landing order is doc_id order: each reading is compared with the newest one of its
+    city and hour in earlier documents.
     """
-    with_hour = readings.withColumn("hour_start", fc.hour_start("date_heure"))
-    per_doc = with_hour.groupBy("ville", "hour_start", "doc_id").agg(F.max("date_heure").alias("m"))
-    w = (Window.partitionBy("ville", "hour_start").orderBy("doc_id")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    earlier = per_doc.select("ville", "hour_start", "doc_id", F.max("m").over(w).alias("newer_date_heure"))
+    earlier = (Window.partitionBy("ville", "hour_start").orderBy("doc_id")
+               .rangeBetween(Window.unboundedPreceding, -1))
     return (
-        with_hour.join(earlier, ["ville", "hour_start", "doc_id"])
+        readings.select("doc_id", "position", "ville", "date_heure", fc.hour_start("date_heure").alias("hour_start"))
+        .withColumn("newer_date_heure", F.max("date_heure").over(earlier))
         .where(F.col("newer_date_heure") > F.col("date_heure"))
         .select("doc_id", "position", "ville", "date_heure", "newer_date_heure")
     )

@@ -53,12 +53,6 @@ def rows_per_city(clean: DataFrame) -> DataFrame:
     return clean.groupBy("ville").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
-def clean_columns(clean: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:
-    """The fourteen published columns, then one double column per extra component key."""
-    extras = [F.try_element_at(F.col("components"), F.lit(k)).alias(k) for k in (extra_keys or [])]
-    return clean.select(*schemas.CLEAN_COLUMNS, *extras)
-
-
 def extra_component_names(readings: DataFrame) -> DataFrame:
     """Distinct component keys beyond the eight known pollutants."""
     return (

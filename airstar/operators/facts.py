@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from airstar import schemas
 from airstar.functions import columns as fc
-from airstar.operators.keys import number_rows
-from airstar.session import bounded_broadcast
 
 FACT_KEYS = ["id_time", "id_city"]
 SOURCE_COLUMNS = [f.name for f in schemas.FACT_SOURCE.fields]
@@ -25,14 +23,14 @@ def fact_month(date) -> F.Column:
 
 def resolve_city_key(clean: DataFrame, dim_city: DataFrame) -> DataFrame:
     """Attach ``id_city`` by exact name and country, never by name alone."""
-    cities = bounded_broadcast(dim_city.select("id_city", F.col("name").alias("ville"),
-                                               F.col("country").alias("pays")))
+    cities = dim_city.select("id_city", F.col("name").alias("ville"),
+                                               F.col("country").alias("pays"))
     return clean.join(cities, ["ville", "pays"], "inner")
 
 
 def resolve_time_key(clean: DataFrame, dim_time: DataFrame) -> DataFrame:
     """Attach ``id_time`` by the UTC date and hour of ``date_heure``."""
-    hours = bounded_broadcast(dim_time.select("id_time", "date", F.col("hour").cast("short").alias("hour")))
+    hours = dim_time.select("id_time", "date", F.col("hour").cast("short").alias("hour"))
     keyed = clean.withColumn("date", fc.utc_date("date_heure")).withColumn(
         "hour", fc.utc_hour("date_heure").cast("short"))
     return keyed.join(hours, ["date", "hour"], "inner")
@@ -78,8 +76,8 @@ def project_facts(latest: DataFrame) -> DataFrame:
 
 def fact_candidates(projected: DataFrame, dim_city: DataFrame, dim_time: DataFrame) -> DataFrame:
     """Projected facts keyed through the (merged) dimensions, with their month partition."""
-    cities = bounded_broadcast(dim_city.select("id_city", "name", "country"))
-    hours = bounded_broadcast(dim_time.select("id_time", "date", F.col("hour").cast("short").alias("hour")))
+    cities = dim_city.select("id_city", "name", "country")
+    hours = dim_time.select("id_time", "date", F.col("hour").cast("short").alias("hour"))
     return (
         projected.join(cities, ["name", "country"], "inner")
         .join(hours, ["date", "hour"], "inner")
@@ -91,12 +89,19 @@ def _source_order(prefix: str) -> F.Column:
     return F.struct(*[F.col(f"{prefix}.{c}") for c in SOURCE_COLUMNS])
 
 
-def upsert_facts(stored: DataFrame, candidates: DataFrame, after_id,
-                 newest_wins: bool = False) -> DataFrame:
+def new_fact_id(id_time="id_time", id_city="id_city") -> F.Column:
+    """The id of a newly inserted fact, computed from its key: no numbering pass, and the same on every rerun.
+
+    Ids of facts from an earlier warehouse are below 2**32 (``Warehouse.import_star``
+    checks it), so they never equal one of these.
+    """
+    return F.shiftleft(F.col(id_time).cast("long"), 32) + F.col(id_city)
+
+
+def upsert_facts(stored: DataFrame, candidates: DataFrame, newest_wins: bool = False) -> DataFrame:
     """Stored facts merged with candidates, one row per ``(id_time, id_city)``.
 
-    A candidate with no stored fact is inserted with a fresh id after
-    ``after_id``. A candidate with a stored fact replaces all nine measures,
+    A candidate with no stored fact is inserted under ``new_fact_id``. A candidate with a stored fact replaces all nine measures,
     NULLs included, and keeps the stored id. A stored fact without candidate
     is kept. With ``newest_wins`` a stored fact whose source reading is newer
     than the candidate's (by timestamp, then arrival order) is kept instead;
@@ -117,21 +122,33 @@ def upsert_facts(stored: DataFrame, candidates: DataFrame, after_id,
     take_c = has_c & ~stored_wins
     change = (F.when(~has_c, F.lit("kept")).when(~has_s, F.lit("inserted"))
               .when(stored_wins, F.lit("kept")).otherwise(F.lit("updated")))
-    merged = both.select(
-        F.col("s.id_fact").alias("id_fact"),
+    return both.select(
+        F.coalesce(F.col("s.id_fact"), new_fact_id()).alias("id_fact"),
         *FACT_KEYS,
         *[F.when(take_c, F.col(f"c.{m}")).otherwise(F.col(f"s.{m}")).alias(m) for m in keep],
         F.coalesce(F.col("c.fact_month"), F.col("s.fact_month")).alias(schemas.FACT_PARTITION),
         change.alias("change"),
     )
-    return number_rows(merged, FACT_KEYS, "id_fact", after_id, only=F.col("id_fact").isNull())
+
+
+def revisions(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Measures of stored facts that a load overwrote with another value: (id_fact, measure, old_value, new_value).
+
+    ``after`` are rewritten facts with their ``change``; a NULL that gets a value, or the reverse, is a change.
+    """
+    changes = [F.struct(F.lit(m).alias("measure"), F.col(f"b.{m}").cast(schemas.POLLUTANT_DECIMAL).alias("old_value"),
+                        F.col(f"a.{m}").cast(schemas.POLLUTANT_DECIMAL).alias("new_value")) for m in schemas.MEASURES]
+    updated = after.where("change = 'updated'").alias("a")
+    return (updated.join(before.alias("b"), F.col("a.id_fact") == F.col("b.id_fact"))
+            .select(F.col("a.id_fact"), F.col("a.id_city"), F.col("a.id_time"), F.explode(F.array(*changes)).alias("c"))
+            .select("id_fact", "id_city", "id_time", "c.*").where(~F.col("old_value").eqNullSafe(F.col("new_value"))))
 
 
 def star_join(dim_city: DataFrame, dim_time: DataFrame, fact: DataFrame) -> DataFrame:
     """Each fact with its city and hour; facts lacking either dimension row drop out."""
-    cities = bounded_broadcast(dim_city.select("id_city", "name", "country"))
-    hours = bounded_broadcast(dim_time.select("id_time", "date", "hour", "day_of_week",
-                                              "is_weekend", "month", "year"))
+    cities = dim_city.select("id_city", "name", "country")
+    hours = dim_time.select("id_time", "date", "hour", "day_of_week",
+                                              "is_weekend", "month", "year")
     return (
         fact.join(cities, "id_city", "inner").join(hours, "id_time", "inner")
         .select("id_fact", "name", "country", "date", "hour", "day_of_week", "is_weekend",
@@ -139,14 +156,15 @@ def star_join(dim_city: DataFrame, dim_time: DataFrame, fact: DataFrame) -> Data
     )
 
 
-def facts_with_keys(dim_city: DataFrame, dim_time: DataFrame, fact: DataFrame) -> DataFrame:
+def facts_with_keys(dim_city: DataFrame, dim_time: DataFrame, fact: DataFrame, *more: str) -> DataFrame:
     """Every fact with its city's name and country and its UTC date and hour.
 
-    Left joins, so a fact whose dimension row is missing still appears.
+    Left joins, so a fact whose dimension row is missing still appears. ``more`` names
+    further columns of ``fact`` to keep.
     """
-    cities = bounded_broadcast(dim_city.select("id_city", "name", "country"))
-    hours = bounded_broadcast(dim_time.select("id_time", "date", "hour"))
+    cities = dim_city.select("id_city", "name", "country")
+    hours = dim_time.select("id_time", "date", "hour")
     return (
         fact.join(cities, "id_city", "left").join(hours, "id_time", "left")
-        .select(*schemas.LOADED_FACT_COLUMNS)
+        .select(*schemas.LOADED_FACT_COLUMNS, *more)
     )

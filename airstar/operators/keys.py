@@ -1,6 +1,6 @@
 """Surrogate keys that never change and are the same on every rerun.
 
-New rows of a dimension or of the fact table are numbered after the
+New rows of a dimension are numbered after the
 greatest stored id. The numbering is computed in parallel: rows are spread
 over a fixed number of hash buckets, numbered within each bucket in key
 order, and each bucket is shifted by the sizes of the buckets before it.
@@ -26,24 +26,17 @@ def max_id(df: DataFrame, id_col: str) -> Column:
     return df.select(F.coalesce(F.max(id_col), F.lit(0)).cast("long")).scalar()
 
 
-def number_rows(df: DataFrame, key_cols: list[str], id_col: str, after: int | Column,
-                only: Column | None = None) -> DataFrame:
+def number_rows(df: DataFrame, key_cols: list[str], id_col: str, after: int | Column) -> DataFrame:
     """Give each row of ``df`` (unique on ``key_cols``) an id greater than ``after``.
 
-    Ids are ``after + 1`` up to ``after + n``, each used once. With ``only``,
-    just the rows where it holds are numbered; the others keep the value
-    already in ``id_col``. Either way this is one pass with one shuffle.
+    Ids are ``after + 1`` up to ``after + n``, each used once.
     """
-    need = F.coalesce(only, F.lit(False)) if only is not None else F.lit(True)
     bucket = F.pmod(F.xxhash64(*[F.col(c) for c in key_cols]), F.lit(ID_BUCKETS))
-    ranked = (
-        df.withColumn("_need", need).withColumn("_bucket", bucket)
-        .withColumn("_rank", F.row_number().over(
-            Window.partitionBy("_bucket", "_need").orderBy(*key_cols)))
-    )
+    ranked = df.withColumn("_bucket", bucket).withColumn(
+        "_rank", F.row_number().over(Window.partitionBy("_bucket").orderBy(*key_cols)))
     # One row per non-empty bucket: at most ID_BUCKETS rows, so this window
     # over a single partition and the broadcast below are bounded.
-    sizes = ranked.groupBy("_bucket").agg(F.count_if(F.col("_need")).alias("_n"))
+    sizes = ranked.groupBy("_bucket").agg(F.count("*").alias("_n"))
     offsets = sizes.select(
         "_bucket",
         F.coalesce(
@@ -52,10 +45,8 @@ def number_rows(df: DataFrame, key_cols: list[str], id_col: str, after: int | Co
         ).alias("_offset"),
     )
     base = after if isinstance(after, Column) else F.lit(after).cast("long")
-    fresh = (base + F.col("_offset") + F.col("_rank")).cast("long")
-    value = fresh if only is None else F.when(F.col("_need"), fresh).otherwise(F.col(id_col))
     return (
         ranked.join(F.broadcast(offsets), "_bucket")
-        .withColumn(id_col, value)
-        .drop("_bucket", "_rank", "_offset", "_need")
+        .withColumn(id_col, (base + F.col("_offset") + F.col("_rank")).cast("long"))
+        .drop("_bucket", "_rank", "_offset")
     )

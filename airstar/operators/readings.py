@@ -15,10 +15,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from airstar import schemas
 from airstar.functions import columns as fc
-from airstar.session import bounded_broadcast
 
 DOCUMENT_COLUMNS = ["doc_id", "batch", "path", "folder", "doc_name", "fetched_at", "doc_time", "body"]
 READING_ORDER = ["doc_time", "batch", "doc_id", "position"]
@@ -58,44 +58,49 @@ def landed_documents(landed: DataFrame, batch: int) -> DataFrame:
 
 def known_documents(docs: DataFrame, registry: DataFrame) -> DataFrame:
     """Documents whose folder equals a registry slug, exactly, with the city's registry row."""
-    reg = bounded_broadcast(registry.select("slug", "ville", "pays", "latitude", "longitude"))
+    reg = registry.select("slug", "ville", "pays", "latitude", "longitude")
     return docs.join(reg, docs["folder"] == reg["slug"], "inner").drop(reg["slug"])
 
 
 def unknown_documents(docs: DataFrame, registry: DataFrame) -> DataFrame:
     """Documents whose folder is no registry slug; their bodies are never read."""
-    reg = bounded_broadcast(registry.select("slug"))
+    reg = registry.select("slug")
     return docs.join(reg, docs["folder"] == reg["slug"], "left_anti")
 
 
-def parse_payload(body) -> Column:
-    """The payload struct; invalid JSON leaves its text in ``_corrupt_record``."""
-    return F.from_json(
-        body, schemas.PAYLOAD,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT_COLUMN},
-    )
+def _with_payload(docs: DataFrame) -> DataFrame:
+    """Add ``payload``, which is NULL unless the body is exactly one JSON object.
+
+    The body is parsed as the only element of an array: text behind the object, or a
+    second object, then breaks the array instead of being ignored. Values of an
+    unexpected type are NULL.
+
+    The parse sits behind a generator: filters that test the payload later cannot be
+    pushed below it, so each body is parsed exactly once.
+    """
+    wrapped = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), T.ArrayType(schemas.PAYLOAD),
+                          {"mode": "PERMISSIVE"})
+    parsed = docs.select("*", F.explode_outer(F.array(wrapped)).alias("_objects"))
+    return parsed.select(*docs.columns, F.when(F.size("_objects") == 1, F.get("_objects", F.lit(0))).alias("payload"))
 
 
 def is_parsed(payload) -> Column:
-    """True when the body was a JSON object that matched the payload schema."""
-    p = F.col(payload) if isinstance(payload, str) else payload
-    return p.isNotNull() & p[schemas.CORRUPT_COLUMN].isNull()
+    """True when the body was exactly one JSON object."""
+    return (F.col(payload) if isinstance(payload, str) else payload).isNotNull()
 
 
 def parse_documents(docs: DataFrame, strict: bool = True) -> DataFrame:
     """Add the parsed ``payload``; with ``strict`` a bad document fails the job.
 
-    Bad means: a body that is present but not a JSON object, or an entry
-    without ``dt`` or ``components``; a NULL body gives no readings. The check is folded into the ``entries`` column that
-    every reading comes from, so the optimizer can never prune it away. It
+    Bad means: a body that is present but not exactly one JSON object, a ``list``
+    that is no array, or an entry without ``dt`` or ``components``; a NULL body
+    gives no readings. The check is folded into the ``entries`` column that every
+    reading comes from, so the optimizer can never prune it away. It
     also names the registry's ``ville``, which only known documents carry,
     so no inferred filter can move it below the registry join and run it on
     documents of unknown folders.
     """
-    # The parse sits behind a generator: filters that test the payload later
-    # cannot be pushed below it, so the optimizer never copies the parse
-    # into them and each body is parsed exactly once.
-    parsed = docs.select("*", F.explode_outer(F.array(parse_payload(F.col("body")))).alias("payload"))
+    parsed = _with_payload(docs)
     entries = F.col("payload.list")
     if strict:
         # A NULL body (an accepted call that returned nothing) holds no
@@ -105,6 +110,8 @@ def parse_documents(docs: DataFrame, strict: bool = True) -> DataFrame:
         entries = (
             F.when(known & ~is_parsed("payload"),
                    F.raise_error(F.concat(F.lit("invalid JSON in landed document "), F.col("path"))))
+            .when(known & entries.isNull() & F.get_json_object("body", "$.list").isNotNull(),
+                  F.raise_error(F.concat(F.lit("list is no array in "), F.col("path"))))
             .when(known & F.coalesce(broken_entry, F.lit(False)),
                   F.raise_error(F.concat(F.lit("entry without dt or components in "), F.col("path"))))
             .otherwise(entries)
@@ -115,28 +122,20 @@ def parse_documents(docs: DataFrame, strict: bool = True) -> DataFrame:
 def scan_documents(docs: DataFrame) -> DataFrame:
     """Every document with its folder, name and time, and what its payload holds.
 
-    ``parsed`` tells whether the body is a JSON object. Bodies that do not
-    match the payload schema are checked again as plain JSON (only those,
-    so the common case parses once). ``n_entries`` is 0 for an absent, null
-    or empty list and NULL when the body is not an object; ``lon`` and
-    ``lat`` come from the payload's ``coord``.
+    ``parsed`` tells whether the body is exactly one JSON object. ``n_entries`` is 0
+    for an absent, null or empty list and NULL when the body is not an object; ``lon``
+    and ``lat`` come from the payload's ``coord``.
     """
-    payload = F.col("payload")
-    matched = is_parsed(payload)
-    is_object = F.when(matched, F.lit(True)).otherwise(F.json_object_keys("body").isNotNull())
-    raw_list = F.get_json_object("body", "$.list")
-    n_entries = (F.when(matched, F.coalesce(F.size(payload["list"]), F.lit(0)))
-                 .when(is_object, F.coalesce(F.json_array_length(raw_list), F.lit(0))))
-    n_entries = F.when(n_entries < 0, F.lit(0)).otherwise(n_entries)
+    payload, is_object = F.col("payload"), is_parsed("payload")
 
     def coord(name):
-        fallback = F.get_json_object("body", f"$.coord.{name}").cast("double")
-        return F.when(matched, payload["coord"][name]).when(is_object, fallback)
+        as_text = F.get_json_object("body", f"$.coord.{name}").try_cast("double")
+        return F.when(is_object, F.coalesce(payload["coord"][name], as_text))
 
-    parsed = docs.select("*", F.explode_outer(F.array(parse_payload(F.col("body")))).alias("payload"))
-    return parsed.select(
+    return _with_payload(docs).select(
         "doc_id", F.col("folder").alias("slug"), "doc_name", F.col("doc_time").alias("fetched_at"),
-        is_object.alias("parsed"), n_entries.cast("int").alias("n_entries"),
+        is_object.alias("parsed"),
+        F.when(is_object, F.greatest(F.coalesce(F.size(payload["list"]), F.lit(0)), F.lit(0))).cast("int").alias("n_entries"),
         coord("lon").alias("lon"), coord("lat").alias("lat"),
     )
 
@@ -152,7 +151,7 @@ def explode_entries(parsed: DataFrame) -> DataFrame:
         *keep,
         F.col("position").cast("int").alias("position"),
         F.col("entry.dt").alias("dt"),
-        F.col("entry.main.aqi").alias("aqi"),
+        F.col("entry.main.aqi").cast("int").alias("aqi"),
         F.col("entry.components").alias("components"),
     )
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from airstar import schemas
 from airstar.functions import columns as fc
 
 DEFAULT_POLLUTANTS = ("pm2_5", "pm10", "no2")
@@ -138,3 +139,35 @@ def latest_aqi_per_city(star: DataFrame) -> DataFrame:
     latest = star.groupBy(F.col("name").alias("ville"), F.col("country").alias("pays")).agg(
         F.max(F.struct("date", "hour", "aqi", "pm2_5", "pm10")).alias("f"))
     return latest.select("ville", "pays", "f.date", "f.hour", "f.aqi", "f.pm2_5", "f.pm10")
+
+
+def pollution_episodes(star: DataFrame, min_aqi: int = 4) -> DataFrame:
+    """Runs of consecutive hours in which a city's air-quality index is at least ``min_aqi``."""
+    hour = (F.unix_date("date") * 24 + F.col("hour")).alias("at")
+    poor = (star.groupBy("name", "country", hour).agg(F.max("aqi").alias("aqi"), F.max("pm2_5").alias("pm2_5"))
+            .where(F.col("aqi") >= min_aqi))
+    # Consecutive hours keep the same distance to their rank; a city has one row per hour at most.
+    rank = F.row_number().over(Window.partitionBy("name", "country").orderBy("at"))
+    return poor.withColumn("episode", F.col("at") - rank).groupBy("name", "country", "episode").agg(
+        F.min("at").alias("first"), F.max("at").alias("last"), F.count("*").alias("n_hours"),
+        F.max("aqi").cast("short").alias("max_aqi"), F.max("pm2_5").alias("max_pm2_5")).select(
+        F.col("name").alias("ville"), F.col("country").alias("pays"), F.timestamp_seconds(F.col("first") * 3600).alias("start_hour"),
+        F.timestamp_seconds(F.col("last") * 3600).alias("end_hour"), "n_hours", "max_aqi", "max_pm2_5")
+
+
+def pollutant_drivers(star: DataFrame) -> DataFrame:
+    """How closely each pollutant follows the air-quality index in each city: their Pearson correlation.
+
+    It is NULL where fewer than two facts hold both values, or where either never changes.
+    """
+    measures = []
+    for p in schemas.POLLUTANTS:
+        value = F.when(F.col("aqi").isNotNull(), F.col(p)).cast("double")
+        index = F.when(F.col(p).isNotNull(), F.col("aqi")).cast("double")
+        varies = (F.min(value) < F.max(value)) & (F.min(index) < F.max(index))
+        together = F.try_divide(F.covar_pop(index, value), F.stddev_pop(index) * F.stddev_pop(value))
+        together = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), together))
+        measures.append(F.struct(F.lit(p).alias("pollutant"), F.count(value).alias("n_hours"),
+                                 F.when(varies, together).alias("correlation")).alias(p))
+    return (star.groupBy(F.col("name").alias("ville")).agg(*measures)
+            .select("ville", F.explode(F.array(*schemas.POLLUTANTS)).alias("m")).select("ville", "m.*"))

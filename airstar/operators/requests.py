@@ -65,6 +65,25 @@ def plan_requests(registry: DataFrame, as_of: _dt.datetime, n: int = BACKFILL_WI
     )
 
 
+def plan_gap_backfill(registry: DataFrame, held: DataFrame, as_of: _dt.datetime, n: int = BACKFILL_WINDOWS) -> DataFrame:
+    """The history calls that can fill missing hours, and how many hours each would fill.
+
+    ``held`` has a row (slug, hour) for each UTC hour, in hours since 1970, that a city
+    holds; repeated rows count once. A call covers one of ``n`` 30-day windows that end at
+    ``as_of``, a full hour. Windows without a missing hour are left out.
+    """
+    end, hours = epoch_seconds(as_of) // 3600, WINDOW_DAYS * 24
+    counts = (held.where(F.col("hour").between(end - n * hours, end - 1)).distinct()
+              .groupBy("slug", F.floor((F.col("hour") - (end - n * hours)) / hours).cast("int").alias("window"))
+              .agg(F.count("*").alias("held")))
+    windows = registry.select("slug", "ville", "latitude", "longitude", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("window"))
+    start = (F.lit(end - n * hours) + F.col("window") * hours) * 3600
+    return windows.join(counts, ["slug", "window"], "left").select(
+        "slug", "ville", "latitude", "longitude", start.cast("long").alias("window_start"),
+        (start + WINDOW_SECONDS).cast("long").alias("window_end"),
+        (hours - F.coalesce("held", F.lit(0))).cast("long").alias("missing_hours")).where("missing_hours > 0")
+
+
 def is_history(start, end) -> F.Column:
     """History when both bounds are set and non-zero; a bound of 0 counts as unset."""
     s, e = F.col(start), F.col(end)
@@ -110,6 +129,7 @@ def failure_reason(status) -> F.Column:
     s = F.col(status)
     return (F.when(s == 200, F.lit(None).cast("string"))
             .when(s.isNull(), F.lit("timeout"))
+            .when(s < 0, F.lit("unreachable"))
             .otherwise(F.concat(F.lit("http_"), s.cast("string"))))
 
 
@@ -122,10 +142,6 @@ def split_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def accepted_responses(responses: DataFrame) -> DataFrame:
-    return split_responses(responses).where("accepted")
-
-
 def failed_responses(responses: DataFrame) -> DataFrame:
     return split_responses(responses).where(~F.col("accepted"))
 
@@ -143,7 +159,8 @@ def fetch_failures(responses: DataFrame) -> DataFrame:
 
 def land_documents(responses: DataFrame) -> DataFrame:
     """Accepted calls as documents: slug, name from the UTC call time, body untouched."""
-    ok = distinct_calls(responses).where(F.coalesce(F.col("status") == 200, F.lit(False)))
+    # Copies of a call are equal in every column, so failed ones can go before the shuffle.
+    ok = distinct_calls(responses.where(F.coalesce(F.col("status") == 200, F.lit(False))))
     slug = fc.slug_of("ville")
     return ok.select(
         "call_id",

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from airstar.operators import requests as rq
 from airstar.operators.keys import max_id, number_rows
-from airstar.session import materialize
+from airstar.session import Scratch
 from airstar.sources import api, landing
 
 
@@ -33,10 +33,11 @@ def call_and_land(spark: SparkSession, requests: DataFrame, transport: api.Trans
                   parallel_calls: int = 1) -> CollectRun:
     """Call the API for every request and land each accepted answer."""
     landing.ensure_root(spark, landed_root)
-    responses = materialize(
+    # The answers stay in this folder, as the run's result reads them.
+    responses = Scratch(spark, "calls").put(
         api.fetch_responses(requests, transport, pause_seconds, timeout_seconds, parallel_calls), "responses")
     already = landing.read_landed(spark, landed_root)
-    keyed = number_rows(responses, ["fetched_at", "ville", "latitude", "longitude"], "call_id",
+    keyed = number_rows(responses, ["fetched_at", "ville", "latitude", "longitude", "window_start"], "call_id",
                         max_id(already, "call_id"))
     docs = rq.land_documents(keyed)
     landed = docs.count()

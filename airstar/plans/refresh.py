@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airstar.functions import columns as fc
 from airstar.operators import readings as rd
 from airstar.operators import requests as rq
 from airstar.plans import clean as clean_plan
@@ -38,14 +39,12 @@ def land_new_calls(spark: SparkSession, responses: DataFrame, landed_root: str)
     landing.ensure_root(spark, landed_root)
     with Scratch(spark, "landing") as scratch:
         offered = scratch.put(rq.land_documents(responses), "offered-calls")
-        # Only the folders of this batch's cities are read to find calls
-        # landed before: the slugs are few (cities), so the filter prunes
-        # partitions.
-        slugs = [r["slug"] for r in offered.select("slug").distinct().collect()]
-        if not slugs:
+        # A repeated call has the same call time, so only the batch's dates can hold calls landed before.
+        day = fc.utc_date("fetched_at")
+        first, last = offered.agg(F.min(day), F.max(day)).first()
+        if first is None:
             return 0
-        already = landing.read_landed(spark, landed_root).where(F.col("slug").isin(slugs)).select(
-            "slug", "call_id")
+        already = landing.read_landed(spark, landed_root, first, last).select("slug", "call_id")
         docs = scratch.put(offered.join(already, ["slug", "call_id"], "left_anti"), "new-calls")
         n = docs.count()
         if n:
@@ -55,12 +54,15 @@ def land_new_calls(spark: SparkSession, responses: DataFrame, landed_root: str)
 
 def hourly_refresh(spark: SparkSession, stored_docs: DataFrame, responses: DataFrame,
                    registry: DataFrame, warehouse: Warehouse, landed_root: str,
-                   csv_path: str) -> RefreshRun:
-    """Run the three stages over ``stored_docs`` (raw_documents rows) and this run's ``responses``."""
+                   csv_path: str, scratch: Scratch) -> RefreshRun:
+    """Run the three stages over ``stored_docs`` (raw_documents rows) and this run's ``responses``.
+
+    The clean rows and the load's changes can be read until the caller releases ``scratch``.
+    """
     failures = rq.fetch_failures(responses)
     land_new_calls(spark, responses, landed_root)
     docs = rd.documents(stored_docs, batch=0).unionByName(
         rd.landed_documents(landing.read_landed(spark, landed_root), batch=1))
-    run = clean_plan.build_clean(docs, registry, csv_path=csv_path)
-    report = load_plan.load_warehouse(run.clean, warehouse)
+    run = clean_plan.build_clean(docs, registry, scratch, csv_path=csv_path)
+    report = load_plan.load_warehouse(run.clean, warehouse, scratch=scratch)
     return RefreshRun(failures=failures, clean=run, load=report)

@@ -11,8 +11,6 @@ POLLUTANTS = ["co", "no", "no2", "o3", "so2", "pm2_5", "pm10", "nh3"]
 # The nine measures of a fact: the air-quality index and the pollutants.
 MEASURES = ["aqi"] + POLLUTANTS
 
-CORRUPT_COLUMN = "_corrupt_record"
-
 # One landed API document: coordinates and a list of hourly entries.
 # ``components`` stays an open map so unknown keys survive parsing.
 PAYLOAD = T.StructType([
@@ -21,11 +19,10 @@ PAYLOAD = T.StructType([
         T.StructField("lat", T.DoubleType()),
     ])),
     T.StructField("list", T.ArrayType(T.StructType([
-        T.StructField("main", T.StructType([T.StructField("aqi", T.IntegerType())])),
+        T.StructField("main", T.StructType([T.StructField("aqi", T.DoubleType())])),
         T.StructField("components", T.MapType(T.StringType(), T.DoubleType())),
         T.StructField("dt", T.LongType()),
     ]))),
-    T.StructField(CORRUPT_COLUMN, T.StringType()),
 ])
 
 REGISTRY = T.StructType([

@@ -7,12 +7,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest number of rows a side may hold to be broadcast to every task.
-# Dimension-like inputs (the city registry, a dimension's new rows) are
-# counted first; above this bound the join is left to a shuffle join.
-BROADCAST_MAX_ROWS = 200_000
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -60,42 +54,6 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only when it holds at most ``max_rows`` rows.
-
-    The count is one cheap job on a small input; a larger side is returned
-    as is and the planner falls back to a shuffle join.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer splits than the session has cores.
-
-    A small table stored as a few Parquet row groups scans as one or two
-    tasks, which would leave the JSON parsing that follows on one core. A
-    large input already yields many splits and is returned untouched, so
-    this never shuffles big data.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
-def materialize(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` as Parquet under the checkpoint root and read it back.
-
-    Cuts the lineage (a lost executor recomputes from these files, not from
-    the raw documents) and, unlike an RDD checkpoint, keeps column pruning
-    and filter pushdown for every later read.
-    """
-    path = work_dir(df.sparkSession, label)
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 class Scratch:
     """Intermediate tables of one run, removed when the run is done.
 
@@ -109,7 +67,11 @@ class Scratch:
         self._paths: list[str] = []
 
     def put(self, df: DataFrame, label: str) -> DataFrame:
-        """Materialize ``df`` as Parquet in a new folder of this run and read it back."""
+        """Write ``df`` as Parquet in a new folder of this run and read it back.
+
+        Cuts the lineage (a lost executor recomputes from these files) and, unlike an
+        RDD checkpoint, keeps column pruning and filter pushdown for later reads.
+        """
         path = work_dir(self.spark, f"{self.label}-{label}")
         df.write.mode("overwrite").parquet(path)
         self._paths.append(path)

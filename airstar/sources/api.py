@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import datetime as _dt
 import json
-import socket
 import time
 import urllib.error
 import urllib.parse
@@ -26,12 +25,14 @@ from pyspark.sql import types as T
 from airstar.operators import requests as rq
 
 # A transport takes one request (its columns as a dict, with ``url``,
-# ``params`` and ``timeout``) and returns (HTTP status or None on timeout,
-# response text or None).
+# ``params`` and ``timeout``) and returns (HTTP status, None on timeout or
+# UNREACHABLE; response text or None).
 Transport = Callable[[dict], tuple]
 
 TIMEOUT_SECONDS = 15.0
 PAUSE_SECONDS = 1.0
+ANSWERS_AT_ONCE = 8  # answers that a task holds before it passes them on
+UNREACHABLE = -1  # status of a call that found no server: refused, or no such host
 
 
 def http_transport(api_key: str) -> Transport:
@@ -44,8 +45,10 @@ def http_transport(api_key: str) -> Transport:
                 return resp.status, resp.read().decode("utf-8", errors="replace")
         except urllib.error.HTTPError as err:
             return err.code, err.read().decode("utf-8", errors="replace")
-        except (socket.timeout, TimeoutError, urllib.error.URLError):
+        except TimeoutError:
             return None, None
+        except urllib.error.URLError as err:
+            return (None if isinstance(err.reason, TimeoutError) else UNREACHABLE), None
 
     return call
 
@@ -58,6 +61,23 @@ RESPONSE_FIELDS = [
 ]
 
 
+def answer_groups(requests: pd.DataFrame, transport: Transport, pause_seconds: float,
+                  timeout_seconds: float) -> Iterator[pd.DataFrame]:
+    """Call for each request in turn and hand the answers on in small groups, so few are held at a time."""
+    for at in range(0, len(requests), ANSWERS_AT_ONCE):
+        group = requests.iloc[at:at + ANSWERS_AT_ONCE]
+        answers = []
+        for record in group.to_dict("records"):
+            request = dict(record, params=json.loads(record["params_json"]), timeout=timeout_seconds)
+            fetched = pd.Timestamp(_dt.datetime.now(_dt.timezone.utc))
+            answers.append((*transport(request), fetched))
+            if pause_seconds:
+                time.sleep(pause_seconds)
+        statuses, bodies, times = zip(*answers)
+        yield group.drop(columns=["url", "params_json"]).assign(
+            status=pd.array(statuses, dtype="Int32"), body=list(bodies), fetched_at=pd.to_datetime(list(times), utc=True))
+
+
 def fetch_responses(requests: DataFrame, transport: Transport, pause_seconds: float = PAUSE_SECONDS,
                     timeout_seconds: float = TIMEOUT_SECONDS, parallel_calls: int = 1) -> DataFrame:
     """One response per request row: its columns plus ``status``, ``body`` and ``fetched_at``.
@@ -72,22 +92,11 @@ def fetch_responses(requests: DataFrame, transport: Transport, pause_seconds: fl
     passthrough = [f for f in routed.schema.fields if f.name not in ("url", "params_json", "endpoint_kind")]
     out_schema = T.StructType(passthrough + RESPONSE_FIELDS)
 
+    names = [f.name for f in out_schema.fields]
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            statuses, bodies, times = [], [], []
-            for record in pdf.to_dict("records"):
-                request = dict(record, params=json.loads(record["params_json"]), timeout=timeout_seconds)
-                fetched = _dt.datetime.now(_dt.timezone.utc)
-                status, text = transport(request)
-                statuses.append(status)
-                bodies.append(text)
-                times.append(pd.Timestamp(fetched))
-                if pause_seconds:
-                    time.sleep(pause_seconds)
-            out = pdf.drop(columns=["url", "params_json"])
-            out["status"] = pd.array(statuses, dtype="Int32")
-            out["body"] = bodies
-            out["fetched_at"] = pd.to_datetime(times, utc=True)
-            yield out[[f.name for f in out_schema.fields]]
+        for batch in batches:
+            for answers in answer_groups(batch, transport, pause_seconds, timeout_seconds):
+                yield answers[names]
 
     return routed.repartition(max(1, parallel_calls)).mapInPandas(run, out_schema)

@@ -18,19 +18,16 @@ _CSV_OPTIONS = {
 }
 
 
-def write_clean_csv(clean: DataFrame, path: str, single_file: bool = False) -> bool:
+def write_clean_csv(clean: DataFrame, path: str) -> bool:
     """Replace the CSV output at ``path`` with ``clean``, sorted by city and time.
 
     With no rows nothing is written and earlier output stays; returns
-    whether anything was written. By default the output is a folder of part
-    files whose order follows the sort (each with its header), written in
-    parallel; ``single_file`` funnels the rows through one task instead.
+    whether anything was written. The output is a folder of part files, each
+    with its header, whose order follows the sort.
     """
     if clean.isEmpty():
         return False
     ordered = clean.orderBy(F.col("ville").asc(), F.col("date_heure").asc())
-    if single_file:
-        ordered = ordered.coalesce(1)
     ordered.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
     return True
 
@@ -51,5 +48,5 @@ def read_clean_csv(spark: SparkSession, path: str, extra_columns: bool = False)
             typed.append(F.col(f.name).cast(f.dataType).alias(f.name))
     extras = []
     if extra_columns:
-        extras = [F.col(c).cast("double").alias(c) for c in raw.columns if c not in schemas.CLEAN_COLUMNS]
+        extras = [raw[f"`{c}`"].cast("double").alias(c) for c in raw.columns if c not in schemas.CLEAN_COLUMNS]
     return raw.select(*typed, *extras)

@@ -1,4 +1,4 @@
-"""Landed documents as JSON Lines, one folder per city slug.
+"""Landed documents as JSON Lines, one folder per city slug and call date.
 
 Each accepted API answer becomes one line holding its call id, document
 name, call time to the microsecond and the response body untouched.
@@ -13,31 +13,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from airstar.functions import columns as fc
+
 LANDED = T.StructType([
     T.StructField("call_id", T.LongType()),
     T.StructField("doc_name", T.StringType()),
     T.StructField("fetched_at", T.TimestampType()),
     T.StructField("body", T.StringType()),
     T.StructField("slug", T.StringType()),
+    T.StructField("call_date", T.DateType()),
 ])
 
 _OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
 def append_landed(docs: DataFrame, root: str) -> None:
-    """Append ``(call_id, slug, doc_name, fetched_at, body)`` rows under ``root/slug=<slug>/``."""
-    (docs.select("call_id", "doc_name", "fetched_at", "body", "slug")
-     .write.mode("append").options(**_OPTIONS).partitionBy("slug").json(root))
+    """Append ``(call_id, slug, doc_name, fetched_at, body)`` rows under ``root/slug=<slug>/call_date=<UTC date>/``."""
+    (docs.select("call_id", "doc_name", "fetched_at", "body", "slug", fc.utc_date("fetched_at").alias("call_date"))
+     .hint("rebalance", "slug", "call_date")
+     .write.mode("append").options(**_OPTIONS).partitionBy("slug", "call_date").json(root))
 
 
 def ensure_root(spark: SparkSession, root: str) -> None:
     """Create ``root`` as an empty landing folder if nothing has landed there yet."""
-    spark.createDataFrame([], LANDED).write.mode("append").options(**_OPTIONS).partitionBy("slug").json(root)
+    spark.createDataFrame([], LANDED).write.mode("append").options(**_OPTIONS).partitionBy("slug", "call_date").json(root)
 
 
-def read_landed(spark: SparkSession, root: str) -> DataFrame:
-    """Every document landed under ``root``."""
-    return (spark.read.schema(LANDED).options(**_OPTIONS).json(root)
+def read_landed(spark: SparkSession, root: str, first_date=None, last_date=None) -> DataFrame:
+    """Every document landed under ``root``, or only those of calls between two UTC dates (others are not read)."""
+    landed = spark.read.schema(LANDED).options(**_OPTIONS).json(root)
+    if first_date is not None:
+        landed = landed.where(F.col("call_date").between(first_date, last_date))
+    return (landed
             .select("call_id", "slug", "doc_name", "fetched_at", "body"))
 
 

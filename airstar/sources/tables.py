@@ -31,6 +31,11 @@ def raw_documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "raw_documents", schemas.RAW_DOCUMENTS)
 
 
+def incoming_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that another collector delivered and nobody has taken over yet."""
+    return read_table(spark, folder, "incoming_documents", schemas.RAW_DOCUMENTS)
+
+
 def api_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Log of API calls, one row per call written at least once."""
     return read_table(spark, folder, "api_responses", schemas.API_RESPONSES)

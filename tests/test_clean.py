@@ -13,6 +13,7 @@ from airstar.operators import dedup as dd
 from airstar.operators import dimensions as dims
 from airstar.operators import readings as rd
 from airstar.plans import clean as clean_plan
+from airstar.session import Scratch
 from airstar.sources import csv as csv_io
 from tests.builders import body, doc, documents, entry, epoch, registry, ts
 
@@ -98,7 +99,7 @@ def test_bad_document_in_known_folder_fails_the_run(spark, text):
 def test_extra_keys_reach_clean_table_only_and_outliers_stay(spark, scratch):
     t = epoch(2026, 7, 29, 10)
     rows = [doc(1, "aubeville", ts(2026, 7, 29, 10), body(entry(t, aqi=9, pm1=4.5, co=612)))]
-    run = clean_plan.build_clean(rd.documents(documents(spark, rows)), registry(spark),
+    run = clean_plan.build_clean(rd.documents(documents(spark, rows)), registry(spark), Scratch(spark),
                                  csv_path=os.path.join(scratch, "clean"))
     published = run.published()
     assert published.columns[-1] == "pm1"
@@ -125,7 +126,7 @@ def test_csv_round_trip_and_empty_input_keeps_output(spark, scratch):
     rows = [doc(1, "aubeville", ts(2026, 7, 29, 10), body(entry(t, no2=0.0001, pm10=None))),
             doc(2, "ceris", ts(2026, 7, 29, 10), body(entry(t + 60, so2=1e-7)))]
     path = os.path.join(scratch, "clean")
-    run = clean_plan.build_clean(rd.documents(documents(spark, rows)), registry(spark), csv_path=path)
+    run = clean_plan.build_clean(rd.documents(documents(spark, rows)), registry(spark), Scratch(spark), csv_path=path)
     assert run.wrote_csv
     back = csv_io.read_clean_csv(spark, path)
     assert sorted(back.collect()) == sorted(run.published().select(*back.columns).collect())
@@ -134,7 +135,7 @@ def test_csv_round_trip_and_empty_input_keeps_output(spark, scratch):
     lines = [ln for ln in text.splitlines() if not ln.startswith("ville,")]
     assert [ln.split(",")[0] for ln in lines] == ["Aubeville", "Céris"]
     before = sorted(os.listdir(path))
-    empty = clean_plan.build_clean(rd.documents(documents(spark, rows[:0])), registry(spark), csv_path=path)
+    empty = clean_plan.build_clean(rd.documents(documents(spark, rows[:0])), registry(spark), Scratch(spark), csv_path=path)
     assert not empty.wrote_csv and sorted(os.listdir(path)) == before
 
 

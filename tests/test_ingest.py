@@ -9,6 +9,7 @@ import os
 from airstar import schemas
 from airstar.operators import requests as rq
 from airstar.plans import backfill
+from airstar.session import Scratch
 from airstar.sources import landing
 from tests.builders import REGISTRY_ROWS, registry, ts
 
@@ -108,7 +109,7 @@ def test_hourly_refresh_twice_changes_nothing(spark, tiny, scratch):
         tables.wh_city(spark, tiny), tables.wh_hour(spark, tiny), tables.wh_fact(spark, tiny))
     log = tables.api_responses(spark, tiny)
     args = (spark, tables.raw_documents(spark, tiny), log, tables.city_registry(spark, tiny), wh,
-            os.path.join(scratch, "raw"), os.path.join(scratch, "clean"))
+            os.path.join(scratch, "raw"), os.path.join(scratch, "clean"), Scratch(spark))
     first = refresh.hourly_refresh(*args)
     facts = sorted(load_plan.loaded_facts(wh).collect())
     landed = sorted(r["call_id"] for r in landing.read_landed(spark, os.path.join(scratch, "raw")).collect())

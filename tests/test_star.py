@@ -17,13 +17,14 @@ from airstar.operators import readings as rd
 from airstar.operators.keys import number_rows
 from airstar.plans import clean as clean_plan
 from airstar.plans import load as load_plan
+from airstar.session import Scratch
 from airstar.sources import tables
 from airstar.sources.warehouse import Warehouse
 from tests.builders import REGISTRY_ROWS, body, doc, documents, entry, epoch, registry, ts
 
 
 def _clean(spark, rows, reg_rows=REGISTRY_ROWS):
-    return clean_plan.build_clean(rd.documents(documents(spark, rows)), registry(spark, reg_rows)).clean
+    return clean_plan.build_clean(rd.documents(documents(spark, rows)), registry(spark, reg_rows), Scratch(spark)).clean
 
 
 def _facts(wh):
@@ -37,10 +38,10 @@ def _snapshot(wh):
 def test_load_twice_changes_nothing(spark, tiny, scratch):
     wh = Warehouse(spark, os.path.join(scratch, "wh")).import_star(
         tables.wh_city(spark, tiny), tables.wh_hour(spark, tiny), tables.wh_fact(spark, tiny))
-    run = clean_plan.build_clean(rd.documents(tables.raw_documents(spark, tiny)), tables.city_registry(spark, tiny))
-    first = load_plan.load_warehouse(run.clean, wh)
+    run = clean_plan.build_clean(rd.documents(tables.raw_documents(spark, tiny)), tables.city_registry(spark, tiny), Scratch(spark))
+    first = load_plan.load_warehouse(run.clean, wh, scratch=Scratch(spark))
     snap = _snapshot(wh)
-    second = load_plan.load_warehouse(run.clean, wh)
+    second = load_plan.load_warehouse(run.clean, wh, scratch=Scratch(spark))
     assert _snapshot(wh) == snap
     assert second.inserted == {"dim_city": 0, "dim_time": 0, "fact_aqi": 0}
     assert first.inserted["fact_aqi"] > 0
@@ -51,8 +52,8 @@ def test_stored_keys_and_facts_survive_a_load(spark, tiny, scratch):
         tables.wh_city(spark, tiny), tables.wh_hour(spark, tiny), tables.wh_fact(spark, tiny))
     before_cities = {(r["name"], r["country"]): r for r in wh.dim_city().collect()}
     before_facts = {r["id_fact"] for r in wh.fact_aqi().collect()}
-    run = clean_plan.build_clean(rd.documents(tables.raw_documents(spark, tiny)), tables.city_registry(spark, tiny))
-    load_plan.load_warehouse(run.clean, wh)
+    run = clean_plan.build_clean(rd.documents(tables.raw_documents(spark, tiny)), tables.city_registry(spark, tiny), Scratch(spark))
+    load_plan.load_warehouse(run.clean, wh, scratch=Scratch(spark))
     after_cities = {(r["name"], r["country"]): r for r in wh.dim_city().collect()}
     for key, row in before_cities.items():
         assert after_cities[key] == row
@@ -66,25 +67,25 @@ def test_relabelled_country_refuses_the_whole_load(spark, scratch):
     wh = Warehouse(spark, os.path.join(scratch, "wh")).create()
     t = epoch(2026, 7, 29, 10)
     rows = [doc(1, "aubeville", ts(2026, 7, 29, 10), body(entry(t)))]
-    load_plan.load_warehouse(_clean(spark, rows), wh)
+    load_plan.load_warehouse(_clean(spark, rows), wh, scratch=Scratch(spark))
     snap = _snapshot(wh)
     relabelled = [("aubeville", "Aubeville", "Westmark", 45.1234, 3.5678)]
     rows2 = [doc(2, "aubeville", ts(2026, 7, 29, 11), body(entry(t + 3600)))]
     with pytest.raises(load_plan.LoadRefused):
-        load_plan.load_warehouse(_clean(spark, rows2, relabelled), wh)
+        load_plan.load_warehouse(_clean(spark, rows2, relabelled), wh, scratch=Scratch(spark))
     assert _snapshot(wh) == snap
 
 
 def test_dimensions_keep_first_coordinates_and_keys(spark, scratch):
     wh = Warehouse(spark, os.path.join(scratch, "wh")).create()
     t = epoch(2026, 7, 29, 10)
-    load_plan.load_warehouse(_clean(spark, [doc(1, "port_brume", ts(2026, 7, 29, 10), body(entry(t)))]), wh)
+    load_plan.load_warehouse(_clean(spark, [doc(1, "port_brume", ts(2026, 7, 29, 10), body(entry(t)))]), wh, scratch=Scratch(spark))
     first = {r["name"]: r for r in wh.dim_city().collect()}
     moved = [("port_brume", "Port Brume", "Sudmark", -12.0, 100.0),
              ("aubeville", "Aubeville", "Norland", 45.1234, 3.5678)]
     rows = [doc(2, "port_brume", ts(2026, 7, 29, 11), body(entry(t + 3600))),
             doc(3, "aubeville", ts(2026, 7, 29, 11), body(entry(t + 3600)))]
-    load_plan.load_warehouse(_clean(spark, rows, moved), wh)
+    load_plan.load_warehouse(_clean(spark, rows, moved), wh, scratch=Scratch(spark))
     after = {r["name"]: r for r in wh.dim_city().collect()}
     assert after["Port Brume"] == first["Port Brume"]
     assert after["Port Brume"]["latitude"] == decimal.Decimal("-12.500000")
@@ -95,10 +96,10 @@ def test_reload_overwrites_with_null_and_keeps_untouched_facts(spark, scratch):
     wh = Warehouse(spark, os.path.join(scratch, "wh")).create()
     h10, h11 = epoch(2026, 7, 29, 10), epoch(2026, 7, 29, 11)
     load_plan.load_warehouse(_clean(spark, [
-        doc(1, "aubeville", ts(2026, 7, 29, 12), body(entry(h10, pm10=5.0), entry(h11, pm10=6.0)))]), wh)
+        doc(1, "aubeville", ts(2026, 7, 29, 12), body(entry(h10, pm10=5.0), entry(h11, pm10=6.0)))]), wh, scratch=Scratch(spark))
     ids = {k: r["id_fact"] for k, r in _facts(wh).items()}
     load_plan.load_warehouse(_clean(spark, [
-        doc(2, "aubeville", ts(2026, 7, 29, 13), body(entry(h10 + 60, pm10=None)))]), wh)
+        doc(2, "aubeville", ts(2026, 7, 29, 13), body(entry(h10 + 60, pm10=None)))]), wh, scratch=Scratch(spark))
     facts = _facts(wh)
     assert facts[("Aubeville", "2026-07-29", 10)]["pm10"] is None
     assert facts[("Aubeville", "2026-07-29", 11)]["pm10"] == decimal.Decimal("6.0000")
@@ -114,7 +115,7 @@ def test_pollutants_round_half_up_and_overflow_is_refused(spark, scratch):
     wh = Warehouse(spark, os.path.join(scratch, "wh")).create()
     with pytest.raises(load_plan.LoadRefused):
         load_plan.load_warehouse(_clean(spark, [
-            doc(2, "aubeville", ts(2026, 7, 29, 10), body(entry(t, so2=1000000.0)))]), wh)
+            doc(2, "aubeville", ts(2026, 7, 29, 10), body(entry(t, so2=1000000.0)))]), wh, scratch=Scratch(spark))
     assert wh.fact_aqi().count() == 0
 
 
@@ -144,9 +145,9 @@ def test_new_ids_are_unique_after_the_base_and_independent_of_partitioning(spark
 def test_new_city_sorting_first_leaves_stored_ids(spark, scratch):
     wh = Warehouse(spark, os.path.join(scratch, "wh")).create()
     t = epoch(2026, 7, 29, 10)
-    load_plan.load_warehouse(_clean(spark, [doc(1, "port_brume", ts(2026, 7, 29, 10), body(entry(t)))]), wh)
+    load_plan.load_warehouse(_clean(spark, [doc(1, "port_brume", ts(2026, 7, 29, 10), body(entry(t)))]), wh, scratch=Scratch(spark))
     before = {r["name"]: r["id_city"] for r in wh.dim_city().collect()}
-    load_plan.load_warehouse(_clean(spark, [doc(2, "aubeville", ts(2026, 7, 29, 10), body(entry(t)))]), wh)
+    load_plan.load_warehouse(_clean(spark, [doc(2, "aubeville", ts(2026, 7, 29, 10), body(entry(t)))]), wh, scratch=Scratch(spark))
     after = {r["name"]: r["id_city"] for r in wh.dim_city().collect()}
     assert after["Port Brume"] == before["Port Brume"]
     assert after["Aubeville"] > before["Port Brume"]
@@ -155,7 +156,7 @@ def test_new_city_sorting_first_leaves_stored_ids(spark, scratch):
 def test_fact_months_are_partitions(spark, scratch):
     wh = Warehouse(spark, os.path.join(scratch, "wh")).create()
     rows = [doc(1, "aubeville", ts(2026, 8, 1), body(entry(epoch(2026, 7, 31, 23)), entry(epoch(2026, 8, 1, 1))))]
-    load_plan.load_warehouse(_clean(spark, rows), wh)
+    load_plan.load_warehouse(_clean(spark, rows), wh, scratch=Scratch(spark))
     parts = sorted(p for p in os.listdir(os.path.join(scratch, "wh", "fact_aqi")) if p.startswith("fact_month="))
     assert parts == ["fact_month=202607", "fact_month=202608"]
     assert [f.name for f in wh.fact_aqi().schema.fields] == schemas.FACT_COLUMNS
