@@ -49,7 +49,7 @@ def clean_run_report(spark: SparkSession, folder: str) -> DataFrame:
     files = docs.count()
     with Scratch(spark, "clean-report") as scratch:
         run = clean_plan.build_clean(docs, registry, scratch, csv_path=f"{work_dir(spark, 'clean')}/aqi_clean")
-        return run.report(files)
+        return Scratch(spark, "clean-report").put(run.report(files), "counts")
 
 
 def write_clean_csv(spark: SparkSession, folder: str) -> DataFrame:

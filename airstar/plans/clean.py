@@ -59,11 +59,10 @@ class CleanRun:
 
     def report(self, files: int) -> DataFrame:
         """The run's counts as rows (metric, ville, value); ``files`` is how many documents it was given."""
-        cities = dd.rows_per_city(self.clean).collect()  # one row per city
         rows = [("files", None, files), ("entries", None, self.counts["entries"]),
                 ("rows_before_dedup", None, self.counts["entries"]), ("rows_after_dedup", None, self.counts["clean_rows"])]
-        return self.clean.sparkSession.createDataFrame(
-            rows + [("city_rows", r["ville"], r["n_rows"]) for r in cities], "metric string, ville string, value long")
+        cities = dd.rows_per_city(self.clean).select(F.lit("city_rows").alias("metric"), "ville", F.col("n_rows").alias("value"))
+        return self.clean.sparkSession.createDataFrame(rows, "metric string, ville string, value long").unionByName(cities)
 
 
 def clean_readings(docs: DataFrame, registry: DataFrame) -> DataFrame:
