@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from airstar.session import Scratch
 
-LONG_LINE = 12  # words from which a line is a chunk of its own
+LONG_LINE = 8  # words from which a line is a chunk of its own
 CUT_ONE_IN = 4
-PASSAGE_WORDS = 50  # a passage with fewer words stays
+PASSAGE_WORDS = 40  # a passage with fewer words stays. Its first or last short lines may belong to a chunk
+# with lines around it, so this is less than the 50 words from which passages are surely found.
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -29,7 +30,7 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _words(text: Column) -> Column:
-    return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit(""))) + 1
+    return F.length(text) - F.length(F.replace(F.replace(text, F.lit(" "), F.lit("")), F.lit("\n"), F.lit(""))) + 1
 
 
 def chunks(text: Column) -> Column:

@@ -54,3 +54,17 @@ def test_later_copies_of_passages_go_and_the_rest_stays(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert lc.remove_repeated_passages(docs, Scratch(spark)).count() == 0
+
+
+def test_passages_of_over_fifty_words_are_found_whatever_stands_around_them(spark):
+    rng = random.Random(12)
+    rows = []
+    for k in range(40):
+        passage = [_line(rng, n) for n in rng.choice([(51,), (5, 46), (20, 26, 6), (7, 40, 7), (12, 13, 14, 13), (3, 52)])]
+        for copy in range(2):
+            around = [[_line(rng, rng.randrange(1, 12)) for _ in range(3)] for _ in range(2)]
+            rows.append((2 * k + copy, "\n".join([*around[0], *passage, *around[1]])))
+    got = {r.doc_id: r for r in lc.remove_repeated_passages(
+        spark.createDataFrame(rows, "doc_id long, text string"), Scratch(spark)).collect()}
+    assert all(got[i].removed_chunks > 0 for i in range(1, 80, 2))
+    assert all(got[i].text == rows[i][1] for i in range(0, 80, 2))
