@@ -151,7 +151,7 @@ def test_one_file_per_call_layout_reads_whole_pretty_files(spark, scratch):
     from airstar.sources import landing
 
     t = epoch(2026, 7, 29, 14, 59)
-    for folder, stamp, aqi in [("aubeville", "20260729T150006", 2), ("aubeville", "20260729T160001", 3),
+    for folder, stamp, aqi in [("aubeville", "20260729T151500", 2), ("aubeville", "20260729T160001", 3),
                                ("tmp", "20260729T150000", 1)]:
         os.makedirs(os.path.join(scratch, folder), exist_ok=True)
         with open(os.path.join(scratch, folder, f"{folder}_{stamp}.json"), "w") as fh:
