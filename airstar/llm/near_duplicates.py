@@ -170,7 +170,6 @@ def linked_pairs(sets: list[np.ndarray], registers: np.ndarray, percent: int) ->
         later = later[ratio]
         if not len(later):
             continue
-        # A register differs in one pair of a hundred at similarity 0.99: count first, estimate what is left.
         above = (registers[i] > registers[later]).sum(axis=1)
         below = (registers[i] < registers[later]).sum(axis=1)
         likely = likely_similarity(above, below, np.full(len(later), sizes[i]), sizes[later])
