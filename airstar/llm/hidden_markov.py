@@ -247,6 +247,21 @@ def _score_batches(model: Model, lexicon: Lexicon):
     return score
 
 
+def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
+    """The words above the lowest count that at most ``limit`` words reach, by steps of a sixteenth of a doubling.
+
+    Unlike a sort with a limit, this sends no more than the chosen words to the driver.
+    """
+    step = F.floor(F.log2("n") * 16)
+    least, words_above = None, 0
+    for level, size in sorted(counts.groupBy(step).count().collect(), reverse=True):
+        words_above += size
+        if words_above > limit:
+            break
+        least = level
+    return counts.where(step >= least) if least is not None else counts.where("false")
+
+
 def score_texts(docs: DataFrame, scratch: Scratch, symbols: int = SYMBOLS, head_words: int = HEAD) -> DataFrame:
     """The log10 probability of every text under a model of the corpus, and under a unigram baseline.
 
@@ -263,7 +278,7 @@ def score_texts(docs: DataFrame, scratch: Scratch, symbols: int = SYMBOLS, head_
     counts = scratch.put(training.select("text").mapInArrow(_count_batches, "word long, class int, n long")
                          .groupBy("word").agg(F.min("class").alias("class"), F.sum("n").alias("n")), "counts")
     ends = training.count()
-    head = counts.orderBy(F.desc("n"), "word").limit(head_words).toPandas()
+    head = most_frequent(counts, head_words).toPandas().sort_values(["n", "word"], ascending=[False, True])
     head_class, head_n = head["class"].to_numpy(np.int64), head["n"].to_numpy(np.int64)
     totals = np.zeros((CLASSES, 2))
     for r in counts.groupBy("class").agg(F.sum("n"), F.count("*")).collect():
