@@ -15,9 +15,11 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,9 +27,9 @@ from pyspark.sql import functions as F
 from airstar.llm import words
 
 MODEL = "piece_bpe_32k.model"
-CHUNK = 400_000  # segments that are worked on at once
+CHUNK = 200_000  # segments that are worked on at once
 _BYTES = 1 << 24  # edge numbers from here on spell a character as bytes
-_SLOTS = np.uint64((1 << 20) - 1)
+_SHIFT = np.uint64(44)  # a hash's upper 20 bits choose its slot
 _SEGMENT = re.compile(r" *[^ \n]+| +|\n")
 
 
@@ -64,16 +66,19 @@ class Vocabulary:
         hashes = _substrings("".join(p for p, _, _ in pieces))
         length = np.array([len(p) for p, _, _ in pieces])
         key = hashes(np.cumsum(length) - length, length)
-        order = np.argsort(key)
-        self.key, self.id, self.score = key[order], np.array([i for _, i, _ in pieces])[order], score[order]
+        self.key, self.id, self.score = key, np.array([i for _, i, _ in pieces]), score
         self.longest = int(length.max())
         self.unknown = float(score.min()) - 10
-        # Most substrings are neither a piece nor the beginning of a longer one; two look-ups tell.
-        self.whole, self.part = np.zeros(int(_SLOTS) + 1, bool), np.zeros(int(_SLOTS) + 1, bool)
-        self.whole[(key & _SLOTS).astype(np.int64)] = True
+        # The pieces of a slot are a chain; nearly all have one link.
+        self.first, self.next = np.full(1 << 20, -1, np.int32), np.full(len(key), -1, np.int32)
+        for k, slot in enumerate((self.key >> _SHIFT).tolist()):
+            self.next[k], self.first[slot] = self.first[slot], k
+        # Most substrings are neither a piece (1) nor the beginning of a longer one (2); one look-up tells.
+        self.slots = np.zeros(1 << 20, np.uint8)
+        self.slots[(key >> _SHIFT).astype(np.int64)] = 1
         for size in range(1, self.longest):
             begin = (np.cumsum(length) - length)[length > size]
-            self.part[(hashes(begin, size) & _SLOTS).astype(np.int64)] = True
+            self.slots[(hashes(begin, size) >> _SHIFT).astype(np.int64)] |= 2
 
 
 def _substrings(text: str):
@@ -82,7 +87,7 @@ def _substrings(text: str):
     up, down = words.powers(len(code) + 1)
     sums = np.zeros(len(code) + 1, np.uint64)
     np.cumsum(words.mix(code + np.uint64(1)) * up[:-1], out=sums[1:])
-    return lambda start, length: words.mix((sums[start + length] - sums[start]) * down[start])
+    return lambda start, length: (sums[start + length] - sums[start]) * down[start]
 
 
 class Lattice:
@@ -101,13 +106,15 @@ class Lattice:
         for length in range(1, v.longest + 1):
             alive = alive[left[alive] >= length]
             key = hashes(alive, length)
-            slot = (key & _SLOTS).astype(np.int64)
-            maybe = np.flatnonzero(v.whole[slot])
+            slot = v.slots[(key >> _SHIFT).astype(np.int64)]
+            maybe = np.flatnonzero(slot & 1)
             start = alive
-            alive = alive[v.part[slot]]
-            at = np.minimum(np.searchsorted(v.key, key[maybe]), len(v.key) - 1)
-            same = v.key[at] == key[maybe]
-            at, start = at[same], start[maybe[same]]
+            alive = alive[slot > 1]
+            key, start = key[maybe], start[maybe]
+            at = v.first[(key >> _SHIFT).astype(np.int64)]
+            while len(other := np.flatnonzero((v.key[at] != key) & (at >= 0))):
+                at[other] = v.next[at[other]]
+            at, start = at[at >= 0], start[at >= 0]
             starts.append(start)
             stops.append(start + length)
             ids.append(v.id[at])
@@ -122,29 +129,33 @@ class Lattice:
                 ids.append(_BYTES + code)
                 scores.append(np.full(len(spelled), v.unknown))
         start, stop, ids, score = map(np.concatenate, (starts, stops, ids, scores))
+        order = np.argsort(stop, kind="stable")  # one ascending run for each length: quickly merged
+        start, stop, ids, score = start[order], stop[order], ids[order], score[order]
         # Node k + 1 of a segment is the place behind its character k; node 0 is its beginning.
         place = np.repeat(ends - lengths, lengths)
         depth = stop - place[stop - 1]
-        order = np.argsort(depth * (n + 1) + stop, kind="stable")
-        start, stop, ids, score, depth = start[order], stop[order], ids[order], score[order], depth[order]
+        longest = int(lengths.max(initial=0))
+        by_depth = np.argsort(depth.astype(np.uint16) if longest < 1 << 16 else depth, kind="stable")
+        depth, path_score, into_node = depth[by_depth], score[by_depth], stop[by_depth]
         forward = np.zeros(n + 1)  # log-probability of all paths up to behind a character
-        before = np.where(start == place[start], -1, start - 1)
-        share = np.zeros(len(start))
-        cuts = np.searchsorted(depth, np.arange(1, (lengths.max() if len(lengths) else 0) + 2))
+        before = np.where(start == place[start], n, start - 1)[by_depth]  # forward[n] stays 0
+        part = np.zeros(len(start))
+        cuts = np.searchsorted(depth, np.arange(1, longest + 2))
         for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
             if a == b:
                 continue
-            into = stop[a:b]
+            into = into_node[a:b]
             first = np.flatnonzero(np.r_[True, into[1:] != into[:-1]])
             size = np.diff(np.r_[first, b - a])
-            path = score[a:b] + np.where(before[a:b] < 0, 0.0, forward[before[a:b]])
+            path = path_score[a:b] + forward[before[a:b]]
             top = np.maximum.reduceat(path, first)
             mass = np.exp(path - np.repeat(top, size))
             total = np.add.reduceat(mass, first)
             forward[into[first] - 1] = top + np.log(total)
-            share[a:b] = mass / np.repeat(total, size)
-        order = np.argsort(stop, kind="stable")
-        self.start, self.id, stop, share = start[order], ids[order], stop[order], share[order]
+            part[a:b] = mass / np.repeat(total, size)
+        share = np.empty_like(part)
+        share[by_depth] = part
+        self.start, self.id = start, ids
         # Sum up within each node alone, so that a word's draws do not depend on what else is in the batch.
         first = np.flatnonzero(np.r_[True, stop[1:] != stop[:-1]]) if len(stop) else np.zeros(0, np.int64)
         size, behind = np.diff(np.r_[first, len(stop)]), first + 1
@@ -158,8 +169,9 @@ class Lattice:
 
     def sample(self, segment: np.ndarray, seed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Draw a path for each occurrence: its edges' ids in reading order, and their number."""
-        at, begin = self.end[segment].copy(), self.begin[segment]
-        todo, count, steps = np.arange(len(segment)), np.zeros(len(segment), np.int64), []
+        at, begin = self.end[segment], self.begin[segment]
+        # Equal segments side by side: the look-ups then walk through the lattice instead of jumping.
+        todo, count, steps = np.argsort(segment, kind="stable"), np.zeros(len(segment), np.int64), []
         while len(todo):
             u = words.uniform(words.mix(seed[todo] + np.uint64(len(steps) * 0x9E3779B97F4A7C15 % (1 << 64))))
             edge = np.searchsorted(self.key, 2.0 * at[todo] + u)
@@ -192,7 +204,7 @@ def encode_texts(texts: list[str], seeds: np.ndarray, vocabulary: Vocabulary) ->
     """Sampled piece ids of each text; ``seeds`` holds a 64-bit number per text."""
     segments = [_SEGMENT.findall(" " + t) if t else [] for t in texts]
     sizes = np.array([len(s) for s in segments], np.int64)
-    flat = [s for own in segments for s in own]
+    flat = list(chain.from_iterable(segments))
     place = np.arange(len(flat)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     seed = words.mix(np.repeat(seeds, sizes) + place.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
     ids, counts = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
@@ -210,9 +222,19 @@ def encode_texts(texts: list[str], seeds: np.ndarray, vocabulary: Vocabulary) ->
     return np.split(np.concatenate(ids), reach[ends][:-1]) if len(texts) else []
 
 
-def decode_pieces(pieces: list[int], vocabulary: Vocabulary) -> str:
-    """The text of some pieces, without the space that encoding put first."""
-    return b"".join(map(vocabulary.bytes.__getitem__, pieces)).decode()[1:]
+def decode_texts(pieces: pa.ListArray, vocabulary: Vocabulary) -> pa.Array:
+    """The texts of encoded rows, without the space that encoding put first; NULL stays NULL."""
+    ids = pieces.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+    sizes = pc.fill_null(pc.list_value_length(pieces), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    ends = np.cumsum(sizes)
+    first = (ends - sizes)[sizes > 0]
+    ids[first] += len(vocabulary.bytes)  # the second half of the table lacks the first byte, a space
+    table = pa.array(vocabulary.bytes + [b[1:] for b in vocabulary.bytes], pa.large_binary())
+    joined = table.take(pa.array(ids))
+    _, places, data = joined.buffers()
+    places = np.frombuffer(places, np.int64)[:len(ids) + 1] if len(ids) else np.zeros(1, np.int64)
+    texts = pa.LargeStringArray.from_buffers(len(pieces), pa.py_buffer(places[np.r_[0, ends]]), data or pa.py_buffer(b""))
+    return pc.if_else(pieces.is_valid(), texts, pa.scalar(None, pa.large_string())).cast(pa.string())
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, seed: int = 0) -> DataFrame:
@@ -225,7 +247,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, seed: int = 0) -> DataFrame:
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
-            for part in words.slices(batch, limit=2 << 20):
+            for part in words.slices(batch, limit=1 << 20):
                 texts = part.column("text").to_pylist()
                 keys = part.column("doc_id").fill_null(-1).to_numpy(zero_copy_only=False).astype(np.uint64)
                 ids = encode_texts(texts, words.mix(keys + words.mix(np.full(1, seed, np.uint64))), vocabulary)
@@ -245,10 +267,15 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
-            texts = [None if p is None else decode_pieces(p, vocabulary)
-                     for p in (batch.column("pieces")[i].as_py() for i in range(batch.num_rows))]
-            yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in ("doc_id", "pieces", "n_pieces")),
-                                              pa.array(texts, pa.string())], ["doc_id", "pieces", "n_pieces", "text"])
+            ends = np.cumsum(batch.column("n_pieces").fill_null(0).to_numpy(zero_copy_only=False))
+            at = 0
+            while at < batch.num_rows:  # some rows at a time, as pieces take more room than their text
+                end = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + CHUNK, side="right")))
+                part = batch.slice(at, end - at)
+                yield pa.RecordBatch.from_arrays(
+                    [*(part.column(n) for n in ("doc_id", "pieces", "n_pieces")), decode_texts(part.column("pieces"), vocabulary)],
+                    ["doc_id", "pieces", "n_pieces", "text"])
+                at = end
 
     return encoded.select("doc_id", "pieces", "n_pieces").mapInArrow(
         batches, "doc_id long, pieces array<int>, n_pieces long, text string")
