@@ -9,7 +9,8 @@ Segments are indexed in blocks, with the greatest weight of each term in each bl
 passage opens only the blocks whose summed maxima reach the threshold, and scores their
 segments exactly, so nothing above the threshold is missed. Items found this way are
 verified: their question and their answer must both overlap with the words around the
-passage.
+passage. They overlap by shared shingles, or by words in order, where punctuation at the
+edges of words does not count and an answer stands behind its question.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,13 +29,15 @@ from airstar.llm import words
 
 SEGMENT_WORDS = 32
 THRESHOLD = 0.6  # share of a segment's own score from which it is retrieved
-OVERLAP = 0.8  # share of the question's and the answer's five-word shingles that must be near
+OVERLAP = 0.8  # share of the question's and the answer's five-word shingles, or words in order, that must be near
 BLOCK_SEGMENTS = 4
 INDEX_ITEMS = 256  # items in one index; a larger benchmark is searched index by index
 K1, B = 1.2, 0.75
 _SLOTS = 1 << 18
 _RESULT = "doc_id long, item_id long, word long, score double, question_overlap double, answer_overlap double"
 _SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n+")
+_AFTER_WORD = r"([^\t-\r \pP\pS])[\pP\pS]+([\t-\r ]|$)"
+_BEFORE_WORD = r"(^|[\t-\r ])[\pP\pS]+([^\t-\r \pP\pS])"
 
 
 def question_and_answer(text: str) -> tuple[str, str]:
@@ -51,8 +55,17 @@ def question_and_answer(text: str) -> tuple[str, str]:
     return text[:cut], text[cut:]
 
 
-def _hashes(text: str) -> np.ndarray:
-    return words.word_hashes(pa.array([text], pa.large_string()))[0]
+def bare_hashes(texts: pa.Array) -> np.ndarray:
+    """The hash of every word without punctuation at its edges; words of nothing else stay whole."""
+    for pattern in (_AFTER_WORD, _BEFORE_WORD):
+        texts = pc.replace_substring_regex(texts, pattern, r"\1\2")
+    return words.word_hashes(texts)[0]
+
+
+def _hashes(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The text's words as they stand and bare."""
+    text = pa.array([text], pa.large_string())
+    return words.word_hashes(text)[0], bare_hashes(text)
 
 
 def _overlap(phrase: np.ndarray, around: np.ndarray) -> float:
@@ -64,14 +77,39 @@ def _overlap(phrase: np.ndarray, around: np.ndarray) -> float:
     return len(np.intersect1d(wanted, there, assume_unique=True)) / len(wanted)
 
 
+def _in_order(phrase: np.ndarray, around: np.ndarray) -> tuple[float, int]:
+    """The share of the phrase's words that the most alike stretch keeps in order, and where that stretch ends.
+
+    Changed, missing and added words count against it. Bits hold a column of the edit distances.
+    """
+    if not len(phrase):
+        return 0.0, 0
+    places: dict[int, int] = {}
+    for i, word in enumerate(phrase.tolist()):
+        places[word] = places.get(word, 0) | 1 << i
+    every, top = (1 << len(phrase)) - 1, 1 << (len(phrase) - 1)
+    more, less, edits = every, 0, len(phrase)
+    least, end = edits, 0
+    for k, word in enumerate(around.tolist(), 1):
+        same = places.get(word, 0)
+        across = (((same & more) + more) ^ more) | same
+        up, down = less | (every & ~(across | more)), more & across
+        edits += bool(up & top) - bool(down & top)
+        up, down, same = up << 1 & every, down << 1 & every, same | less
+        more, less = down | (every & ~(same | up)), up & same
+        if edits < least:
+            least, end = edits, k
+    return 1 - least / len(phrase), end
+
+
 class Index:
     """BM25 weights of a bounded number of items' segments, and each block's greatest weights."""
 
     def __init__(self, items: list[tuple[int, str]]):
         self.items = [(i, _hashes(t), *map(_hashes, question_and_answer(t))) for i, t in items]
-        self.items = [item for item in self.items if len(item[1])]
+        self.items = [item for item in self.items if len(item[1][0])]
         segments = []
-        for number, (_, hashes, _, _) in enumerate(self.items):
+        for number, (_, (_, hashes), _, _) in enumerate(self.items):
             segments += [(number, s) for s in np.array_split(hashes, -(-len(hashes) // SEGMENT_WORDS))]
         self.starts = np.arange(0, len(segments), BLOCK_SEGMENTS)
         if not segments:
@@ -108,11 +146,16 @@ class Index:
         found[maybe[same]] = at[same]
         return found
 
-    def search(self, hashes: np.ndarray, counts: np.ndarray) -> list[tuple[int, int, int, float, float, float]]:
-        """All verified items: (text, item id, word where the passage begins, score, question and answer overlap)."""
+    def search(self, hashes: np.ndarray, counts: np.ndarray, bare: np.ndarray | None = None,
+               ) -> list[tuple[int, int, int, float, float, float]]:
+        """All verified items: (text, item id, word where the passage begins, score, question and answer overlap).
+
+        ``bare`` has the ``bare_hashes`` of the same words; without it, words count as they stand.
+        """
         if not len(self.starts) or not len(hashes):
             return []
-        terms = self.term_numbers(hashes)
+        bare = hashes if bare is None else bare
+        terms = self.term_numbers(bare)
         ends = np.cumsum(counts)
         begins = ends - counts
         # Half windows never cross texts; a passage is a half window and its successor in the same text.
@@ -145,8 +188,15 @@ class Index:
             item, whole, question, answer = self.items[number]
             best = None
             for score, start in places:
-                around = hashes[max(begins[text], start - len(whole)):min(ends[text], start + 2 * SEGMENT_WORDS + len(whole))]
-                overlaps = _overlap(question, around), _overlap(answer, around)
+                near = slice(max(begins[text], start - len(whole[0])),
+                             min(ends[text], start + 2 * SEGMENT_WORDS + len(whole[0])))
+                overlaps = _overlap(question[0], hashes[near]), _overlap(answer[0], hashes[near])
+                if min(overlaps) < 1:
+                    kept, end = _in_order(question[1], bare[near])
+                    # One word more, as the question's last word may be changed.
+                    behind = bare[near][end:end + len(answer[1]) + 1]
+                    one_part = len(answer[1]) == len(whole[1])
+                    overlaps = max(overlaps[0], kept), max(overlaps[1], kept if one_part else _in_order(answer[1], behind)[0])
                 if min(overlaps) >= OVERLAP and (best is None or score > best[0]):
                     best = score, start, *overlaps
             if best:
@@ -158,7 +208,7 @@ def _search_batches(index: Index):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in words.slices(batch, limit=1 << 20):
-                hits = index.search(*words.word_hashes(part.column("text")))
+                hits = index.search(*words.word_hashes(part.column("text")), bare_hashes(part.column("text")))
                 if hits:
                     text, *rest = zip(*hits)
                     yield pa.RecordBatch.from_arrays(
