@@ -2,7 +2,8 @@
 
 Where a chunk ends depends only on the lines around that place: after a line whose rolling
 hash (over its own hash and that of the line before) is divisible by four, and around every
-long line. A shared passage is therefore cut alike wherever it stands. Chunks whose hashes
+long line. Blank lines belong to the chunk before them and do not count when chunks are
+compared. A shared passage is therefore cut alike wherever it stands. Chunks whose hashes
 occur more than once are compared byte by byte, and all but the first copy are marked.
 Adjoining marked chunks make a passage; passages of some length are taken out.
 
@@ -33,6 +34,10 @@ def _words(text: Column) -> Column:
     return F.length(text) - F.length(F.replace(F.replace(text, F.lit(" "), F.lit("")), F.lit("\n"), F.lit(""))) + 1
 
 
+def _blank(text: Column) -> Column:
+    return F.btrim(text, F.lit(" \t\r\n\f\v")) == ""
+
+
 def chunks(text: Column) -> Column:
     """The text cut into content-defined chunks of whole lines; joined by line ends they are the text."""
 
@@ -42,10 +47,11 @@ def chunks(text: Column) -> Column:
                 here = F.get(facts, i - 1)
                 before, after = F.get(facts, i - 2), F.get(facts, i)
                 rolling = F.xxhash64(here["hash"], before["hash"])
-                return after.isNull() | here["long"] | after["long"] | (F.pmod(rolling, F.lit(CUT_ONE_IN)) == 0)
+                return after.isNull() | ~after["blank"] & (
+                    here["blank"] | here["long"] | after["long"] | (F.pmod(rolling, F.lit(CUT_ONE_IN)) == 0))
             return F.filter(F.sequence(F.lit(1), F.size(facts)), is_end)
         return _with(F.transform(lines, lambda line: F.struct(
-            F.xxhash64(line).alias("hash"), (_words(line) >= LONG_LINE).alias("long"))), cut)
+            F.xxhash64(line).alias("hash"), (_words(line) >= LONG_LINE).alias("long"), _blank(line).alias("blank"))), cut)
 
     def join(lines: Column) -> Column:
         return _with(ends(lines), lambda at: F.transform(at, lambda end, k: _with(
@@ -68,8 +74,9 @@ def remove_repeated_passages(docs: DataFrame, scratch: Scratch, passage_words: i
     keyed = docs.select(F.struct(*kept).alias("row"), F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("id"),
                         F.col("text").cast("string").alias("body"))
     keyed = keyed.withColumn("version", F.xxhash64("body"))
-    parts = keyed.select("id", "version", F.posexplode(chunks(F.col("body"))).alias("place", "chunk"))
-    places = scratch.put(parts.where("chunk != ''").select(
+    parts = keyed.select("id", "version", F.posexplode(chunks(F.col("body"))).alias("place", "chunk")
+                         ).where(~_blank(F.col("chunk"))).withColumn("chunk", F.regexp_replace("chunk", r"\n\s*$", ""))
+    places = scratch.put(parts.select(
         "id", "version", "place", F.xxhash64("chunk").alias("hash")), "places")
     again = places.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
     candidates = scratch.put(parts.withColumn("hash", F.xxhash64("chunk")).join(again, "hash").select(

@@ -68,3 +68,16 @@ def test_passages_of_over_fifty_words_are_found_whatever_stands_around_them(spar
         spark.createDataFrame(rows, "doc_id long, text string"), Scratch(spark)).collect()}
     assert all(got[i].removed_chunks > 0 for i in range(1, 80, 2))
     assert all(got[i].text == rows[i][1] for i in range(0, 80, 2))
+
+
+def test_blank_lines_do_not_break_a_passage(spark):
+    rng = random.Random(14)
+    rows, want = [], {}
+    for k in range(20):
+        passage = [_line(rng, 30) for _ in range(3)]
+        for copy, gap in enumerate(("\n\n", "\n \n\n")):
+            before, after = _line(rng, 20), _line(rng, 20)
+            rows.append((2 * k + copy, f"\n{before}\n\n{gap.join(passage)}\n\n{after}\n"))
+            want[2 * k + copy] = f"\n{before}\n\n{after}\n" if copy else rows[-1][1]
+    got = lc.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), Scratch(spark)).collect()
+    assert {r.doc_id: r.text for r in got} == want
