@@ -1,11 +1,10 @@
-"""Remove passages that documents share, by content-defined chunks of lines.
+"""Remove passages of whole lines that documents share.
 
-Where a chunk ends depends only on the lines around that place: after a line whose rolling
-hash (over its own hash and that of the line before) is divisible by four, and around every
-long line. Blank lines belong to the chunk before them and do not count when chunks are
-compared. A shared passage is therefore cut alike wherever it stands. Chunks whose hashes
-occur more than once are compared byte by byte, and all but the first copy are marked.
-Adjoining marked chunks make a passage; passages of some length are taken out.
+A text is cut into lines, each with the blank lines after it. Only lines that occur more
+than once can belong to a shared passage, so only runs of such lines are looked at. From
+each line of a run, and up to each line, the shortest stretch of enough words is taken.
+Two copies of a passage hold the same stretches, which cover all of its lines, whatever
+stands around them. Every stretch that an earlier place holds is taken out.
 
 All steps are DataFrame functions.
 """
@@ -19,10 +18,7 @@ from pyspark.sql import functions as F
 
 from airstar.session import Scratch
 
-LONG_LINE = 8  # words from which a line is a chunk of its own
-CUT_ONE_IN = 4
-PASSAGE_WORDS = 40  # a passage with fewer words stays. Its first or last short lines may belong to a chunk
-# with lines around it, so this is less than the 50 words from which passages are surely found.
+PASSAGE_WORDS = 40  # a passage with fewer words stays
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -39,19 +35,11 @@ def _blank(text: Column) -> Column:
 
 
 def chunks(text: Column) -> Column:
-    """The text cut into content-defined chunks of whole lines; joined by line ends they are the text."""
+    """The text cut into lines, each with the blank lines after it; joined by line ends they are the text."""
 
     def ends(lines: Column) -> Column:
-        def cut(facts: Column) -> Column:
-            def is_end(i: Column) -> Column:
-                here = F.get(facts, i - 1)
-                before, after = F.get(facts, i - 2), F.get(facts, i)
-                rolling = F.xxhash64(here["hash"], before["hash"])
-                return after.isNull() | ~after["blank"] & (
-                    here["blank"] | here["long"] | after["long"] | (F.pmod(rolling, F.lit(CUT_ONE_IN)) == 0))
-            return F.filter(F.sequence(F.lit(1), F.size(facts)), is_end)
-        return _with(F.transform(lines, lambda line: F.struct(
-            F.xxhash64(line).alias("hash"), (_words(line) >= LONG_LINE).alias("long"), _blank(line).alias("blank"))), cut)
+        return _with(F.transform(lines, _blank), lambda blank: F.filter(
+            F.sequence(F.lit(1), F.size(lines)), lambda i: ~F.coalesce(F.get(blank, i), F.lit(False))))
 
     def join(lines: Column) -> Column:
         return _with(ends(lines), lambda at: F.transform(at, lambda end, k: _with(
@@ -61,12 +49,31 @@ def chunks(text: Column) -> Column:
     return _with(F.split(text, "\n", -1), join)
 
 
+def _stretches(run: Column, least: int) -> Column:
+    """From and up to each line of a run, the shortest stretch of ``least`` words: its first line and its length."""
+
+    def length(lines: Column) -> Column:
+        return F.aggregate(lines, F.struct(F.lit(0).alias("words"), F.lit(0).alias("lines")), lambda sum_, line: F.when(
+            sum_["words"] >= least, sum_).otherwise(F.struct(
+                (sum_["words"] + line["words"]).alias("words"), (sum_["lines"] + 1).alias("lines"))),
+            lambda sum_: F.when(sum_["words"] >= least, sum_["lines"]))
+
+    def around(_: Column, i: Column) -> Column:
+        # A line has a word at least, so ``least`` lines are enough.
+        before = F.reverse(F.slice(run, F.greatest(i + 2 - least, F.lit(1)), F.least(i + 1, F.lit(least))))
+        return F.array(_with(length(F.slice(run, i + 1, F.lit(least))), lambda n: F.struct(i.alias("first"), n.alias("lines"))),
+                       _with(length(before), lambda n: F.struct((i + 1 - n).alias("first"), n.alias("lines"))))
+
+    return F.array_distinct(F.filter(F.flatten(F.transform(run, around)), lambda s: s["lines"].isNotNull()))
+
+
 def remove_repeated_passages(docs: DataFrame, scratch: Scratch, passage_words: int = PASSAGE_WORDS) -> DataFrame:
     """``docs`` with every later copy of a shared passage taken out of ``text``.
 
-    The first copy, by doc_id and place, stays. Whole lines are compared, so a passage
-    counts when its lines are equal. All columns stay; ``removed_chunks`` is added, or
-    replaced, and says how many chunks a text lost. A copied document loses all its text
+    The first copy, by doc_id and place, stays. Whole lines are compared by their SHA-256,
+    so a passage counts when its lines are equal; blank lines in it do not count and go
+    with it. All columns stay; ``removed_chunks`` is added, or
+    replaced, and says how many lines with words a text lost. A copied document loses all its text
     and keeps its row. NULL and empty texts stay as they are. Rows that are equal in doc_id
     and text count as one document and are treated alike; a NULL doc_id comes first.
     """
@@ -74,20 +81,24 @@ def remove_repeated_passages(docs: DataFrame, scratch: Scratch, passage_words: i
     keyed = docs.select(F.struct(*kept).alias("row"), F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("id"),
                         F.col("text").cast("string").alias("body"))
     keyed = keyed.withColumn("version", F.xxhash64("body"))
-    parts = keyed.select("id", "version", F.posexplode(chunks(F.col("body"))).alias("place", "chunk")
-                         ).where(~_blank(F.col("chunk"))).withColumn("chunk", F.regexp_replace("chunk", r"\n\s*$", ""))
-    places = scratch.put(parts.select(
-        "id", "version", "place", F.xxhash64("chunk").alias("hash")), "places")
-    again = places.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
-    candidates = scratch.put(parts.withColumn("hash", F.xxhash64("chunk")).join(again, "hash").select(
-        "id", "version", "place", "chunk", _words(F.col("chunk")).alias("words")), "candidates")
-    first = candidates.groupBy("chunk").agg(F.min(F.struct("id", "version", "place")).alias("first"))
-    marked = candidates.join(first, "chunk").where(F.struct("id", "version", "place") != F.col("first")).select(
-        "id", "version", "place", "words").distinct()
+    parts = keyed.select("id", "version", F.posexplode(chunks(F.col("body"))).alias("place", "chunk")).where(
+        ~_blank(F.col("chunk"))).withColumn("line", F.substring_index("chunk", "\n", 1))
+    lines = scratch.put(parts.select(
+        "id", "version", "place", F.left(F.sha2("line", 256), F.lit(32)).alias("digest"),
+        _words(F.col("line")).cast("int").alias("words")), "lines")
+    again = lines.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1").select("digest")
     in_text = "row_number() over (partition by id, version order by place)"  # no more rows than the text has lines
-    passages = marked.withColumn("passage", F.col("place") - F.expr(in_text)).groupBy("id", "version", "passage").agg(
-        F.sum("words").alias("words"), F.collect_list("place").alias("places")).where(F.col("words") >= passage_words)
-    removed = passages.groupBy("id", "version").agg(F.flatten(F.collect_list("places")).alias("places"))
+    runs = lines.join(again, "digest").distinct().withColumn("run", F.col("place") - F.expr(in_text)).groupBy(
+        "id", "version", "run").agg(F.sum("words").alias("words"), F.sort_array(F.collect_list(
+            F.struct("place", "digest", "words"))).alias("lines")).where(F.col("words") >= passage_words)
+    stretch = F.slice("lines", F.col("at.first") + 1, F.col("at.lines"))
+    found = scratch.put(runs.select("id", "version", "lines", F.explode(_stretches(F.col("lines"), passage_words)).alias("at")).select(
+        "id", "version", F.get("lines", F.col("at.first"))["place"].alias("place"), F.col("at.lines").alias("size"),
+        F.sha2(F.array_join(stretch["digest"], ""), 256).alias("passage")), "passages")
+    first = found.groupBy("passage").agg(F.min(F.struct("id", "version", "place")).alias("first"))
+    later = found.join(first, "passage").where(F.struct("id", "version", "place") != F.col("first"))
+    removed = later.select("id", "version", F.explode(F.expr("sequence(place, place + size - 1)")).alias("place")).distinct(
+        ).groupBy("id", "version").agg(F.collect_list("place").alias("places"))
 
     left = _with(chunks(F.col("body")), lambda own: F.array_join(F.transform(F.array_except(
         F.sequence(F.lit(0), F.size(own) - 1), "places"), lambda i: F.get(own, i)), "\n"))

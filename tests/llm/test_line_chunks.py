@@ -81,3 +81,17 @@ def test_blank_lines_do_not_break_a_passage(spark):
             want[2 * k + copy] = f"\n{before}\n\n{after}\n" if copy else rows[-1][1]
     got = lc.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), Scratch(spark)).collect()
     assert {r.doc_id: r.text for r in got} == want
+
+
+def test_passages_of_short_lines_are_taken_out_whole(spark):
+    rng = random.Random(15)
+    rows, want = [], {}
+    for k in range(60):
+        lines, n = rng.choice([(9, 6), (10, 7), (20, 5), (45, 1)])
+        passage = [_line(rng, n) for _ in range(lines)]
+        for copy in range(2):
+            before, after = ([_line(rng, rng.randrange(1, 8)) for _ in range(4)] for _ in range(2))
+            rows.append((2 * k + copy, "\n".join([*before, *passage, *after])))
+            want[2 * k + copy] = "\n".join([*before, *after]) if copy else rows[-1][1]
+    got = lc.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), Scratch(spark)).collect()
+    assert {r.doc_id: r.text for r in got} == want
