@@ -32,6 +32,8 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 SENSITIVE = ("passw", "passphrase", "pwd", "secret", "token", "api", "auth", "bearer", "credential", "private")
 _NEAR = re.compile(r"(?ai:" + "|".join(SENSITIVE) + r")")
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{12,}")
+#: Words and numbers joined by signs, such as ``page_2_title``.
+_NAME = re.compile("{0}(?:[+/_=-]{0})*".format(r"(?:[A-Za-z][a-z]+(?:[A-Z][a-z]+)*|[A-Z]+|[a-z])?[0-9]*"))
 REACH = 48  # characters after a sensitive word in which a candidate may begin
 AROUND = 256  # characters of surrounding text on either side that the compressor sees first
 NOVELTY = 0.5  # bytes added per character from which a candidate is reported
@@ -60,9 +62,17 @@ class Novelty:
             level=6, dict_data=primer, write_checksum=False, write_content_size=False).compress
 
     def __call__(self, text: str, start: int, end: int) -> float:
-        """Bytes that ``text[start:end]`` adds per character."""
-        around = (text[max(0, start - AROUND):start] + text[end:end + AROUND]).encode()
-        own = text[start:end].encode()
+        """Bytes that ``text[start:end]`` adds per character.
+
+        Other copies of it, or of a long part between equals signs, are blanked first: a
+        credential that is repeated is no less random. Copies of names made of words stay.
+        """
+        own, size = text[start:end], end - start
+        before, after = text[max(0, start - AROUND - size):start], text[end:end + AROUND + size]
+        for part in own.split("="):
+            if len(part) >= 12 and not _NAME.fullmatch(part):
+                before, after = (side.replace(part, " " * len(part)) for side in (before, after))
+        around, own = (before[-AROUND:] + after[:AROUND]).encode(), own.encode()
         return (len(self._compress(around + own)) - len(self._compress(around))) / max(len(own), 1)
 
 
