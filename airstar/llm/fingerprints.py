@@ -2,6 +2,8 @@
 
 A sketch keeps every five-word shingle hash below a fixed share of the hash range, so
 its size follows the text. Two sketches hold the same hashes wherever their texts agree.
+The share is the whole range: a text of a dozen words has only eight shingles, and any
+left out would make its likeness to another text a guess.
 They merge by union, and they estimate containment as well as similarity, also between a
 short and a very long text.
 """
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 
 from airstar.llm import words
 
-ONE_IN = 8  # one shingle hash of so many is kept
+ONE_IN = 1  # one shingle hash of so many is kept
 
 _RESULT = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string,"
            " near_edited double, near_next double, edited_contained double")
@@ -34,7 +36,7 @@ class Sketch:
     __slots__ = ("kept", "size", "total")
 
     def __init__(self, shingles: np.ndarray, one_in: int = ONE_IN):
-        self.kept = shingles[shingles < np.uint64((1 << 64) // one_in)]
+        self.kept = shingles[shingles <= np.uint64(((1 << 64) - 1) // one_in)]
         self.size, self.total = len(shingles), int(shingles.sum(dtype=np.uint64))
 
     def text(self) -> str:

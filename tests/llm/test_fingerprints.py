@@ -52,6 +52,18 @@ def test_likeness_and_containment_follow_the_true_sets():
     assert a.likeness(b) == pytest.approx(0.2, abs=0.03)
 
 
+def test_likeness_of_short_texts_is_that_of_their_shingles():
+    random.seed(6)
+    for size in range(10, 51):
+        words_ = [f"w{random.randrange(10**6)}" for _ in range(size)]
+        near = [*words_]
+        near[random.randrange(size)] = "changed"
+        sets = [{tuple(w[i:i + 5]) for i in range(size - 4)} for w in (words_, near)]
+        a, b = fp.sketches([" ".join(words_), " ".join(near)])
+        assert a.likeness(b) == pytest.approx(len(sets[0] & sets[1]) / len(sets[0] | sets[1]))
+        assert a.contained_in(b) == pytest.approx(len(sets[0] & sets[1]) / len(sets[0]))
+
+
 def test_word_hashes_do_not_depend_on_block_size(monkeypatch):
     texts = pa.array(["one two\tthree  four", None, "", " ", "A b\nc d É e f g h", "x" * 90 + " y"])
     whole = words.word_hashes(texts)
