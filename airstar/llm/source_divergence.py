@@ -41,7 +41,8 @@ def _merged(tables: list[pa.Table]) -> pa.Table:
 
 def _term_counts(part: pa.RecordBatch) -> pa.Table:
     """Occurrences and documents of each term, by language and source."""
-    split = pc.split_pattern_regex(pc.ascii_lower(part.column("text").cast(pa.large_string())), NO_TERM)
+    # Not as large_string: split_pattern_regex returns broken strings for that type.
+    split = pc.split_pattern_regex(pc.ascii_lower(part.column("text").cast(pa.string())), NO_TERM)
     terms = pc.list_flatten(split)
     found = pc.not_equal(terms, "")  # a text that starts or ends between terms gives an empty one
     coded = terms.filter(found).dictionary_encode()
@@ -54,7 +55,7 @@ def _term_counts(part: pa.RecordBatch) -> pa.Table:
         "code": in_text["code"], "n": in_text["count_all"],
     }).group_by(["lang", "source", "code"], use_threads=False).aggregate([("n", "sum"), ("n", "count")])
     return pa.table({"lang": by_group["lang"], "source": by_group["source"],
-                     "term": coded.dictionary.cast(pa.string()).take(by_group["code"]),
+                     "term": coded.dictionary.take(by_group["code"]),
                      "n": by_group["n_sum"], "docs": by_group["n_count"]})
 
 
