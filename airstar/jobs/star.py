@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from airstar.operators import reports as rp
 from airstar.operators import readings as rd
 from airstar.plans import clean as clean_plan
 from airstar.plans import load as load_plan
+from airstar.plans import refresh
 from airstar.session import Scratch, prepare, work_dir
 from airstar.sources import csv as csv_io
 from airstar.sources import tables
@@ -217,18 +220,36 @@ def mean_aqi_after_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hourly_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """One hourly run: land the call log's accepted answers, rebuild clean, load the star."""
-    from airstar.plans import refresh
+    """One hourly run: land the call log's accepted answers, rebuild clean, load the star.
 
-    prepare(spark)
+    The failed calls are reported in a table next to the star.
+    """
+    wh = _existing_warehouse(spark, folder)
+    _refresh_into(spark, folder, wh)
+    return load_plan.loaded_facts(wh)
+
+
+def _refresh_into(spark: SparkSession, folder: str, wh: Warehouse) -> None:
     out = work_dir(spark, "refresh")
-    wh = Warehouse(spark, f"{out}/warehouse").import_star(
-        tables.wh_city(spark, folder), tables.wh_hour(spark, folder), tables.wh_fact(spark, folder))
     with Scratch(spark, "refresh") as scratch:
-        refresh.hourly_refresh(
+        run = refresh.hourly_refresh(
             spark, tables.raw_documents(spark, folder), tables.api_responses(spark, folder),
             tables.city_registry(spark, folder), wh, f"{out}/raw", f"{out}/aqi_clean", scratch)
-    return load_plan.loaded_facts(wh)
+        run.failures.write.parquet(f"{out}/failed_calls")
+
+
+def star_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each city held in every version of the star: as stored, after a full load, and after an hourly run on top.
+
+    All versions are read back from storage after the last load.
+    """
+    wh = _existing_warehouse(spark, folder)
+    load_into(spark, folder, wh)
+    _refresh_into(spark, folder, wh)
+    summaries = [rp.city_state(fx.star_join(star.dim_city(), star.dim_time(), star.fact_aqi()))
+                 .select(F.lit(number).cast("int").alias("version"), "*")
+                 for number, star in ((n, wh.at(n)) for n in sorted(wh.store.numbers()))]
+    return reduce(DataFrame.unionByName, summaries)
 
 
 # Cross-check SQL (DuckDB) over the same tables, used by the tests.

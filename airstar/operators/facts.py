@@ -131,6 +131,16 @@ def upsert_facts(stored: DataFrame, candidates: DataFrame, newest_wins: bool = F
     )
 
 
+def latest_facts(facts: DataFrame) -> DataFrame:
+    """One fact per ``(id_time, id_city)`` from several loads: the newest source reading, under the id given first.
+
+    Newest is the order of ``upsert_facts`` with ``newest_wins``; a computed id is greater than any earlier warehouse's.
+    """
+    newest = F.max(F.struct(*SOURCE_COLUMNS, *schemas.MEASURES, schemas.FACT_PARTITION)).alias("f")
+    return facts.groupBy(*FACT_KEYS).agg(F.min("id_fact").alias("id_fact"), newest).select(
+        *[c if c in ("id_fact", *FACT_KEYS) else f"f.{c}" for c in schemas.STORED_FACT.names])
+
+
 def revisions(before: DataFrame, after: DataFrame) -> DataFrame:
     """Measures of stored facts that a load overwrote with another value: (id_fact, measure, old_value, new_value).
 

@@ -26,6 +26,13 @@ def city_overview(star: DataFrame) -> DataFrame:
     )
 
 
+def city_state(star: DataFrame) -> DataFrame:
+    """Facts, latest hour and exact mean AQI per city and country."""
+    return star.groupBy(F.col("name").alias("ville"), F.col("country").alias("pays")).agg(
+        F.count(F.lit(1)).alias("n_facts"), F.max(fc.timestamp_of_hour("date", "hour")).alias("last_hour"),
+        fc.exact_mean("aqi").cast("decimal(10,2)").alias("aqi_moyen"))
+
+
 def mean_aqi_by_city(star: DataFrame) -> DataFrame:
     """Mean AQI per city name to 2 decimals, highest first, a NULL mean first of all."""
     return (

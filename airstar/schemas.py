@@ -112,6 +112,8 @@ FACT_PARTITION = "fact_month"
 STORED_FACT = T.StructType(
     FACT.fields + FACT_SOURCE.fields + [T.StructField(FACT_PARTITION, T.IntegerType())]
 )
+# A fact in a month that a load rewrote, with what the load did to it.
+CHANGED_FACT = T.StructType(STORED_FACT.fields + [T.StructField("change", T.StringType())])
 
 # Output of a load: the fact table with each fact's city and hour.
 LOADED_FACT_COLUMNS = ["id_fact", "id_time", "id_city", "name", "country", "date", "hour"] + MEASURES
