@@ -18,9 +18,10 @@ from airstar.operators import readings as rd
 from airstar.plans import clean as clean_plan
 from airstar.plans import load as load_plan
 from airstar.plans import refresh
+from airstar.plans.clean_table import CleanTable
 from airstar.session import Scratch, prepare, work_dir
 from airstar.sources import csv as csv_io
-from airstar.sources import tables
+from airstar.sources import landing, tables
 from airstar.sources.warehouse import Warehouse
 
 
@@ -39,13 +40,27 @@ def build_clean(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the clean table from every landed document and write it as CSV.
 
     Returns the published rows (fourteen columns, then extra component keys)
-    in city and time order.
+    in city and time order. The run's counts are reported next to the CSV.
     """
     docs, registry = _docs(spark, folder)
-    run = clean_plan.build_clean(docs, registry, Scratch(spark, "clean"), csv_path=f"{work_dir(spark, 'clean')}/aqi_clean")
+    out = work_dir(spark, "clean")
+    run = clean_plan.build_clean(docs, registry, Scratch(spark, "clean"), csv_path=f"{out}/aqi_clean")
+    run.report(docs.count()).write.parquet(f"{out}/run_report")
     return dd.sort_clean(run.published())
 
 
+def refresh_clean(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring a stored clean table up to date with the call log's accepted answers; returns what changed in it."""
+    docs, registry = _docs(spark, folder)
+    out = work_dir(spark, "clean-table")
+    clean = CleanTable(spark, f"{out}/clean")
+    with Scratch(spark, "clean-table") as scratch:
+        clean.refresh(docs, registry, scratch)
+        refresh.land_new_calls(spark, tables.api_responses(spark, folder), f"{out}/raw")
+        answers = rd.landed_documents(landing.read_landed(spark, f"{out}/raw"), batch=1)
+        return clean.refresh(answers, registry, scratch)
+
+
 def clean_run_report(spark: SparkSession, folder: str) -> DataFrame:
     """Files, entries, rows before and after deduplication, and rows per city of one clean run."""
     docs, registry = _docs(spark, folder)
@@ -205,10 +220,12 @@ def load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rebuild_star(spark: SparkSession, folder: str) -> DataFrame:
-    """Recreate the star empty and load every clean row into it; return its facts."""
-    wh = Warehouse(spark, f"{work_dir(spark, 'star')}/warehouse")
+    """Load every clean row into an empty star; return its facts. The rows offered to each table are reported next to it."""
+    out = work_dir(spark, "star")
+    wh = Warehouse(spark, f"{out}/warehouse")
     with Scratch(spark, "rebuild") as scratch:
-        load_plan.rebuild_star(clean_plan.build_clean(*_docs(spark, folder), scratch).clean, wh, scratch)
+        report = load_plan.rebuild_star(clean_plan.build_clean(*_docs(spark, folder), scratch).clean, wh, scratch)
+    load_plan.report_rows(spark, report).write.parquet(f"{out}/load_report")
     return load_plan.loaded_facts(wh)
 
 
