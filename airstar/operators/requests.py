@@ -129,7 +129,6 @@ def failure_reason(status) -> F.Column:
     s = F.col(status)
     return (F.when(s == 200, F.lit(None).cast("string"))
             .when(s.isNull(), F.lit("timeout"))
-            .when(s < 0, F.lit("unreachable"))
             .otherwise(F.concat(F.lit("http_"), s.cast("string"))))
 
 

@@ -32,7 +32,6 @@ def call_and_land(spark: SparkSession, requests: DataFrame, transport: api.Trans
                   pause_seconds: float = api.PAUSE_SECONDS, timeout_seconds: float = api.TIMEOUT_SECONDS,
                   parallel_calls: int = 1) -> CollectRun:
     """Call the API for every request and land each accepted answer."""
-    landing.ensure_root(spark, landed_root)
     # The answers stay in this folder, as the run's result reads them.
     responses = Scratch(spark, "calls").put(
         api.fetch_responses(requests, transport, pause_seconds, timeout_seconds, parallel_calls), "responses")
@@ -43,7 +42,8 @@ def call_and_land(spark: SparkSession, requests: DataFrame, transport: api.Trans
     landed = docs.count()
     if landed:
         landing.append_landed(docs, landed_root)
-    failures = rq.failed_responses(keyed).select("call_id", "ville", "fetched_at", "status", "reason")
+    reason = F.when(F.col("status") == api.UNREACHABLE, "unreachable").otherwise(F.col("reason")).alias("reason")
+    failures = rq.failed_responses(keyed).select("call_id", "ville", "fetched_at", "status", reason)
     return CollectRun(responses=keyed, failures=failures, landed=landed)
 
 

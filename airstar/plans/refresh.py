@@ -17,7 +17,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airstar.functions import columns as fc
 from airstar.operators import readings as rd
 from airstar.operators import requests as rq
 from airstar.plans import clean as clean_plan
@@ -36,15 +35,13 @@ class RefreshRun:
 
 def land_new_calls(spark: SparkSession, responses: DataFrame, landed_root: str) -> int:
     """Append accepted calls not landed yet; returns how many landed now."""
-    landing.ensure_root(spark, landed_root)
     with Scratch(spark, "landing") as scratch:
         offered = scratch.put(rq.land_documents(responses), "offered-calls")
-        # A repeated call has the same call time, so only the batch's dates can hold calls landed before.
-        day = fc.utc_date("fetched_at")
-        first, last = offered.agg(F.min(day), F.max(day)).first()
+        # A repeated call has the same call time, so only calls of the batch's time span can have landed before.
+        first, last = offered.agg(F.min("fetched_at"), F.max("fetched_at")).first()
         if first is None:
             return 0
-        already = landing.read_landed(spark, landed_root, first, last).select("slug", "call_id")
+        already = landing.read_landed(spark, landed_root).where(F.col("fetched_at").between(first, last)).select("slug", "call_id")
         docs = scratch.put(offered.join(already, ["slug", "call_id"], "left_anti"), "new-calls")
         n = docs.count()
         if n:

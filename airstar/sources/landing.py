@@ -1,10 +1,9 @@
-"""Landed documents as JSON Lines, one folder per city slug and call date.
+"""Landed documents: accepted API answers, in folders by city slug.
 
-Each accepted API answer becomes one line holding its call id, document
-name, call time to the microsecond and the response body untouched.
-Landing only ever appends, so two calls of one city in the same second
-both stay, and a document once landed is never overwritten. JSON Lines
-(unlike one pretty-printed file per call) splits across tasks.
+Each document keeps its call id, name, call time to the microsecond and the response body
+untouched. A landing only ever appends, so two calls of one city in the same second both
+stay, and it appears whole or not at all. Hourly landings are put together into fewer, larger
+files now and then, in the same step, so that their number does not grow with the hours.
 """
 
 from __future__ import annotations
@@ -13,39 +12,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from airstar.functions import columns as fc
+from airstar.sources.versions import VersionedTables
 
 LANDED = T.StructType([
     T.StructField("call_id", T.LongType()),
+    T.StructField("slug", T.StringType()),
     T.StructField("doc_name", T.StringType()),
     T.StructField("fetched_at", T.TimestampType()),
     T.StructField("body", T.StringType()),
-    T.StructField("slug", T.StringType()),
-    T.StructField("call_date", T.DateType()),
 ])
 
-_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
-
 
 def append_landed(docs: DataFrame, root: str) -> None:
-    """Append ``(call_id, slug, doc_name, fetched_at, body)`` rows under ``root/slug=<slug>/call_date=<UTC date>/``."""
-    (docs.select("call_id", "doc_name", "fetched_at", "body", "slug", fc.utc_date("fetched_at").alias("call_date"))
-     .hint("rebalance", "slug", "call_date")
-     .write.mode("append").options(**_OPTIONS).partitionBy("slug", "call_date").json(root))
-
-
-def ensure_root(spark: SparkSession, root: str) -> None:
-    """Create ``root`` as an empty landing folder if nothing has landed there yet."""
-    spark.createDataFrame([], LANDED).write.mode("append").options(**_OPTIONS).partitionBy("slug", "call_date").json(root)
+    """Append ``(call_id, slug, doc_name, fetched_at, body)`` rows to the documents under ``root``."""
+    draft = VersionedTables(docs.sparkSession, root).draft()
+    draft.extend("documents", docs, LANDED, sort=("fetched_at",), within="slug")
+    draft.publish()
 
 
-def read_landed(spark: SparkSession, root: str, first_date=None, last_date=None) -> DataFrame:
-    """Every document landed under ``root``, or only those of calls between two UTC dates (others are not read)."""
-    landed = spark.read.schema(LANDED).options(**_OPTIONS).json(root)
-    if first_date is not None:
-        landed = landed.where(F.col("call_date").between(first_date, last_date))
-    return (landed
-            .select("call_id", "slug", "doc_name", "fetched_at", "body"))
+def read_landed(spark: SparkSession, root: str) -> DataFrame:
+    """Every document landed under ``root``; none before the first landing."""
+    return VersionedTables(spark, root).version().read("documents", LANDED)
 
 
 def read_document_files(spark: SparkSession, root: str) -> DataFrame:
