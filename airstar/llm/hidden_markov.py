@@ -31,7 +31,8 @@ HEAD = 200_000  # most frequent words whose counts every task holds; counts of r
 CLASSES = 64  # classes of the words that are no symbols
 WARM_DOCUMENTS, WARM_WORDS, WARM_ROUNDS = 3_000, 256, 15  # sample that the first model is fitted on
 ROUNDS = 2  # Baum-Welch rounds over all training documents
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20  # text that a task scores at once; a longer text is scored stretch by stretch
+LEARN_BYTES, LEARN_WORDS = 1 << 20, 1024  # text and sequence length that a task learns from at once
 PRIOR = 0.1
 
 
@@ -65,6 +66,22 @@ class Model:
         owner = np.repeat(np.arange(len(lengths)), lengths)
         return np.bincount(owner, np.log(scale[row]), len(lengths)), (by_row, first, active, emitted, alpha, scale)
 
+    def likelihood(self, symbols: np.ndarray, lengths: np.ndarray, ahead: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each sequence's natural log-likelihood, and the chances of the state after it.
+
+        ``ahead`` has the chances of each sequence's first state, so a text can be scored in stretches. Only one step is held.
+        """
+        row, first, active, order = row_order(lengths)
+        by_row = np.empty(len(symbols), np.int64)
+        by_row[row] = symbols
+        logs, ahead, back = np.zeros(len(lengths)), ahead[order], np.argsort(order)
+        for a, n in zip(first.tolist(), active.tolist()):
+            now = ahead[:n] * self.emit[by_row[a:a + n]]
+            total = now.sum(axis=1)
+            logs[:n] += np.log(total)
+            ahead[:n] = now / total[:, None] @ self.move
+        return logs[back], ahead[back]
+
     def expected_counts(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Expected starts, moves and emissions of the sequences, by the forward-backward recursion."""
         _, (by_row, first, active, emitted, alpha, scale) = self.forward(symbols, lengths)
@@ -170,9 +187,10 @@ def _expect_batches(model: Model, lexicon: Lexicon):
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start, moves, emits = np.zeros(STATES), np.zeros((STATES, STATES)), np.zeros_like(model.emit)
         for batch in batches:
-            for part in words.slices(batch, limit=SLICE_BYTES):
-                for total, own in zip((start, moves, emits), model.expected_counts(*lexicon.sequences(part.column("text")))):
-                    total += own
+            for part in words.slices(batch, limit=LEARN_BYTES):
+                for texts in words.parts(part.column("text"), LEARN_BYTES):
+                    for total, own in zip((start, moves, emits), model.expected_counts(*lexicon.sequences(texts, LEARN_WORDS))):
+                        total += own
         used = np.flatnonzero(emits.any(axis=1))
         symbol = np.concatenate([used, -1 - np.arange(STATES), [-100]]).astype(np.int32)
         values = np.vstack([emits[used], moves, start])
@@ -227,23 +245,35 @@ def _score_batches(model: Model, lexicon: Lexicon):
         row = TaskContext.get().partitionId() << 36
         for batch in batches:
             for part in words.slices(batch, limit=SLICE_BYTES):
-                n = part.num_rows
-                hashes, counts, endings = words.hashed_words(part.column("text"))
-                symbol, count, known = lexicon.look_up(hashes, endings)
-                owner = np.repeat(np.arange(n), counts)
-                log = np.where(known, np.log10(count + PRIOR), 0)
-                other = symbol >= lexicon.symbols
-                likelihood, _ = model.forward(np.insert(symbol, np.cumsum(counts), lexicon.end), counts + 1)
-                rare = np.r_[0, np.cumsum(np.bincount(owner[~known], minlength=n))].astype(np.int32)
-                columns = [
-                    pa.array(row + np.arange(n)), part.column("doc_id"), part.column("held_out"), pa.array(counts + 1),
-                    pa.array(np.bincount(owner, known, n).astype(np.int64)), pa.array(np.bincount(owner, log, n)),
-                    pa.array(np.bincount(owner, log * other, n)),
-                    pa.array(np.bincount(owner[other], lexicon.class_log[symbol[other] - lexicon.symbols], n)),
-                    pa.array(likelihood / np.log(10)),
-                    pa.ListArray.from_arrays(pa.array(rare), pa.array(hashes[~known].view(np.int64)))]
-                yield pa.RecordBatch.from_arrays(columns, [f.split()[0] for f in _SCORED.split(", ")])
-                row += n
+                yield scored(part, row)
+                row += part.num_rows
+
+    def scored(part: pa.RecordBatch, row: int) -> pa.RecordBatch:
+        n = part.num_rows
+        ahead, tokens, known_words = np.tile(model.start, (n, 1)), np.ones(n, np.int64), np.zeros(n, np.int64)
+        head, other_words, classes, sequence = np.zeros((4, n))
+        rare, rare_words = np.zeros(n, np.int64), []
+        for texts in words.parts(part.column("text"), SLICE_BYTES):
+            hashes, counts, endings = words.hashed_words(texts)
+            symbol, count, known = lexicon.look_up(hashes, endings)
+            owner = np.repeat(np.arange(n), counts)
+            log = np.where(known, np.log10(count + PRIOR), 0)
+            other = symbol >= lexicon.symbols
+            logs, ahead = model.likelihood(symbol, counts, ahead)
+            tokens += counts
+            known_words += np.bincount(owner, known, n).astype(np.int64)
+            head += np.bincount(owner, log, n)
+            other_words += np.bincount(owner, log * other, n)
+            classes += np.bincount(owner[other], lexicon.class_log[symbol[other] - lexicon.symbols], n)
+            sequence += logs
+            rare += np.bincount(owner[~known], minlength=n)
+            rare_words.append(hashes[~known].view(np.int64))
+        sequence += np.log(ahead @ model.emit[lexicon.end])
+        columns = [
+            pa.array(row + np.arange(n)), part.column("doc_id"), part.column("held_out"), pa.array(tokens), pa.array(known_words),
+            pa.array(head), pa.array(other_words), pa.array(classes), pa.array(sequence / np.log(10)),
+            pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(rare)].astype(np.int32)), pa.array(np.concatenate(rare_words)))]
+        return pa.RecordBatch.from_arrays(columns, [f.split()[0] for f in _SCORED.split(", ")])
     return score
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -84,7 +85,7 @@ def page_blocks(page: str) -> tuple[list[str], list[int]]:
     def flush() -> None:
         nonlocal linked
         if parts:
-            text = " ".join(html.unescape("".join(parts)).split())
+            text = " ".join("".join(parts).split())
             if text:
                 tag, bits = stack[-1]
                 n = len(text)
@@ -99,12 +100,12 @@ def page_blocks(page: str) -> tuple[list[str], list[int]]:
             parts.clear()
         linked = 0
 
-    at, end = 0, len(page)
+    at, end, opened = 0, len(page), Counter()  # how many elements of each tag are open
     while at < end:
         m = _TAG.search(page, at)
         text = page[at:m.start() if m else end]
         if text:
-            parts.append(text)
+            parts.append(html.unescape(text))  # before joining: no reference goes on behind a tag
             linked += len(text) * (in_link > 0)
         if not m:
             break
@@ -128,14 +129,16 @@ def page_blocks(page: str) -> tuple[list[str], list[int]]:
         else:
             flush()
             if closing:
-                for k in range(len(stack) - 1, 0, -1):
-                    if stack[k][0] == tag:
-                        del stack[k:]
-                        in_link = 0
-                        break
+                if opened[tag]:
+                    in_link = 0
+                    last = None
+                    while last != tag:
+                        last = stack.pop()[0]
+                        opened[last] -= 1
             elif tag not in _VOID:
                 while len(stack) > 1 and (stack[-1][0] == "p" or stack[-1][0] in _CLOSES.get(tag, ())):
-                    stack.pop()
+                    opened[stack.pop()[0]] -= 1
+                opened[tag] += 1
                 stack.append((tag, stack[-1][1] | _tag_bits(tag, m[4])))
     flush()
     return texts, features

@@ -31,7 +31,8 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])([0-9]+)\.([0-9]+)\.([0-9]+)\.([0-9]+)")
 _CARD = re.compile(r"(?<![0-9])[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_TOKEN = re.compile(r"[^\x09-\x0D\x20]*[0-9@][^\x09-\x0D\x20]*")
+# Starts at the beginning of a word only, and gives a word without a mark up at once.
+_TOKEN = re.compile(r"(?<![^\x09-\x0D\x20])[^\x09-\x0D\x200-9@]*+[0-9@][^\x09-\x0D\x20]*")
 _MARKS = np.zeros(256, bool)
 _MARKS[[*range(48, 58), 64]] = True
 #: Lower-case beginnings of words that announce a kind of personal data.
@@ -67,7 +68,7 @@ def pattern_spans(text: str) -> list[Span]:
     """Leftmost non-overlapping pattern matches of each kind, by kind, then start."""
     found = list(_emails(text))
     found += [("ip", m.start(), m.end()) for m in _IP.finditer(text)
-              if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m.groups())]
+              if all(len(own := part.lstrip("0")) <= 3 and int(own or 0) <= 255 for part in m.groups())]
     for m in _CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
         if 16 <= len(digits) <= 19 and passes_luhn(digits):

@@ -82,9 +82,9 @@ def novel_spans(text: str, known: list[Span], novelty: Novelty) -> list[Span]:
     if not any(word in lower for word in SENSITIVE):
         return found
     for near in _NEAR.finditer(text):
-        for m in _CANDIDATE.finditer(text, max(near.end(), done)):
-            if m.start() > near.end() + REACH:
-                break
+        # A candidate of 12 characters that begins within reach ends within the searched stretch, or goes on behind it.
+        while begins := _CANDIDATE.search(text, max(near.end(), done), near.end() + REACH + 12):
+            m = _CANDIDATE.match(text, begins.start())
             done = m.end()
             mixed = any(c.isdigit() for c in m[0]) and any(c.isalpha() for c in m[0])
             if mixed and not overlaps(m.start(), m.end(), known) and novelty(text, m.start(), m.end()) >= NOVELTY:

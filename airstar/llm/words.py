@@ -168,6 +168,19 @@ def slices(batch: pa.RecordBatch, column: str = "text", limit: int = 4 << 20):
         at = end
 
 
+def parts(texts: pa.Array, limit: int):
+    """The texts as they are; or, if there is one only and it is longer, its stretches of about ``limit`` bytes, cut at white space."""
+    data, offsets = text_buffer(texts)
+    if len(texts) != 1 or len(data) <= limit:
+        yield texts
+        return
+    at = 0
+    while at < len(data):
+        end = _cut(data, offsets, at + limit) if at + limit < len(data) else len(data)
+        yield pa.Array.from_buffers(pa.large_string(), 1, [None, pa.py_buffer(np.array([0, end - at])), pa.py_buffer(data[at:end])])
+        at = end
+
+
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first n powers of an odd hash base and of its inverse, both modulo 2**64."""
     return _POWERS.of(n)

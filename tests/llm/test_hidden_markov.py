@@ -8,9 +8,11 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from airstar.llm import hidden_markov as hm
+from airstar.llm import words
 from airstar.session import Scratch
 
 
@@ -71,3 +73,29 @@ def test_rows_are_laid_out_by_step(lengths):
     row, first, active, _ = hm.row_order(np.array(lengths))
     assert sorted(row.tolist()) == list(range(sum(lengths)))
     assert active.sum() == sum(lengths) and first[0] == 0
+
+
+def test_long_texts_are_scored_in_stretches_with_the_same_result(monkeypatch):
+    monkeypatch.setattr(hm, "STATES", 3)
+    rng = np.random.default_rng(4)
+    model = hm.Model(rng.dirichlet([1] * 3), rng.dirichlet([1] * 3, 3), rng.dirichlet([1] * 5, 3).T)
+    sequences = [rng.integers(0, 5, n) for n in (7, 0, 1, 300, 7)]
+    lengths = np.array([len(s) for s in sequences])
+    filled = [s for s in sequences if len(s)]
+    want = model.forward(np.concatenate(filled), lengths[lengths > 0])[0]
+    ahead = np.tile(model.start, (5, 1))
+    got, _ = model.likelihood(np.concatenate(sequences), lengths, ahead)
+    assert np.allclose(got[lengths > 0], want) and got[1] == 0
+    total, ahead = 0, ahead[:1]
+    for stretch in np.split(sequences[3], [0, 50, 51, 200]):
+        own, ahead = model.likelihood(stretch, np.array([len(stretch)]), ahead)
+        total += own[0]
+    assert np.isclose(total, got[3])
+
+
+def test_a_long_text_is_cut_between_words():
+    text = "añb " * 1000 + "x" * 500 + " end"
+    cut = [p[0].as_py() for p in words.parts(pa.array([text]), 64)]
+    assert "".join(cut) == text and len(cut) > 40
+    assert sum(len(c.split()) for c in cut) == len(text.split())
+    assert len(list(words.parts(pa.array([text, "b"]), 64))) == 1

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import time
 
 import numpy as np
 
@@ -61,3 +62,11 @@ def test_decoding_finds_the_best_of_all_labellings():
 
 def test_empty_table(spark):
     assert pt.extract_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_stray_closing_tags_take_linear_time_and_references_end_at_tags():
+    began = time.monotonic()
+    blocks, _ = pt.page_blocks("<div>" * 60_000 + "a</section>" * 60_000 + "</div>b")
+    assert time.monotonic() - began < 20
+    assert blocks == ["a"] * 60_000 + ["b"]
+    assert pt.page_blocks("<p>&<b>amp;</b> &amp;amp; &lt<i>;</i>")[0] == ["&amp; &amp; <;"]

@@ -6,6 +6,7 @@ All addresses and numbers here are made up for the test.
 import hashlib
 import random
 import re
+import time
 
 from airstar.llm import personal_data as pd
 
@@ -66,3 +67,12 @@ def test_a_distant_repetition_takes_the_same_label():
 
 def test_empty_table(spark):
     assert pd.find_personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_leading_zeros_and_long_words_without_spaces():
+    weights = pd.fit([])
+    texts = ["0" * 5000 + "1.1.1.1", "000.0.00.0255 0256.1.1.1", "中" * 1_000_000 + " 1", "a" * 500_000 + "7 " + "b" * 500_000]
+    began = time.monotonic()
+    spans = [pd.scan_texts([text], weights)[0][0] for text in texts]
+    assert time.monotonic() - began < 10
+    assert spans == [[("ip", 0, 5007)], [("ip", 0, 13)], [], []]
