@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from airstar.sources.versions import VersionedTables
+from airstar.sources.versions import Draft, VersionedTables
 
 LANDED = T.StructType([
     T.StructField("call_id", T.LongType()),
@@ -23,10 +23,15 @@ LANDED = T.StructType([
 ])
 
 
+def add_landed(draft: Draft, docs: DataFrame) -> None:
+    """Add ``(call_id, slug, doc_name, fetched_at, body)`` rows to the next version of a landing area."""
+    draft.extend("documents", docs, LANDED, sort=("fetched_at",), within="slug")
+
+
 def append_landed(docs: DataFrame, root: str) -> None:
-    """Append ``(call_id, slug, doc_name, fetched_at, body)`` rows to the documents under ``root``."""
+    """Land ``(call_id, slug, doc_name, fetched_at, body)`` rows under ``root``."""
     draft = VersionedTables(docs.sparkSession, root).draft()
-    draft.extend("documents", docs, LANDED, sort=("fetched_at",), within="slug")
+    add_landed(draft, docs)
     draft.publish()
 
 
