@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airstar.operators import air_quality as aq
 from airstar.operators import checks as ck
 from airstar.operators import facts as fx
 from airstar.operators import reports as rp
@@ -40,6 +41,16 @@ def pollutant_drivers(spark: SparkSession, folder: str) -> DataFrame:
     return rp.pollutant_drivers(_star(spark, folder))
 
 
+def guideline_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Days on which each city's air broke the health guidelines, by pollutant and year."""
+    return aq.guideline_days(_star(spark, folder))
+
+
+def recheck_aqi(spark: SparkSession, folder: str) -> DataFrame:
+    """Facts whose air-quality index is missing or does not follow from their pollutants."""
+    return aq.recheck_aqi(_star(spark, folder))
+
+
 def mean_aqi_by_city(spark: SparkSession, folder: str) -> DataFrame:
     return rp.mean_aqi_by_city(_star(spark, folder))
 
