@@ -13,6 +13,7 @@ from airstar.operators import checks as ck
 from airstar.operators import dedup as dd
 from airstar.operators import dimensions as dims
 from airstar.operators import facts as fx
+from airstar.operators import forecast as fo
 from airstar.operators import reports as rp
 from airstar.operators import readings as rd
 from airstar.plans import clean as clean_plan
@@ -229,6 +230,20 @@ def rebuild_star(spark: SparkSession, folder: str) -> DataFrame:
     return load_plan.loaded_facts(wh)
 
 
+def forecast_pm2_5(spark: SparkSession, folder: str) -> DataFrame:
+    """Each city's fine particles a day ahead, for the last week and the next day. The model and its error are stored."""
+    latest = dd.latest_per_hour(_clean(spark, folder)).select("ville", "date_heure", "pm2_5")
+    latest = Scratch(spark, "forecast").put(latest, "latest")
+    last = latest.agg(F.max(fc.epoch_hour("date_heure"))).first()[0] or 0
+    rows = Scratch(spark, "forecast").put(fo.day_ahead(latest), "features")
+    model, out = fo.learn(rows, last), work_dir(spark, "forecast")
+    if model:
+        model.write().save(f"{out}/model")
+    found = fo.forecast(rows, model, last)
+    fo.errors(found).write.parquet(f"{out}/errors")
+    return found.select("ville", "hour", "forecast", "actual")
+
+
 def mean_aqi_after_load(spark: SparkSession, folder: str) -> DataFrame:
     """Clean, load into the existing star and report mean AQI per city, in one run."""
     wh = _existing_warehouse(spark, folder)
