@@ -20,6 +20,7 @@ from airstar.plans import load as load_plan
 from airstar.session import Scratch
 from airstar.sources import api
 from airstar.sources import csv as csv_io
+from airstar.sources.versions import VersionedTables
 from airstar.sources.warehouse import Warehouse
 from airstar.streaming import jobs as sj
 from tests.builders import REGISTRY_ROWS, body, doc, documents, entry, epoch, registry, ts
@@ -147,21 +148,20 @@ def test_keys_that_only_look_alike_are_no_duplicates(spark):
     assert sorted(got) == [("wh_fact", "id_fact", "900", 2), ("wh_fact", "id_time,id_city", "40|7", 2)]
 
 
-def test_months_that_were_not_published_are_put_in_place_by_the_next_load(spark, scratch, monkeypatch):
+def test_months_that_were_not_published_stay_unseen_until_the_next_load(spark, scratch, monkeypatch):
     wh = Warehouse(spark, os.path.join(scratch, "wh")).import_star(
         spark.createDataFrame(CITIES, schemas.DIM_CITY), spark.createDataFrame(HOURS, schemas.DIM_TIME),
         spark.createDataFrame(FACTS, schemas.FACT))
-    load = sj.upsert_batch(registry(spark), wh)
+    load, before = sj.upsert_batch(registry(spark), wh), sorted(wh.fact_aqi().collect())
 
-    def fail(self, pending):  # as if the run ended while it replaced the old files
-        spark.createDataFrame([], schemas.STORED_FACT).write.mode("overwrite").partitionBy("fact_month").parquet(wh.path("fact_aqi"))
+    def fail(self, number, listed):  # as if the run ended when all its files were written
         raise RuntimeError("stopped")
 
     with monkeypatch.context() as broken:
-        broken.setattr(Warehouse, "_put_in_place", fail)
+        broken.setattr(VersionedTables, "write_list", fail)
         with pytest.raises(RuntimeError):
             load(documents(spark, DOCS), 0)
-    assert wh.fact_aqi().count() == 0
+    assert sorted(wh.fact_aqi().collect()) == before and len(before) == len(FACTS)
     load(documents(spark, DOCS), 0)
     assert {r["id_fact"] for r in wh.fact_aqi().collect()} > {900, 901}
     assert wh.fact_aqi().count() == 4
