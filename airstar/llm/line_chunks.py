@@ -19,6 +19,12 @@ from pyspark.sql import functions as F
 from airstar.session import Scratch
 
 PASSAGE_WORDS = 40  # a passage with fewer words stays
+COMMON = 1000  # a key with more than one in so many rows is common; there are fewer such keys than this
+
+_SPACE = " \t\r\n\f\v"
+# Scripts written without spaces: two characters count as a word.
+_UNSPACED = "".join(rf"\p{{Is{script}}}" for script in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
+_WORD = rf"(?:[{_UNSPACED}]{{1,2}}+|[^\s{_UNSPACED}]++)\s*+"
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -27,11 +33,11 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _words(text: Column) -> Column:
-    return F.length(text) - F.length(F.replace(F.replace(text, F.lit(" "), F.lit("")), F.lit("\n"), F.lit(""))) + 1
+    return F.length(F.regexp_replace(F.btrim(text, F.lit(_SPACE)), _WORD, "w"))
 
 
 def _blank(text: Column) -> Column:
-    return F.btrim(text, F.lit(" \t\r\n\f\v")) == ""
+    return F.btrim(text, F.lit(_SPACE)) == ""
 
 
 def chunks(text: Column) -> Column:
@@ -67,14 +73,25 @@ def _stretches(run: Column, least: int) -> Column:
     return F.array_distinct(F.filter(F.flatten(F.transform(run, around)), lambda s: s["lines"].isNotNull()))
 
 
+def _join_groups(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """Inner join of ``rows`` and their ``groups``, which have one row and the row count ``n`` for each key.
+
+    Common keys are few whatever the input, so they are broadcast: no task gets all rows of one.
+    """
+    common = F.col("n") * COMMON > rows.count()
+    often, seldom = (F.broadcast(groups.where(common).drop("n")), groups.where(~common).drop("n"))
+    return rows.join(often, key).unionByName(rows.join(often, key, "left_anti").join(seldom, key))
+
+
 def remove_repeated_passages(docs: DataFrame, scratch: Scratch, passage_words: int = PASSAGE_WORDS) -> DataFrame:
     """``docs`` with every later copy of a shared passage taken out of ``text``.
 
     The first copy, by doc_id and place, stays. Whole lines are compared by their SHA-256,
     so a passage counts when its lines are equal; blank lines in it do not count and go
-    with it. All columns stay; ``removed_chunks`` is added, or
-    replaced, and says how many lines with words a text lost. A copied document loses all its text
-    and keeps its row. NULL and empty texts stay as they are. Rows that are equal in doc_id
+    with it. Words are what white space parts, however much of it; in scripts without
+    spaces two characters count as one. All columns stay; ``removed_chunks`` is added, or
+    replaced, and says how many lines with words a text lost. A copied document loses all
+    its text and keeps its row. NULL and empty texts stay as they are. Rows that are equal in doc_id
     and text count as one document and are treated alike; a NULL doc_id comes first.
     """
     kept = [c for c in docs.columns if c != "removed_chunks"]
@@ -86,17 +103,18 @@ def remove_repeated_passages(docs: DataFrame, scratch: Scratch, passage_words: i
     lines = scratch.put(parts.select(
         "id", "version", "place", F.left(F.sha2("line", 256), F.lit(32)).alias("digest"),
         _words(F.col("line")).cast("int").alias("words")), "lines")
-    again = lines.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1").select("digest")
+    again = scratch.put(lines.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1"), "repeated-lines")
     in_text = "row_number() over (partition by id, version order by place)"  # no more rows than the text has lines
-    runs = lines.join(again, "digest").distinct().withColumn("run", F.col("place") - F.expr(in_text)).groupBy(
+    runs = _join_groups(lines, again, "digest").distinct().withColumn("run", F.col("place") - F.expr(in_text)).groupBy(
         "id", "version", "run").agg(F.sum("words").alias("words"), F.sort_array(F.collect_list(
             F.struct("place", "digest", "words"))).alias("lines")).where(F.col("words") >= passage_words)
     stretch = F.slice("lines", F.col("at.first") + 1, F.col("at.lines"))
     found = scratch.put(runs.select("id", "version", "lines", F.explode(_stretches(F.col("lines"), passage_words)).alias("at")).select(
         "id", "version", F.get("lines", F.col("at.first"))["place"].alias("place"), F.col("at.lines").alias("size"),
         F.sha2(F.array_join(stretch["digest"], ""), 256).alias("passage")), "passages")
-    first = found.groupBy("passage").agg(F.min(F.struct("id", "version", "place")).alias("first"))
-    later = found.join(first, "passage").where(F.struct("id", "version", "place") != F.col("first"))
+    first = scratch.put(found.groupBy("passage").agg(
+        F.count("*").alias("n"), F.min(F.struct("id", "version", "place")).alias("first")).where("n > 1"), "first-copies")
+    later = _join_groups(found, first, "passage").where(F.struct("id", "version", "place") != F.col("first"))
     removed = later.select("id", "version", F.explode(F.expr("sequence(place, place + size - 1)")).alias("place")).distinct(
         ).groupBy("id", "version").agg(F.collect_list("place").alias("places"))
 

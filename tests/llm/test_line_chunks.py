@@ -95,3 +95,50 @@ def test_passages_of_short_lines_are_taken_out_whole(spark):
             want[2 * k + copy] = "\n".join([*before, *after]) if copy else rows[-1][1]
     got = lc.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), Scratch(spark)).collect()
     assert {r.doc_id: r.text for r in got} == want
+
+
+def _shared(spark, passage):
+    """Whether the second of two documents around a passage loses exactly that passage."""
+    rows = [(1, f"one before\n{passage}\none after"), (2, f"two before\n{passage}\ntwo after")]
+    got = {r.doc_id: r.text for r in lc.remove_repeated_passages(
+        spark.createDataFrame(rows, "doc_id long, text string"), Scratch(spark)).collect()}
+    assert got[1] == rows[0][1]
+    assert got[2] in (rows[1][1], "two before\ntwo after")
+    return got[2] != rows[1][1]
+
+
+def test_words_are_counted_whatever_parts_them(spark):
+    rng = random.Random(16)
+    assert not _shared(spark, " " * 60 + "}")
+    assert not _shared(spark, "\n".join(" " * 20 + name + " " * 30 + "= 0;" for name in ("a", "bc", "def")))
+    assert _shared(spark, _line(rng, 60).replace(" ", "\t"))
+    assert _shared(spark, "".join(chr(rng.randrange(0x4E00, 0x9FA5)) for _ in range(520)))
+
+
+def _plain_removal(texts, least):
+    """Every pair of equal stretches of lines of at least ``least`` words, marked in the later place."""
+    lines = [t.split("\n") for t in texts]
+    gone = [set() for _ in texts]
+    places = [(d, i) for d, own in enumerate(lines) for i in range(len(own))]
+    for d, i in places:
+        for e, j in places:
+            if (e, j) >= (d, i):
+                break
+            size = 0
+            while i + size < len(lines[d]) and j + size < len(lines[e]) and lines[d][i + size] == lines[e][j + size]:
+                size += 1
+            if sum(len(line.split()) for line in lines[d][i:i + size]) >= least:
+                gone[d].update(range(i, i + size))
+    return ["\n".join(line for i, line in enumerate(own) if i not in out) for own, out in zip(lines, gone)]
+
+
+def test_removal_equals_comparing_all_stretches_of_lines(spark):
+    rng = random.Random(17)
+    pool = [_line(rng, rng.randrange(1, 16)) for _ in range(25)]
+    texts = []
+    for _ in range(60):
+        at = rng.randrange(len(pool))
+        texts.append("\n".join([*rng.choices(pool, k=rng.randrange(1, 6)), *pool[at:at + rng.randrange(1, 9)],
+                                _line(rng, 5), *rng.choices(pool, k=rng.randrange(4))]))
+    got = lc.remove_repeated_passages(spark.createDataFrame(enumerate(texts), "doc_id long, text string"), Scratch(spark), 30)
+    assert [r.text for r in got.orderBy("doc_id").collect()] == _plain_removal(texts, 30)
