@@ -2,8 +2,9 @@
 
 A sketch keeps every five-word shingle hash below a fixed share of the hash range, so
 its size follows the text. Two sketches hold the same hashes wherever their texts agree.
-The share is the whole range: a text of a dozen words has only eight shingles, and any
-left out would make its likeness to another text a guess.
+The share is a half for every text: a text of a dozen words has only eight shingles, and
+a smaller share would leave too few to compare. Four bytes of each kept hash are stored,
+so a sketch takes about 40 % of its text's size.
 They merge by union, and they estimate containment as well as similarity, also between a
 short and a very long text.
 """
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from airstar.llm import words
 
-ONE_IN = 1  # one shingle hash of so many is kept
+ONE_IN = 2  # one shingle hash of so many is kept
 
 _RESULT = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string,"
            " near_edited double, near_next double, edited_contained double")
@@ -30,18 +31,19 @@ _RESULT = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string,
 class Sketch:
     """The kept hashes of one text, with the count and the sum of all its shingle hashes.
 
-    Count and sum tell texts apart that are too short for any hash to be kept.
+    Count and sum tell texts apart that are too short for any hash to be kept. Whether a
+    hash is kept depends on its high bits; its low 32 bits are what is stored.
     """
 
     __slots__ = ("kept", "size", "total")
 
     def __init__(self, shingles: np.ndarray, one_in: int = ONE_IN):
-        self.kept = shingles[shingles <= np.uint64(((1 << 64) - 1) // one_in)]
+        self.kept = np.unique(shingles[shingles <= np.uint64(((1 << 64) - 1) // one_in)].astype(np.uint32))
         self.size, self.total = len(shingles), int(shingles.sum(dtype=np.uint64))
 
     def text(self) -> str:
-        """``<shingles>.<sum>.<kept hashes, ascending, 8 bytes each in base64>``"""
-        return f"{self.size}.{self.total:x}.{base64.b64encode(self.kept.astype('>u8').tobytes()).decode()}"
+        """``<shingles>.<sum>.<kept hashes, ascending, 4 bytes each in base64>``"""
+        return f"{self.size}.{self.total:x}.{base64.b64encode(self.kept.astype('>u4').tobytes()).decode()}"
 
     def shared(self, other: Sketch) -> int:
         return len(np.intersect1d(self.kept, other.kept, assume_unique=True))
@@ -84,16 +86,16 @@ def _runs(batches: Iterator[pa.RecordBatch], limit: int = 4 << 20):
         yield run
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compare(batches: Iterator[pa.RecordBatch], one_in: int) -> Iterator[pa.RecordBatch]:
     names = [f.split()[0] for f in _RESULT.split(",")]
     for run in _runs(batches):
         pairs = [(a, b) for a, b in zip(run, run[1:]) if not a[1] and a[0] == b[0]]
         if not pairs:
             continue
-        own = dict(zip(map(id, run), sketches([r[3] for r in run])))
+        own = dict(zip(map(id, run), sketches([r[3] for r in run], one_in)))
         edits = [edited_text(a[3], b[3]) for a, b in pairs]
         columns = [[] for _ in names]
-        for (a, b), edit, after in zip(pairs, edits, sketches(edits)):
+        for (a, b), edit, after in zip(pairs, edits, sketches(edits, one_in)):
             before = own[id(a)]
             for column, value in zip(columns, (
                     a[2], len(a[3]), hashlib.sha256(edit.encode()).hexdigest(), before.text(), after.text(),
@@ -103,7 +105,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 2 + [pa.string()] * 3 + [pa.float64()] * 3)], names)
 
 
-def fingerprint_edits(docs: DataFrame, buckets: int | None = None) -> DataFrame:
+def fingerprint_edits(docs: DataFrame, buckets: int | None = None, one_in: int = ONE_IN) -> DataFrame:
     """Fingerprint every text, and the text as edited with its successor's beginning.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. A document's
@@ -111,7 +113,8 @@ def fingerprint_edits(docs: DataFrame, buckets: int | None = None) -> DataFrame:
     document after the last. The edited text replaces the last half of the code points by
     as many of the successor's first, or all it has. NULL text counts as empty.
     near_edited and near_next compare the text with the edited text and with the
-    successor; edited_contained is the share of the edited text found in the original.
+    successor; edited_contained is the share of the edited text found in the original. They
+    are estimates from one shingle hash in ``one_in``, and exact when that is 1.
 
     Texts move once: to one of ``buckets`` ranges of doc_id, four times the shuffle
     partitions by default. The first document of a range also visits the range before
@@ -143,7 +146,7 @@ def fingerprint_edits(docs: DataFrame, buckets: int | None = None) -> DataFrame:
 
     return (rows.mapInArrow(place, "bucket int, visitor boolean, doc_id long, text string")
             .repartition("bucket").sortWithinPartitions("bucket", "visitor", "doc_id", "text")
-            .mapInArrow(_compare, _RESULT))
+            .mapInArrow(lambda batches: _compare(batches, one_in), _RESULT))
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 import hashlib
 import random
+import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -59,11 +61,48 @@ def test_likeness_of_short_texts_is_that_of_their_shingles():
         near = [*words_]
         near[random.randrange(size)] = "changed"
         sets = [{tuple(w[i:i + 5]) for i in range(size - 4)} for w in (words_, near)]
-        a, b = fp.sketches([" ".join(words_), " ".join(near)])
+        a, b = fp.sketches([" ".join(words_), " ".join(near)], one_in=1)
         assert a.likeness(b) == pytest.approx(len(sets[0] & sets[1]) / len(sets[0] | sets[1]))
         assert a.contained_in(b) == pytest.approx(len(sets[0] & sets[1]) / len(sets[0]))
 
 
+def _shingles(text):
+    own = re.findall(r"[^ \t-\r]+", re.sub("[A-Z]+", lambda m: m[0].lower(), text))
+    return {tuple(own[i:i + 5]) for i in range(max(len(own) - 4, min(len(own), 1)))}
+
+
+def _alike(one, other):
+    return len(one & other) / len(one | other) if one | other else 1.0
+
+
+def test_with_every_hash_kept_the_results_are_those_of_the_shingle_sets(spark):
+    rows = _docs()
+    got = fp.fingerprint_edits(spark.createDataFrame(rows, "doc_id long, text string"), buckets=3, one_in=1).collect()
+    got.sort(key=lambda r: (r.doc_id is not None, r.doc_id or 0))
+    texts = [t or "" for _, t in sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1] or ""))]
+    for row, text, following in zip(got, texts, texts[1:] + texts[:1]):
+        own, edited = _shingles(text), _shingles(fp.edited_text(text, following))
+        assert int(row.fingerprint.split(".")[0]) == len(own)
+        assert row.near_edited == pytest.approx(_alike(own, edited))
+        assert row.near_next == pytest.approx(_alike(own, _shingles(following)))
+
+
+def test_errors_on_short_texts_are_small_and_sketches_smaller_than_texts():
+    random.seed(7)
+    pairs, true = [], []
+    for _ in range(3000):
+        size = random.randrange(10, 51)
+        own = [f"w{random.randrange(10**5)}" for _ in range(size)]
+        near = own[:size // 2] + [f"v{random.randrange(10**5)}" for _ in range(size - size // 2)]
+        pairs += [" ".join(own), " ".join(near)]
+        true.append(_alike(*map(_shingles, pairs[-2:])))
+    found = fp.sketches(pairs)
+    errors = np.array([a.likeness(b) for a, b in zip(found[::2], found[1::2])]) - true
+    assert abs(errors.mean()) < 0.01
+    assert np.sqrt((errors**2).mean()) < 0.1
+    assert sum(len(f.text()) for f in found) < 0.75 * sum(map(len, pairs))
+
+
 def test_word_hashes_do_not_depend_on_block_size(monkeypatch):
     texts = pa.array(["one two\tthree  four", None, "", " ", "A b\nc d É e f g h", "x" * 90 + " y"])
     whole = words.word_hashes(texts)
