@@ -1,13 +1,14 @@
-"""Find benchmark items inside training documents with a BM25 index and block-max bounds.
+"""Find benchmark items inside training documents with an inverted BM25 index.
 
 The benchmark is the indexed side and every passage of every document is a query. Items
 are cut into segments of up to 32 words; passages are windows of 64 words that overlap by
 half, so each segment lies whole in some passage. A segment's BM25 score is divided by
 the score of its own text, which makes 1 a full match and one threshold fit all.
 
-Segments are indexed in blocks, with the greatest weight of each term in each block. A
-passage opens only the blocks whose summed maxima reach the threshold, and scores their
-segments exactly, so nothing above the threshold is missed. Items found this way are
+With its common terms alone, a passage stays below the threshold. So a segment is posted
+only under its rarer terms, from the pivot on where the weights reach the threshold, and
+a passage scores only the segments that it meets there. Nothing above the threshold is
+missed. Items found this way are
 verified: their question and their answer must both overlap with the words around the
 passage. They overlap by shared shingles, or by words in order, where punctuation at the
 edges of words does not count and an answer stands behind its question.
@@ -17,7 +18,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import reduce
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +31,9 @@ from airstar.llm import words
 SEGMENT_WORDS = 32
 THRESHOLD = 0.6  # share of a segment's own score from which it is retrieved
 OVERLAP = 0.8  # share of the question's and the answer's five-word shingles, or words in order, that must be near
-BLOCK_SEGMENTS = 4
-INDEX_ITEMS = 256  # items in one index; a larger benchmark is searched index by index
+INDEX_CHARS = 1 << 25  # text in one index, some 100,000 items; a larger benchmark is searched index by index
+PORTION = 1 << 20  # postings or weights that are looked at in one step
+ROUNDING = 1e-5  # pivots and scores are sums in another order
 K1, B = 1.2, 0.75
 _SLOTS = 1 << 18
 _RESULT = "doc_id long, item_id long, word long, score double, question_overlap double, answer_overlap double"
@@ -62,10 +64,13 @@ def bare_hashes(texts: pa.Array) -> np.ndarray:
     return words.word_hashes(texts)[0]
 
 
-def _hashes(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """The text's words as they stand and bare."""
-    text = pa.array([text], pa.large_string())
-    return words.word_hashes(text)[0], bare_hashes(text)
+@lru_cache(maxsize=1 << 12)
+def _item_hashes(text: str) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The words of a whole item, its question and its answer, as they stand and bare."""
+    texts = pa.array([text, *question_and_answer(text)], pa.large_string())
+    hashes, counts = words.word_hashes(texts)
+    cuts = np.cumsum(counts)[:-1]
+    return list(zip(np.split(hashes, cuts), np.split(bare_hashes(texts), cuts)))
 
 
 def _overlap(phrase: np.ndarray, around: np.ndarray) -> float:
@@ -102,43 +107,63 @@ def _in_order(phrase: np.ndarray, around: np.ndarray) -> tuple[float, int]:
     return 1 - least / len(phrase), end
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values, ascending; sorting beats the hash table of ``np.unique`` here."""
+    values = np.sort(values)
+    return values[np.concatenate([[True], values[1:] != values[:-1]])] if len(values) else values
+
+
+def _spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The places of all entries of lists that begin at ``starts``."""
+    ends = np.cumsum(lengths)
+    return np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
+
+
+def _portions(work: np.ndarray):
+    """Cut rows into slices of about ``PORTION`` steps of work each."""
+    share = np.cumsum(work) // PORTION
+    cuts = [0, *(np.flatnonzero(np.diff(share)) + 1).tolist(), len(work)]
+    return [slice(a, b) for a, b in zip(cuts, cuts[1:]) if a < b]
+
+
 class Index:
-    """BM25 weights of a bounded number of items' segments, and each block's greatest weights."""
+    """An inverted index of the segments of a bounded number of items."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        self.items = [(i, _hashes(t), *map(_hashes, question_and_answer(t))) for i, t in items]
-        self.items = [item for item in self.items if len(item[1][0])]
-        segments = []
-        for number, (_, (_, hashes), _, _) in enumerate(self.items):
-            segments += [(number, s) for s in np.array_split(hashes, -(-len(hashes) // SEGMENT_WORDS))]
-        self.starts = np.arange(0, len(segments), BLOCK_SEGMENTS)
-        if not segments:
+        self.items = items
+        texts = pa.array([t for _, t in items], pa.large_string())
+        hashes, counts = bare_hashes(texts), words.word_hashes(texts)[1]
+        self.terms, number = np.unique(hashes, return_inverse=True)
+        if not len(hashes):
             return
-        terms, inverse = np.unique(np.concatenate([s for _, s in segments]), return_inverse=True)
-        lengths = np.array([len(s) for _, s in segments], np.int64)
-        counts = np.zeros((len(terms), len(segments)), np.float32)
-        np.add.at(counts, (inverse, np.repeat(np.arange(len(segments)), lengths)), 1)
-        seen = (counts > 0).sum(axis=1)
-        # Segments that share their common words stand together: the blocks' bounds are then tighter.
-        common = np.argsort(-seen, kind="stable")[:64]
-        order = np.lexsort(counts[common][::-1] > 0)
-        counts, lengths = counts[:, order], lengths[order]
-        self.segment_item = np.array([n for n, _ in segments], np.int64)[order]
-        rarity = np.log1p((len(segments) - seen + 0.5) / (seen + 0.5))
-        weights = rarity[:, None] * counts * (K1 + 1) / (
-            counts + K1 * (1 - B + B * lengths / lengths.mean()))
-        weights /= weights.sum(axis=0)
-        self.terms = terms
-        # One more row of zeros stands for every word that is in no item.
-        self.weights = np.vstack([weights, np.zeros((1, weights.shape[1]))]).astype(np.float32)
-        # Rounded up to bytes: a bound may be too great, never too small.
-        bounds = np.maximum.reduceat(self.weights, self.starts, axis=1)
-        self.bounds = np.ceil(bounds * 255).astype(np.uint8)
+        # Each item is cut into segments of equal length, give or take a word.
+        pieces = -(-counts // SEGMENT_WORDS)
+        self.segment_item = np.repeat(np.arange(len(counts)), pieces)
+        owner = np.repeat(np.arange(len(counts)), counts)
+        at = np.arange(len(hashes)) - (np.cumsum(counts) - counts)[owner]
+        segment = (np.cumsum(pieces) - pieces)[owner] + at * pieces[owner] // counts[owner]
+        pairs, times = np.unique(segment * len(self.terms) + number, return_counts=True)
+        lengths = np.bincount(segment)
+        segment, term = np.divmod(pairs, len(self.terms))
+        seen = np.bincount(term)
+        rarity = np.log1p((len(lengths) - seen + 0.5) / (seen + 0.5))
+        weight = rarity[term] * times * (K1 + 1) / (times + K1 * (1 - B + B * lengths[segment] / lengths.mean()))
+        weight /= np.bincount(segment, weight)[segment]
+        self.starts = np.searchsorted(segment, np.arange(len(lengths) + 1))
+        self.segment_terms, self.weights = term.astype(np.int32), weight.astype(np.float32)
+
+        # From the commonest term of a segment on, the pivot is where the weights reach the threshold.
+        order = np.lexsort((-seen[term], segment))
+        sums = np.concatenate([[0.0], np.cumsum(weight[order])])
+        posted = order[sums[1:] - sums[self.starts[segment[order]]] >= THRESHOLD - ROUNDING]
+        posted = posted[np.argsort(term[posted], kind="stable")]
+        self.posted = segment[posted].astype(np.int32)
+        self.posting_starts = np.searchsorted(term[posted], np.arange(len(self.terms) + 1))
         self.slots = np.zeros(_SLOTS, bool)
-        self.slots[(terms % np.uint64(_SLOTS)).astype(np.int64)] = True
+        self.slots[(self.terms % np.uint64(_SLOTS)).astype(np.int64)] = True
 
     def term_numbers(self, hashes: np.ndarray) -> np.ndarray:
-        """Each word's row in ``weights``; most words of a corpus are sorted out by one look-up."""
+        """Each word's number; most words of a corpus are sorted out by one look-up."""
         found = np.full(len(hashes), len(self.terms), np.int64)
         maybe = np.flatnonzero(self.slots[(hashes & np.uint64(_SLOTS - 1)).astype(np.int64)])
         at = np.minimum(np.searchsorted(self.terms, hashes[maybe]), len(self.terms) - 1)
@@ -146,48 +171,64 @@ class Index:
         found[maybe[same]] = at[same]
         return found
 
+    def _scores(self, passage: np.ndarray, segment: np.ndarray, held: np.ndarray) -> np.ndarray:
+        """Each passage's score for a segment. ``held`` has passage * terms + term for all terms of all passages, ascending."""
+        lengths = self.starts[segment + 1] - self.starts[segment]
+        scores = [np.zeros(0)]
+        for part in _portions(lengths):
+            at = _spread(self.starts[segment[part]], lengths[part])
+            wanted = np.repeat(passage[part] * len(self.terms), lengths[part]) + self.segment_terms[at]
+            same = held[np.minimum(np.searchsorted(held, wanted), len(held) - 1)] == wanted
+            scores.append(np.add.reduceat(self.weights[at] * same, np.cumsum(lengths[part]) - lengths[part], dtype=np.float64))
+        return np.concatenate(scores)
+
+    def retrieve(self, bare: np.ndarray, counts: np.ndarray) -> list[tuple[int, int, int, float]]:
+        """All passages and segments that reach the threshold: (text, word where the passage begins, segment, score)."""
+        if not len(self.terms) or not len(bare):
+            return []
+        size = len(self.terms)
+        terms = self.term_numbers(bare)
+        known = np.flatnonzero(terms < size)
+        begins = np.cumsum(counts) - counts
+        # A passage is a half window and its successor in the same text.
+        halves = -(-counts // SEGMENT_WORDS)
+        first_half = np.cumsum(halves) - halves
+        text = np.searchsorted(begins + counts, known, side="right")
+        within = (known - begins[text]) // SEGMENT_WORDS
+        own = (first_half[text] + within) * size + terms[known]
+        held = _distinct(np.concatenate([own, own[within > 0] - size]))
+        passage, term = np.divmod(held, size)
+        lengths = self.posting_starts[term + 1] - self.posting_starts[term]
+        found = []
+        for part in _portions(lengths):
+            segments = self.posted[_spread(self.posting_starts[term[part]], lengths[part])]
+            met = _distinct(np.repeat(passage[part], lengths[part]) * len(self.starts) + segments)
+            near, segment = np.divmod(met, len(self.starts))
+            score = self._scores(near, segment, held)
+            enough = score >= THRESHOLD - ROUNDING
+            near, segment, score = near[enough], segment[enough], score[enough]
+            text = np.searchsorted(first_half + halves, near, side="right")
+            start = begins[text] + (near - first_half[text]) * SEGMENT_WORDS
+            found += zip(text.tolist(), start.tolist(), segment.tolist(), score.tolist())
+        return sorted(set(found))
+
     def search(self, hashes: np.ndarray, counts: np.ndarray, bare: np.ndarray | None = None,
                ) -> list[tuple[int, int, int, float, float, float]]:
         """All verified items: (text, item id, word where the passage begins, score, question and answer overlap).
 
         ``bare`` has the ``bare_hashes`` of the same words; without it, words count as they stand.
         """
-        if not len(self.starts) or not len(hashes):
-            return []
         bare = hashes if bare is None else bare
-        terms = self.term_numbers(bare)
         ends = np.cumsum(counts)
         begins = ends - counts
-        # Half windows never cross texts; a passage is a half window and its successor in the same text.
-        halves = -(-counts // SEGMENT_WORDS)
-        owner = np.repeat(np.arange(len(counts)), halves)
-        within = np.arange(len(owner)) - np.repeat(np.cumsum(halves) - halves, halves)
-        half = begins[owner] + within * SEGMENT_WORDS
-        grid = half[:, None] + np.arange(SEGMENT_WORDS)
-        grid = np.where(grid < ends[owner][:, None], terms[np.minimum(grid, len(terms) - 1)], len(self.terms))
-        grid.sort(axis=1)
-        grid[:, 1:][grid[:, 1:] == grid[:, :-1]] = len(self.terms)
-        bound = np.zeros((len(half), len(self.starts)), np.uint16)
-        for column in grid.T:
-            bound += self.bounds[column]
-        bound[:-1] += np.where((owner[1:] == owner[:-1])[:, None], bound[1:], 0).astype(np.uint16)
         found: dict[tuple[int, int], list[tuple[float, int]]] = {}
-        passages, blocks = np.nonzero(bound >= int(THRESHOLD * 255))
-        last, own = -1, None
-        for passage, block in zip(passages.tolist(), blocks.tolist()):
-            text, start = int(owner[passage]), int(half[passage])
-            if passage != last:
-                last, own = passage, np.unique(terms[start:min(start + 2 * SEGMENT_WORDS, ends[text])])
-            first = self.starts[block]
-            scores = self.weights[own, first:first + BLOCK_SEGMENTS].sum(axis=0)
-            for k in np.flatnonzero(scores >= THRESHOLD).tolist():
-                key = text, int(self.segment_item[first + k])
-                found.setdefault(key, []).append((float(scores[k]), start))
+        for text, start, segment, score in self.retrieve(bare, counts):
+            found.setdefault((text, int(self.segment_item[segment])), []).append((score, start))
         hits = []
         for (text, number), places in found.items():
-            item, whole, question, answer = self.items[number]
-            best = None
-            for score, start in places:
+            item, body = self.items[number]
+            whole, question, answer = _item_hashes(body)
+            for score, start in sorted(places, key=lambda place: -place[0]):
                 near = slice(max(begins[text], start - len(whole[0])),
                              min(ends[text], start + 2 * SEGMENT_WORDS + len(whole[0])))
                 overlaps = _overlap(question[0], hashes[near]), _overlap(answer[0], hashes[near])
@@ -197,10 +238,9 @@ class Index:
                     behind = bare[near][end:end + len(answer[1]) + 1]
                     one_part = len(answer[1]) == len(whole[1])
                     overlaps = max(overlaps[0], kept), max(overlaps[1], kept if one_part else _in_order(answer[1], behind)[0])
-                if min(overlaps) >= OVERLAP and (best is None or score > best[0]):
-                    best = score, start, *overlaps
-            if best:
-                hits.append((text, item, int(best[1] - begins[text]), best[0], best[2], best[3]))
+                if min(overlaps) >= OVERLAP:
+                    hits.append((text, item, int(start - begins[text]), score, *overlaps))
+                    break
         return hits
 
 
@@ -223,13 +263,14 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and ``text``;
     other columns are ignored. ``word`` is where the matching passage begins. NULL or blank
-    texts hold nothing and are held by nothing. Items are read in indexes of ``INDEX_ITEMS``,
-    and only one index at a time passes the driver; every index meets all documents.
+    texts hold nothing and are held by nothing. One index holds about ``INDEX_CHARS`` of the
+    benchmark, so a benchmark of up to that size takes one pass over the documents; a larger
+    one has more indexes, of which one at a time passes the driver.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text")
                              ).where("text is not null and item_id is not null").distinct()
-    shares = max(1, -(-items.count() // INDEX_ITEMS))
+    shares = 1 + (items.agg(F.sum(F.length("text"))).first()[0] or 0) // INDEX_CHARS
     share = F.pmod(F.xxhash64("item_id", "text"), F.lit(shares))
     found = [docs.mapInArrow(_search_batches(Index([tuple(r) for r in items.where(share == k).collect()])), _RESULT)
              for k in range(shares)]
