@@ -12,7 +12,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from airstar import schemas
-from airstar.jobs import audits, clean, star
+from airstar.jobs import audits, clean, star, streams
 from airstar.operators import checks as ck
 from airstar.operators import readings as rd
 from airstar.plans import clean as clean_plan
@@ -91,6 +91,31 @@ def test_upserted_facts_say_what_happened(spark, tables):
     assert report == {"dim_city": (2, 1, 0), "dim_time": (2, 1, 0), "fact_aqi": (3, 2, 1)}
 
 
+FAR = 10**12  # ids of a warehouse that numbers its rows in another range
+
+
+def _ids(df):
+    facts = {(r["name"], r["hour"]): r["id_fact"] for r in df.collect()}
+    assert (facts["Aubeville", 10], facts["Aubeville", 9]) == (FAR + 900, FAR + 901)
+    assert min(set(facts.values()) - {FAR + 900, FAR + 901}) > FAR + 901 and len(set(facts.values())) == len(facts)
+    return len(facts)
+
+
+@pytest.mark.parametrize("job, found, expected", [
+    (streams.stream_upsert, _ids, 4),
+], ids=lambda value: getattr(value, "__name__", ""))
+def test_a_star_with_great_ids_is_loaded(spark, tables, job, found, expected):
+    folder = tables()
+    answer = (1, "Aubeville", 45.0, 3.0, None, None, 200, body(entry(H12, aqi=2)), ts(2026, 7, 29, 12, 30))
+    for name, rows, schema in (
+            ("wh_city", [(FAR + c[0], *c[1:]) for c in CITIES], schemas.DIM_CITY),
+            ("wh_hour", [(FAR + h[0], *h[1:]) for h in HOURS], schemas.DIM_TIME),
+            ("wh_fact", [(*(FAR + i for i in f[:3]), *f[3:]) for f in FACTS], schemas.FACT),
+            ("api_responses", [answer], schemas.API_RESPONSES)):
+        spark.createDataFrame(rows, schema).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+    assert found(job(spark, folder)) == expected
+
+
 def test_clean_run_report_counts_the_run(spark, tables):
     folder = tables([*DOCS, doc(3, "aubeville", ts(2026, 7, 29, 13), body(entry(H10))), doc(4, "tmp", ts(2026, 7, 29, 13), "{")])
     got = {(r["metric"], r["ville"]): r["value"] for r in star.clean_run_report(spark, folder).collect()}
