@@ -103,6 +103,7 @@ def _ids(df):
 
 @pytest.mark.parametrize("job, found, expected", [
     (streams.stream_upsert, _ids, 4),
+    (star.fact_revisions, lambda df: {r["id_fact"] for r in df.collect()}, {FAR + 900}),
 ], ids=lambda value: getattr(value, "__name__", ""))
 def test_a_star_with_great_ids_is_loaded(spark, tables, job, found, expected):
     folder = tables()
