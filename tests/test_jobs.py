@@ -107,6 +107,7 @@ def _ids(df):
     (star.load_report, lambda df: {tuple(r) for r in df.collect()},
      {("dim_city", 2, 1, 0), ("dim_time", 2, 1, 0), ("fact_aqi", 3, 2, 1)}),
     (star.load_warehouse, _ids, 4),
+    (star.hourly_refresh, _ids, 5),
 ], ids=lambda value: getattr(value, "__name__", ""))
 def test_a_star_with_great_ids_is_loaded(spark, tables, job, found, expected):
     folder = tables()
