@@ -108,6 +108,8 @@ def _ids(df):
      {("dim_city", 2, 1, 0), ("dim_time", 2, 1, 0), ("fact_aqi", 3, 2, 1)}),
     (star.load_warehouse, _ids, 4),
     (star.hourly_refresh, _ids, 5),
+    (star.mean_aqi_after_load, lambda df: {r["ville"]: float(r["aqi_moyen"]) for r in df.collect()},
+     {"Aubeville": 3.0, "Port Brume": 1.0}),
 ], ids=lambda value: getattr(value, "__name__", ""))
 def test_a_star_with_great_ids_is_loaded(spark, tables, job, found, expected):
     folder = tables()
