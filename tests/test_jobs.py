@@ -110,6 +110,8 @@ def _ids(df):
     (star.hourly_refresh, _ids, 5),
     (star.mean_aqi_after_load, lambda df: {r["ville"]: float(r["aqi_moyen"]) for r in df.collect()},
      {"Aubeville": 3.0, "Port Brume": 1.0}),
+    (star.star_versions, lambda df: {(r["version"], r["ville"]): r["n_facts"] for r in df.collect()},
+     {(0, "Aubeville"): 2, (1, "Aubeville"): 3, (1, "Port Brume"): 1, (2, "Aubeville"): 4, (2, "Port Brume"): 1}),
     (star.upsert_facts, _ids, 4),
 ], ids=lambda value: getattr(value, "__name__", ""))
 def test_a_star_with_great_ids_is_loaded(spark, tables, job, found, expected):
