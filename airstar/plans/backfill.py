@@ -127,6 +127,8 @@ def recorded_service(recorded: DataFrame) -> Service:
     """
     def service(due: DataFrame) -> DataFrame:
         answers = recorded.select(*CALL, "attempt", "status", "body", F.col("fetched_at").alias("answered_at"))
+        # The few due calls go to the recording, so that only their answers are moved.
+        answers = answers.join(F.broadcast(due.select(*CALL, "attempt")), [*CALL, "attempt"], "left_semi")
         return due.join(answers, [*CALL, "attempt"], "left").withColumn(
             "fetched_at", F.coalesce("answered_at", F.current_timestamp())).drop("answered_at")
 

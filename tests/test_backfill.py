@@ -56,3 +56,17 @@ def test_a_stopped_backfill_goes_on_and_repeats_no_answered_call(spark, scratch,
     assert {(r["n_entries"], r["first_at"].second, r["last_at"].second) for r in windows} == {(2, 5, 7)} and len(windows) == 5
     before = len(made)
     assert backfill.make_calls(spark, plan, service, root).landed == 0 and len(made) == before
+
+
+def test_only_answers_of_due_calls_are_moved(spark):
+    recording = _recording(rq.plan_requests(registry(spark), END, 3))
+    due = rq.plan_requests(registry(spark), END, 3).where("ville = 'Aubeville'").withColumn("attempt", F.lit(2))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        answers = backfill.recorded_service(recording)(due)
+        plan = answers._jdf.queryExecution().executedPlan().toString()
+        assert [r["status"] for r in answers.collect()] == [200] * 3
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert any("BroadcastHashJoin" in line and "LeftSemi" in line for line in plan.splitlines())
