@@ -126,6 +126,29 @@ def test_a_star_with_great_ids_is_loaded(spark, tables, job, found, expected):
     assert found(job(spark, folder)) == expected
 
 
+def _readings(df):
+    return sorted((r["name"], r["hour"], r["aqi"]) for r in df.collect())
+
+
+LOADED_TWICE = [("Aubeville", 9, 2)] * 2 + [("Aubeville", 10, 3)] * 2 + [("Aubeville", 11, 4), ("Port Brume", 10, 1)]
+
+
+@pytest.mark.parametrize("job, found, expected", [
+    (star.load_warehouse, _readings, LOADED_TWICE),
+    (streams.stream_upsert, _readings, LOADED_TWICE),
+], ids=lambda value: getattr(value, "__name__", ""))
+def test_a_star_with_cities_and_hours_under_two_ids_gets_each_reading_once(spark, tables, job, found, expected):
+    folder = tables()
+    answer = (1, "Aubeville", 45.0, 3.0, None, None, 200, body(entry(H12, aqi=2)), ts(2026, 7, 29, 12, 30))
+    for name, rows, schema in (
+            ("wh_city", [(n + c[0], *c[1:]) for n in (0, FAR) for c in CITIES], schemas.DIM_CITY),
+            ("wh_hour", [(n + h[0], *h[1:]) for n in (0, FAR) for h in HOURS], schemas.DIM_TIME),
+            ("wh_fact", [(*(n + i for i in f[:3]), *f[3:]) for n in (0, FAR) for f in FACTS], schemas.FACT),
+            ("api_responses", [answer], schemas.API_RESPONSES)):
+        spark.createDataFrame(rows, schema).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+    assert found(job(spark, folder)) == expected
+
+
 def test_clean_run_report_counts_the_run(spark, tables):
     folder = tables([*DOCS, doc(3, "aubeville", ts(2026, 7, 29, 13), body(entry(H10))), doc(4, "tmp", ts(2026, 7, 29, 13), "{")])
     got = {(r["metric"], r["ville"]): r["value"] for r in star.clean_run_report(spark, folder).collect()}
