@@ -136,6 +136,7 @@ LOADED_TWICE = [("Aubeville", 9, 2)] * 2 + [("Aubeville", 10, 3)] * 2 + [("Aubev
 @pytest.mark.parametrize("job, found, expected", [
     (star.load_warehouse, _readings, LOADED_TWICE),
     (streams.stream_upsert, _readings, LOADED_TWICE),
+    (star.fact_revisions, lambda df: sorted({(r["id_fact"], r["hour"]) for r in df.collect()}), [(900, 10), (900 + FAR, 10)]),
 ], ids=lambda value: getattr(value, "__name__", ""))
 def test_a_star_with_cities_and_hours_under_two_ids_gets_each_reading_once(spark, tables, job, found, expected):
     folder = tables()
