@@ -139,6 +139,7 @@ LOADED_TWICE = [("Aubeville", 9, 2)] * 2 + [("Aubeville", 10, 3)] * 2 + [("Aubev
     (star.fact_revisions, lambda df: sorted({(r["id_fact"], r["hour"]) for r in df.collect()}), [(900, 10), (900 + FAR, 10)]),
     (star.load_report, lambda df: {tuple(r) for r in df.collect()},
      {("dim_city", 2, 1, 0), ("dim_time", 2, 1, 0), ("fact_aqi", 3, 2, 1)}),
+    (star.hourly_refresh, _readings, sorted([*LOADED_TWICE, ("Aubeville", 12, 2)])),
 ], ids=lambda value: getattr(value, "__name__", ""))
 def test_a_star_with_cities_and_hours_under_two_ids_gets_each_reading_once(spark, tables, job, found, expected):
     folder = tables()
