@@ -140,6 +140,8 @@ LOADED_TWICE = [("Aubeville", 9, 2)] * 2 + [("Aubeville", 10, 3)] * 2 + [("Aubev
     (star.load_report, lambda df: {tuple(r) for r in df.collect()},
      {("dim_city", 2, 1, 0), ("dim_time", 2, 1, 0), ("fact_aqi", 3, 2, 1)}),
     (star.hourly_refresh, _readings, sorted([*LOADED_TWICE, ("Aubeville", 12, 2)])),
+    (star.mean_aqi_after_load, lambda df: {r["ville"]: float(r["aqi_moyen"]) for r in df.collect()},
+     {"Aubeville": 2.8, "Port Brume": 1.0}),
 ], ids=lambda value: getattr(value, "__name__", ""))
 def test_a_star_with_cities_and_hours_under_two_ids_gets_each_reading_once(spark, tables, job, found, expected):
     folder = tables()
