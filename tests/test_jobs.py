@@ -142,6 +142,8 @@ LOADED_TWICE = [("Aubeville", 9, 2)] * 2 + [("Aubeville", 10, 3)] * 2 + [("Aubev
     (star.hourly_refresh, _readings, sorted([*LOADED_TWICE, ("Aubeville", 12, 2)])),
     (star.mean_aqi_after_load, lambda df: {r["ville"]: float(r["aqi_moyen"]) for r in df.collect()},
      {"Aubeville": 2.8, "Port Brume": 1.0}),
+    (star.star_versions, lambda df: {(r["version"], r["ville"]): r["n_facts"] for r in df.collect()},
+     {(0, "Aubeville"): 4, (1, "Aubeville"): 5, (1, "Port Brume"): 1, (2, "Aubeville"): 6, (2, "Port Brume"): 1}),
 ], ids=lambda value: getattr(value, "__name__", ""))
 def test_a_star_with_cities_and_hours_under_two_ids_gets_each_reading_once(spark, tables, job, found, expected):
     folder = tables()
