@@ -144,6 +144,8 @@ LOADED_TWICE = [("Aubeville", 9, 2)] * 2 + [("Aubeville", 10, 3)] * 2 + [("Aubev
      {"Aubeville": 2.8, "Port Brume": 1.0}),
     (star.star_versions, lambda df: {(r["version"], r["ville"]): r["n_facts"] for r in df.collect()},
      {(0, "Aubeville"): 4, (1, "Aubeville"): 5, (1, "Port Brume"): 1, (2, "Aubeville"): 6, (2, "Port Brume"): 1}),
+    (star.upsert_facts, lambda df: sorted((r["hour"], r["change"]) for r in df.collect()),
+     [(9, "kept"), (9, "kept"), (10, "inserted"), (10, "updated"), (10, "updated"), (11, "inserted")]),
 ], ids=lambda value: getattr(value, "__name__", ""))
 def test_a_star_with_cities_and_hours_under_two_ids_gets_each_reading_once(spark, tables, job, found, expected):
     folder = tables()
