@@ -23,6 +23,7 @@ from airstar.plans import clean as clean_plan
 from airstar.plans import load as load_plan
 from airstar.session import Scratch
 from airstar.sources import landing
+from airstar.sources.versions import VersionedTables
 from airstar.sources.warehouse import Warehouse
 
 
@@ -41,7 +42,8 @@ def land_new_calls(spark: SparkSession, responses: DataFrame, landed_root: str)
         first, last = offered.agg(F.min("fetched_at"), F.max("fetched_at")).first()
         if first is None:
             return 0
-        already = landing.read_landed(spark, landed_root).where(F.col("fetched_at").between(first, last)).select("slug", "call_id")
+        landed = landing.landed_calls(VersionedTables(spark, landed_root).version())
+        already = landed.where(F.col("fetched_at").between(first, last)).select("slug", "call_id")
         docs = scratch.put(offered.join(already, ["slug", "call_id"], "left_anti"), "new-calls")
         n = docs.count()
         if n:

@@ -4,6 +4,8 @@ Each document keeps its call id, name, call time to the microsecond and the resp
 untouched. A landing only ever appends, so two calls of one city in the same second both
 stay, and it appears whole or not at all. Hourly landings are put together into fewer, larger
 files now and then, in the same step, so that their number does not grow with the hours.
+What has landed is also listed in a small table of its own, so that a new landing does not have
+to open the folders of all cities.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from airstar.sources.versions import Draft, VersionedTables
+from airstar.sources.versions import Draft, Version, VersionedTables
 
 LANDED = T.StructType([
     T.StructField("call_id", T.LongType()),
@@ -22,9 +24,21 @@ LANDED = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
+CALLS = T.StructType([LANDED[c] for c in ("call_id", "slug", "fetched_at")])
+
+
+def landed_calls(version: Version) -> DataFrame:
+    """``(call_id, slug, fetched_at)`` of every landed document; areas without the list are read through."""
+    table, schema = ("calls", CALLS) if version.parts("calls") else ("documents", LANDED)
+    return version.read(table, schema).select(*CALLS.names)
+
 
 def add_landed(draft: Draft, docs: DataFrame) -> None:
     """Add ``(call_id, slug, doc_name, fetched_at, body)`` rows to the next version of a landing area."""
+    calls = docs.select(*CALLS.names)
+    if draft.parts("documents") and not draft.parts("calls"):
+        calls = landed_calls(draft).unionByName(calls)
+    draft.extend("calls", calls, CALLS)
     draft.extend("documents", docs, LANDED, sort=("fetched_at",), within="slug")
 
 

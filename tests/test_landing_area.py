@@ -8,11 +8,13 @@ import pytest
 
 from airstar import schemas
 from airstar.operators import readings as rd
+from airstar.operators import requests as rq
 from airstar.plans import archive
 from airstar.plans import clean as clean_plan
+from airstar.plans import refresh
 from airstar.session import Scratch
 from airstar.sources import landing, tables, versions
-from airstar.sources.versions import VersionedTables
+from airstar.sources.versions import Version, VersionedTables
 from tests.builders import body, doc, documents, entry, epoch, registry, ts
 
 
@@ -31,6 +33,27 @@ def test_files_do_not_grow_with_the_number_of_landings(spark, scratch, monkeypat
     assert glob.glob(f"{scratch}/raw/documents/load=*/slug_folder=aubeville")
 
 
+@pytest.mark.parametrize("listed", [True, False])
+def test_a_landing_opens_no_city_folders_to_skip_repeated_calls(spark, scratch, monkeypatch, listed):
+    def log(*ids):
+        return spark.createDataFrame([(i, "Aubeville", 45.0, 3.0, None, None, 200, "{}", ts(2026, 7, 29, i)) for i in ids],
+                                     schemas.API_RESPONSES)
+
+    root = f"{scratch}/raw"
+    if listed:
+        assert refresh.land_new_calls(spark, log(1, 2), root) == 2
+    else:  # an area from before the list of calls
+        draft = VersionedTables(spark, root).draft()
+        draft.extend("documents", rq.land_documents(log(1, 2)), landing.LANDED, within="slug")
+        draft.publish()
+        assert refresh.land_new_calls(spark, log(2, 3), root) == 1
+    opened, read = [], Version.read
+    monkeypatch.setattr(Version, "read", lambda self, table, *a: opened.append(table) or read(self, table, *a))
+    assert refresh.land_new_calls(spark, log(1, 2, 4), root) == 1
+    assert opened == ["calls"]
+    assert sorted(r["call_id"] for r in landing.read_landed(spark, root).collect()) == ([1, 2, 4] if listed else [1, 2, 3, 4])
+
+
 def test_archive_keeps_what_clean_rows_need(spark, tiny, scratch, monkeypatch):
     area, cities = VersionedTables(spark, f"{scratch}/area"), tables.city_registry(spark, tiny)
     docs = tables.raw_documents(spark, tiny)
